@@ -84,17 +84,34 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
-                   prefix: str = "cum_") -> DataFrame:
-    """Add ``cum_<c>``: the sum of ``c`` over all rows up to and including this one in ``order``.
-
-    ``order`` must be a total order over the rows (for example a distinct key).
+                   prefix: str = "cum_", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``cum_<c>``: the sum of ``c`` over rows up to and including this one in ``order``.
+
+    With ``partition_by`` the sums restart for every key.  Rows are
+    range-partitioned on (keys, order), so one very common key is spread
+    over several tasks; each (partition, key) slice adds the totals of the
+    same key in earlier partitions.  ``order`` must be a total order within
+    a key (for example it ends with a unique id).
     """
-    tagged = _ordered(df, order)
-    parts = tagged.groupBy(_PART).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(_PART, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                                    for c in cols])
-    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged.join(F.broadcast(offsets), _PART)
+    keys = [F.col(k) for k in partition_by]
+    tagged = _ordered(df, [*keys, *order])
+    parts = tagged.groupBy(_PART, *partition_by).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.partitionBy(*partition_by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(_PART, *partition_by,
+                           *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                             for c in cols])
+    within = (Window.partitionBy(_PART, *partition_by).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    # Without keys the offsets table has one row per partition (bounded, broadcast);
+    # with keys it has one row per (partition, key) and is joined normally.
+    if not partition_by:
+        out = tagged.join(F.broadcast(offsets), _PART)
+    else:
+        o = offsets.select(F.col(_PART).alias("_op"), *[F.col(k).alias(f"_ok_{k}") for k in partition_by],
+                           *[f"_o_{c}" for c in cols])
+        cond = F.col(_PART) == F.col("_op")
+        for k in partition_by:
+            cond = cond & F.col(k).eqNullSafe(F.col(f"_ok_{k}"))
+        out = tagged.join(o, cond)
     return out.select(*df.columns, *[(F.sum(c).over(within) + F.col(f"_o_{c}")).alias(f"{prefix}{c}")
                                      for c in cols])

@@ -52,15 +52,21 @@ def upsert_by_key(batch: DataFrame, batch_id: int, path: str, key: str | Sequenc
          .parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str, key: str | Sequence[str]) -> DataFrame:
-    """The current table: for each key the row of its highest batch."""
+def read_latest(spark: SparkSession, path: str, key: str | Sequence[str],
+                order: Sequence[str] | None = None) -> DataFrame:
+    """The current table: for each key the row of its highest batch.
+
+    With ``order`` the row with the greatest ``order`` values wins instead,
+    whichever batch wrote it (for example the latest message when messages
+    can arrive out of order across batches).
+    """
     keys = _keys(key)
     table = spark.read.parquet(path)
     cols = [c for c in table.columns if c not in keys and c != BATCH]
     if not cols:
         return table.select(*keys).distinct()
-    latest = table.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
+    rank = F.struct(*[F.col(c) for c in order], F.col(BATCH)) if order else F.col(BATCH)
+    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
 
 

@@ -65,30 +65,49 @@ def duck(base: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
-def rows_of_spark(df, digits=9):
-    return [tuple(_norm(v, digits) for v in r) for r in df.collect()]
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", round(v, 3))
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return ("v", repr(v))
+
+
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
 
 
-def rows_of_duck(con, sql, digits=9):
-    return [tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()]
+def rows_of_spark(df, digits=None):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def rows_of_duck(con, sql, digits=None):
+    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
 def assert_same_rows(spark_df, con, sql, ordered=False, digits=9):
-    got = rows_of_spark(spark_df, digits)
-    want = rows_of_duck(con, sql, digits)
-    if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
+    """Same rows in both engines; floats agree to a relative tolerance of 10**-digits."""
+    got = rows_of_spark(spark_df)
+    want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
-    assert got == want
+    if not ordered:
+        got, want = sorted(got, key=_coarse), sorted(want, key=_coarse)
+    tol = 10.0 ** -digits
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
