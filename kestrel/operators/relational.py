@@ -50,3 +50,27 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
     """The first ``n`` rows under a total order."""
     return df.orderBy(*order).limit(n)
+
+
+def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Select ``cols``, evaluating each expression exactly once per row.
+
+    The optimizer may otherwise substitute an aliased expression into every
+    filter and column that uses it (for example an expensive regular
+    expression into a validity filter and nine field extractions).  Emitting
+    the values through a one-element generator fixes them as data.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than there are cores.
+
+    Parsing text is CPU-bound; a large input already has many splits and
+    is returned unchanged, while a few big files are dealt round-robin so
+    the parsing does not run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.relational import evaluate_once, spread_for_cpu
+
 # Field names of one precinct result record, in the order they are written.
 ELECTION_FIELDS = [
     "district_type", "last_name", "candidate_ballot_order", "precinct_code", "referendumId",
@@ -33,7 +35,7 @@ def tag_election_records(records: DataFrame, column: str = "record") -> DataFram
     schema = T.StructType(list(ELECTION_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(F.col(column), schema,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    stage = records.select(F.col(column).alias("raw"), parsed.alias("_r"))
+    stage = evaluate_once(spread_for_cpu(records), F.col(column).alias("raw"), parsed.alias("_r"))
     valid = (F.col("_r").isNotNull() & F.col(f"_r.{_CORRUPT}").isNull()
              & F.trim(F.col("raw")).startswith("{"))
     return stage.select("raw", *[F.col("_r")[f].alias(f) for f in ELECTION_FIELDS],

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.columns import decimal_number
+from kestrel.operators.relational import evaluate_once
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
@@ -60,9 +61,10 @@ def tag_word_messages(messages: DataFrame) -> DataFrame:
     """
     parts = F.split(F.col("body"), ",")
     value = decimal_number(F.get(parts, 1))
-    return messages.select(*MESSAGE_ID, "arrived", "body",
-                           F.get(parts, 0).alias("key"), value.alias("value"),
-                           F.coalesce((F.size(parts) >= 2) & value.isNotNull(), F.lit(False)).alias("is_valid"))
+    staged = evaluate_once(messages, *[F.col(c) for c in MESSAGE_ID], F.col("arrived"), F.col("body"),
+                           F.get(parts, 0).alias("key"), value.alias("value"), F.size(parts).alias("_n"))
+    valid = F.coalesce((F.col("_n") >= 2) & F.col("value").isNotNull(), F.lit(False))
+    return staged.withColumn("is_valid", valid).drop("_n")
 
 
 def parse_word_messages(messages: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def tag_transaction_messages(messages: DataFrame) -> DataFrame:
     """CSV bodies of exactly 32 finite decimals to id, 30 features and label; flags the rest."""
     parts = F.split(F.col("body"), ",")
     fields = [decimal_number(F.get(parts, i)).alias(name) for i, name in enumerate(TRANSACTION_FIELDS)]
-    staged = messages.select(*MESSAGE_ID, "arrived", "body", F.size(parts).alias("_n"), *fields)
+    staged = evaluate_once(messages, *[F.col(c) for c in MESSAGE_ID], F.col("arrived"), F.col("body"),
+                           F.size(parts).alias("_n"), *fields)
     ok = F.col("_n") == len(TRANSACTION_FIELDS)
     for name in TRANSACTION_FIELDS:
         ok = ok & F.col(name).isNotNull()

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.relational import evaluate_once, spread_for_cpu
+
 # One attribute: a blank, a name without blanks, '=', a double-quoted value.
 ATTRIBUTE_RE = r'\s([^\s="<>/]+)="([^"]*)"'
 
@@ -29,7 +31,7 @@ def attribute_map(line) -> F.Column:
 def parse_xml_rows(lines: DataFrame, column: str = "line", required: str = "Id") -> DataFrame:
     """One row ``(id, attrs)`` per ``<row .../>`` line that has the ``required`` attribute."""
     text = F.trim(F.col(column))
-    rows = lines.filter(text.startswith("<row ") & text.endswith("/>"))
-    parsed = rows.select(attribute_map(F.col(column)).alias("attrs"))
+    rows = spread_for_cpu(lines.filter(text.startswith("<row ") & text.endswith("/>")))
+    parsed = evaluate_once(rows, attribute_map(F.col(column)).alias("attrs"))
     return (parsed.filter(F.map_contains_key("attrs", required))
                   .select(F.col("attrs")[required].alias("id"), "attrs"))

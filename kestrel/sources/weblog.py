@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import whole_number
+from kestrel.operators.relational import evaluate_once, spread_for_cpu
 
 # English three-letter month abbreviations, January to December (case-sensitive).
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
@@ -55,7 +56,8 @@ def tag_access_log(lines: DataFrame, column: str = "line") -> DataFrame:
     raw = F.col(column)
     rewritten = F.regexp_replace(raw, "(?s)" + ACCESS_LOG_RE + ".*",
                                  "\t".join(f"${i}" for i in range(1, 10)))
-    stage = lines.select(
+    stage = evaluate_once(
+        spread_for_cpu(lines),
         raw.alias("raw"),
         raw.rlike(ACCESS_LOG_RE).alias("_matched"),
         F.split(rewritten, "\t").alias("_g"),
