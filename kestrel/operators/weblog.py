@@ -10,7 +10,7 @@ absorb very hot hosts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import count_by, smallest_k, top_k_by_count
@@ -134,3 +134,23 @@ def approx_daily_unique_hosts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     return log.groupBy(F.to_date("ts").alias("date")).agg(
         F.approx_count_distinct("host", rsd).cast("bigint").alias("hosts_est"))
+
+
+def status_class(code) -> Column:
+    """'2xx', '3xx', '4xx', '5xx' (or 'other') from a response code."""
+    c = F.col(code) if isinstance(code, str) else code
+    return (F.when((c >= 100) & (c < 600), F.concat((c / 100).cast("int").cast("string"), F.lit("xx")))
+             .otherwise(F.lit("other")))
+
+
+def hourly_status_mix(log: DataFrame) -> DataFrame:
+    """Requests per hour of day and response-code class."""
+    return count_by(log, [F.hour("ts").alias("hour"), status_class("response_code").alias("status_class")])
+
+
+def host_error_rate(log: DataFrame, min_requests: int = 20) -> DataFrame:
+    """Per host with at least ``min_requests`` requests: requests, 4xx/5xx answers and their share."""
+    err = (F.col("response_code") >= 400) & (F.col("response_code") < 600)
+    per = log.groupBy("host").agg(F.count(F.lit(1)).alias("requests"), F.count_if(err).alias("errors"))
+    return (per.filter(F.col("requests") >= min_requests)
+               .withColumn("error_rate", F.col("errors") / F.col("requests")))

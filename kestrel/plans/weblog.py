@@ -166,6 +166,16 @@ def approx_daily_unique_hosts(spark, base):
     return W.approx_daily_unique_hosts(_log(spark, base))
 
 
+def hourly_status_mix(spark, base):
+    """Requests per hour of day and status class (2xx to 5xx)."""
+    return W.hourly_status_mix(_log(spark, base))
+
+
+def host_error_rate(spark, base):
+    """Share of 4xx/5xx answers per host with at least twenty requests."""
+    return W.host_error_rate(_log(spark, base))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over a view ``weblog_lines(line)``.
 
@@ -288,3 +298,18 @@ SELECT CAST(ts AS DATE) AS date, CAST(count(*) AS BIGINT) AS requests,
        CAST(sum(content_size) AS BIGINT) AS bytes
 FROM log GROUP BY 1
 """)
+
+HOURLY_STATUS_MIX_SQL = _over_log("""
+SELECT CAST(hour(ts) AS INT) AS hour,
+       CASE WHEN response_code >= 100 AND response_code < 600
+            THEN CAST(response_code // 100 AS VARCHAR) || 'xx' ELSE 'other' END AS status_class,
+       CAST(count(*) AS BIGINT) AS n
+FROM log GROUP BY 1, 2
+""")
+
+HOST_ERROR_RATE_SQL = _over_log("""
+SELECT host, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count_if(response_code >= 400 AND response_code < 600) AS BIGINT) AS errors,
+       count_if(response_code >= 400 AND response_code < 600) / count(*) AS error_rate
+FROM log GROUP BY host HAVING count(*) >= 20
+""")

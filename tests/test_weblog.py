@@ -17,6 +17,7 @@ REPORTS = [
     "not_found_endpoints", "not_found_by_day", "not_found_by_hour", "top_endpoints",
     "top_non_ok_endpoints", "top_not_found_endpoints", "top_not_found_hosts",
     "top_not_found_days", "daily_traffic_summary", "rejected_log_lines", "log_parse_report",
+    "hourly_status_mix", "host_error_rate",
 ]
 
 
