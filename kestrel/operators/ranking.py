@@ -27,9 +27,16 @@ _MID = "_mid"
 
 
 def _ordered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Rows range-partitioned and sorted by ``order``, tagged with partition and position ids."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias(_PART),
+    """Rows range-partitioned and sorted by ``order``, tagged with partition and position ids.
+
+    A per-row tie-breaker joins the range key, so a long run of equal values
+    (one value can hold a large share of a column) is split over several
+    partitions instead of landing in one.
+    """
+    with_tie = df.select("*", F.monotonically_increasing_id().alias("_tie"))
+    key = [*order, F.col("_tie")]
+    ranged = with_tie.repartitionByRange(*key).sortWithinPartitions(*key)
+    tagged = ranged.select(*df.columns, F.spark_partition_id().alias(_PART),
                            F.monotonically_increasing_id().alias(_MID))
     return cut_lineage(tagged)
 

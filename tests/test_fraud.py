@@ -185,3 +185,15 @@ def test_correlation_small(spark):
     assert got[("a", "b")] == pytest.approx(1.0) and got[("b", "a")] == pytest.approx(1.0)
     assert got[("a", "c")] is None and got[("c", "c")] is None
     assert got[("a", "a")] == pytest.approx(1.0)
+
+
+def test_range_split_spreads_a_dominant_value(spark):
+    from kestrel.operators.ranking import _ordered
+    rows = [("k", 0.0)] * 20000 + [("k", float(i)) for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(8)
+    tagged = _ordered(df, [F.col("k"), F.col("v")])
+    sizes = [r["count"] for r in tagged.groupBy("_part").count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 0.6 * sum(sizes)
+    got = {r.q: r.v for r in exact_quantiles(df, "k", "v", [0.5, 0.999]).collect()}
+    vals = np.array(sorted(v for _, v in rows))
+    assert got[0.5] == np.quantile(vals, 0.5) and got[0.999] == pytest.approx(np.quantile(vals, 0.999))
