@@ -191,7 +191,12 @@ def test_range_split_spreads_a_dominant_value(spark):
     from kestrel.operators.ranking import _ordered
     rows = [("k", 0.0)] * 20000 + [("k", float(i)) for i in range(1, 200)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(8)
-    tagged = _ordered(df, [F.col("k"), F.col("v")])
+    # Keep adaptive execution from merging the small partitions back together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tagged = _ordered(df, [F.col("k"), F.col("v")])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     sizes = [r["count"] for r in tagged.groupBy("_part").count().collect()]
     assert len(sizes) > 1 and max(sizes) < 0.6 * sum(sizes)
     got = {r.q: r.v for r in exact_quantiles(df, "k", "v", [0.5, 0.999]).collect()}
