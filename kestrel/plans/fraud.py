@@ -20,7 +20,7 @@ from kestrel.operators import profiling as E
 from kestrel.operators.fraud import CARD_COLUMNS, FEATURES, V_COLUMNS
 from kestrel.operators.ranking import dense_row_ids
 from kestrel.session import fresh_path
-from kestrel.sources.tables import read_table_with_row_key
+from kestrel.sources.tables import read_table, read_table_with_row_key
 
 KEY = "row_key"
 SPLIT_SEED = 1234
@@ -33,7 +33,8 @@ def cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _plain(spark, base) -> DataFrame:
-    return cards(spark, base).select(*CARD_COLUMNS)
+    """The transactions without a row key, so scans read only the columns a job uses."""
+    return read_table(spark, base, "card_transactions").select(*CARD_COLUMNS)
 
 
 def missing_values(spark, base):
@@ -92,7 +93,8 @@ def _standardized(spark, base) -> DataFrame:
 
 def standardize_transactions(spark, base):
     """time and amount replaced by z-scores fitted on the whole table."""
-    return _standardized(spark, base).select(*V_COLUMNS, "amount_scaled", "time_scaled", "class")
+    scaled = M.standardize(_plain(spark, base), ["amount", "time"])
+    return scaled.select(*V_COLUMNS, "amount_scaled", "time_scaled", "class")
 
 
 def _vectors(spark, base) -> DataFrame:
