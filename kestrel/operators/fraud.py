@@ -207,3 +207,13 @@ def area_under_roc(scored: DataFrame, score_col: str = "probability", label: str
     pts = _threshold_counts(scored, score_col, label)
     area = F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos")).cast("double"))
     return pts.agg((area / F.lit(2.0 * tot.N * tot.P)).alias("auc"))
+
+
+def save_model(model: LogisticRegressionModel, path: str) -> None:
+    """Save a fitted classifier; fails when ``path`` already exists."""
+    model.write().save(path)
+
+
+def load_model(path: str) -> LogisticRegressionModel:
+    """Load a classifier saved by ``save_model``."""
+    return LogisticRegressionModel.load(path)

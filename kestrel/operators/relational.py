@@ -74,3 +74,14 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def cast_lenient(df: DataFrame, column: str, type_name: str) -> DataFrame:
+    """Cast a column; text that does not convert becomes NULL instead of failing the job."""
+    return df.withColumn(column, F.col(column).try_cast(type_name))
+
+
+def filter_value(df: DataFrame, column: str, value, negate: bool = False) -> DataFrame:
+    """Rows where ``column`` equals ``value`` (or differs from it, NULLs excluded, with ``negate``)."""
+    cond = F.col(column) == value
+    return df.filter(~cond if negate else cond)

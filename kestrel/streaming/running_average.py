@@ -15,9 +15,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.sources.keyed import upsert_by_key
 from kestrel.sources.messages import distinct_messages, tag_word_messages
@@ -73,3 +76,39 @@ def start_running_average(messages: DataFrame, table_path: str, rejected_path: s
                          .option("checkpointLocation", f"{checkpoint}/rejected"), trigger)
                 .start(rejected_path))
     return RunningAverageQueries(averages, rejected)
+
+
+TRACE_SCHEMA = "kafka_partition int, kafka_offset bigint, key string, avg double"
+TRACE_STATE = "total double, n long"
+
+
+def _trace_group(key, batches, state):
+    """Running mean per message of one word within one micro-batch, continuing from its state.
+
+    Rows of a word within the batch are put in arrival order; the batch size
+    (bounded by the trigger's file or offset limit) bounds what one call holds.
+    """
+    total, n = state.get if state.exists else (0.0, 0)
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["arrived", "kafka_partition", "kafka_offset"], kind="stable")
+    sums = total + pdf["value"].to_numpy(dtype=float).cumsum()
+    counts = n + np.arange(1, len(pdf) + 1)
+    state.update((float(sums[-1]), int(counts[-1])))
+    yield pd.DataFrame({"kafka_partition": pdf["kafka_partition"].to_numpy(),
+                        "kafka_offset": pdf["kafka_offset"].to_numpy(),
+                        "key": pdf["key"].to_numpy(), "avg": sums / counts})
+
+
+def running_average_updates(messages: DataFrame) -> DataFrame:
+    """For every valid message of a stream, its word's mean so far (one output row per message).
+
+    A custom stateful operator: the state per word is ``(total, n)`` and
+    never expires.  Equals the batch trace when messages arrive in order.
+    """
+    tagged = tag_word_messages(distinct_messages(messages)).filter("is_valid")
+    return (tagged.select("kafka_partition", "kafka_offset", "arrived", "key", "value")
+                  .groupBy("key")
+                  .applyInPandasWithState(_trace_group, TRACE_SCHEMA, TRACE_STATE, "append",
+                                          GroupStateTimeout.NoTimeout))

@@ -94,3 +94,23 @@ def test_fraud_stream_and_monitor(spark, sf001):
     assert c.predicted_fraud + c.predicted_normal == len(rows)
     assert c.correct + c.incorrect == len(rows)
     assert sum(1 for v in latest_label.values() if v == 1.0) >= 0
+
+
+def test_streamed_trace_equals_batch_trace(spark, sf001, scratch):
+    from kestrel.streaming.running_average import running_average_updates
+    msgs = spark.read.parquet(f"{sf001}/word_messages.parquet")
+    cut = msgs.selectExpr("percentile_approx(arrived, 0.5)").first()[0]
+    src = os.path.join(scratch, "src")
+    msgs.filter(F.col("arrived") <= cut).write.parquet(os.path.join(src, "a"))
+    msgs.filter(F.col("arrived") > cut).write.parquet(os.path.join(src, "b"))
+    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    out = os.path.join(scratch, "trace")
+    q = (running_average_updates(stream).writeStream.format("parquet")
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start(out))
+    q.awaitTermination()
+    got = {(r.kafka_partition, r.kafka_offset): (r.key, r.avg) for r in spark.read.parquet(out).collect()}
+    want = {(r.kafka_partition, r.kafka_offset): (r.key, r.avg) for r in PM.running_average_trace(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k, (key, avg) in want.items():
+        assert got[k][0] == key and got[k][1] == pytest.approx(avg, rel=1e-9)
