@@ -170,6 +170,18 @@ def _small_star(e: DataFrame) -> DataFrame:
     return others.union(centres).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every vertex has at most one edge to a smaller vertex and no such target has one itself.
+
+    One aggregation job: per vertex, how often it is a source and a target.
+    """
+    roles = (e.select(F.col("u").alias("x"), F.lit(1).alias("as_u"), F.lit(0).alias("as_v"))
+              .union(e.select(F.col("v").alias("x"), F.lit(0).alias("as_u"), F.lit(1).alias("as_v"))))
+    per = roles.groupBy("x").agg(F.sum("as_u").alias("su"), F.sum("as_v").alias("sv"))
+    bad = per.filter((F.col("su") >= 2) | ((F.col("su") >= 1) & (F.col("sv") >= 1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
     """``(id, component)``: the smallest vertex id of each vertex's component.
 
@@ -185,10 +197,7 @@ def connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
     e = cut_lineage(e)
     for _ in range(max_rounds):
         e = cut_lineage(_small_star(_large_star(e)))
-        centres = e.select(F.col("v").alias("u")).distinct()
-        chained = e.join(centres, "u", "left_semi").limit(1).count()
-        multi = e.groupBy("u").count().filter("count > 1").limit(1).count()
-        if chained == 0 and multi == 0:
+        if _is_star_forest(e):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

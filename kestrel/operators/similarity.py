@@ -17,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 _EPS = 1e-9
 
@@ -66,28 +65,56 @@ def jaccard_join(items: DataFrame, threshold: float = 0.7,
     ``identity`` columns; pairs equal on all identity columns (NULL equals
     NULL) are not reported.  ``keep`` columns are returned per side as
     ``src_<c>`` and ``dst_<c>``.  Both directions of every pair are returned.
+
+    Each item is exploded only over its prefix, and every prefix row carries
+    the item's whole set, so a candidate is verified where the join produces
+    it.  A pair is considered only at its first common prefix token (the
+    prefixes are in the same global order), so it is produced once without
+    a ``distinct``; a positional bound drops matches whose remaining tokens
+    cannot reach the threshold.
     """
     t = float(threshold)
-    sets = items.filter(F.size("tags") > 0).select(
-        "id", "tags", *dict.fromkeys([*identity, *keep]))
-    tokens = sets.select("id", F.size("tags").alias("n"), F.explode("tags").alias("tok"))
+    attrs = list(dict.fromkeys([*identity, *keep]))
+    sets = items.filter(F.size("tags") > 0).select("id", "tags", *attrs)
+    tokens = sets.select("id", F.explode("tags").alias("tok"))
     freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    ordered = (tokens.join(freq, "tok").groupBy("id")
+                     .agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("_ord")))
+    n = F.size("tags")
     # A pair above t overlaps in at least ceil(t * n) tokens of a set of size n,
     # so the first n - ceil(t * n) + 1 tokens in the global order must meet.
-    plen = F.col("n") - F.ceil(F.col("n") * F.lit(t) - F.lit(_EPS)) + F.lit(1)
-    w = Window.partitionBy("id").orderBy("df", "tok")
-    prefixes = (tokens.join(freq, "tok")
-                      .withColumn("_pos", F.row_number().over(w))
-                      .filter(F.col("_pos") <= plen)
-                      .select("id", "n", "tok"))
-    a = prefixes.select(F.col("id").alias("src"), F.col("n").alias("na"), "tok")
-    b = prefixes.select(F.col("id").alias("dst"), F.col("n").alias("nb"), "tok")
-    # Length filter: the smaller set must hold at least t times the larger one.
+    plen = n - F.ceil(n * F.lit(t) - F.lit(_EPS)).cast("int") + F.lit(1)
+    prefixed = sets.join(ordered, "id").select(
+        "id", "tags", *attrs, n.alias("n"),
+        F.transform(F.slice("_ord", 1, plen), lambda x: x["tok"]).alias("prefix"))
+    rows = prefixed.select("*", F.posexplode("prefix").alias("pos", "tok"))
+    a = rows.select(*[F.col(c).alias(f"a_{c}") for c in rows.columns if c != "tok"], "tok")
+    b = rows.select(*[F.col(c).alias(f"b_{c}") for c in rows.columns if c != "tok"], "tok")
+    na, nb = F.col("a_n"), F.col("b_n")
+    # Overlap needed: common > t * (na + nb - common), i.e. common > t (na + nb) / (1 + t).
+    need = (na + nb).cast("double") * F.lit(t / (1.0 + t)) - F.lit(_EPS)
+    # After the first common token at positions pos_a, pos_b only the remaining tokens can match.
+    bound = F.lit(1) + F.least(na - F.col("a_pos") - 1, nb - F.col("b_pos") - 1)
+    first_common = F.get(F.array_intersect("a_prefix", "b_prefix"), 0) == F.col("tok")
     cands = (a.join(b, "tok")
-              .filter((F.col("src") < F.col("dst"))
-                      & (F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(t) - F.lit(_EPS)))
-              .select("src", "dst").distinct())
-    return _verify(cands, sets, t, identity, keep)
+              .filter((F.col("a_id") < F.col("b_id"))
+                      & (F.least(na, nb) >= F.greatest(na, nb) * F.lit(t) - F.lit(_EPS))
+                      & (bound >= need)
+                      & first_common))
+    common = F.size(F.array_intersect("a_tags", "b_tags"))
+    same = F.lit(True)
+    for c in identity:
+        same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
+    scored = (cands.withColumn("_c", common).withColumn("_u", na + nb - F.col("_c"))
+                   .filter((F.col("_c") > F.col("_u").cast("double") * F.lit(t)) & ~same)
+                   .withColumn("similarity", F.col("_c").cast("double") / F.col("_u").cast("double")))
+    fwd = scored.select(F.col("a_id").alias("src"), *[F.col(f"a_{c}").alias(f"src_{c}") for c in keep],
+                        F.col("b_id").alias("dst"), *[F.col(f"b_{c}").alias(f"dst_{c}") for c in keep],
+                        "similarity")
+    back = scored.select(F.col("b_id").alias("src"), *[F.col(f"b_{c}").alias(f"src_{c}") for c in keep],
+                         F.col("a_id").alias("dst"), *[F.col(f"a_{c}").alias(f"dst_{c}") for c in keep],
+                         "similarity")
+    return fwd.unionByName(back)
 
 
 def minhash_join(items: DataFrame, threshold: float = 0.7,

@@ -25,6 +25,9 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Remove checkpoint files once the frames that use them are gone
+        # (iterative jobs checkpoint every round).
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
