@@ -61,6 +61,25 @@ def dense_row_ids(df: DataFrame, name: str = "row_id",
     return out.select(*df.columns, (F.col("_off") + F.col(_MID) - F.col("_m0")).alias(name))
 
 
+def dense_ids_by_position(df: DataFrame, file_col: str = "_file", row_col: str = "_row",
+                          name: str = "row_id") -> DataFrame:
+    """Ids 0..N-1 from stored positions: a file's offset plus the row's index in that file.
+
+    Needs the file name and row index columns of the scan (see
+    ``read_table_with_position``) and one row per file (``row_col`` must
+    still count from 0 without gaps, so apply it before any filter).
+    Per-file counts come from one aggregate, their running offsets are one
+    small row per file (broadcast), and the data itself is neither sorted
+    nor copied; ids are the same on every run because positions are stored.
+    """
+    files = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select(file_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = df.join(F.broadcast(offsets), file_col)
+    return out.select(*[c for c in df.columns if c not in (file_col, row_col)],
+                      (F.col("_off") + F.col(row_col)).alias(name))
+
+
 def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
     """``(key, q, value)``: quantiles with linear interpolation at position (n - 1) * q.
 

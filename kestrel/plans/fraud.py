@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from kestrel.operators import fraud as M
 from kestrel.operators import profiling as E
 from kestrel.operators.fraud import CARD_COLUMNS, FEATURES, V_COLUMNS
-from kestrel.operators.ranking import dense_row_ids
+from kestrel.operators.ranking import dense_ids_by_position
 from kestrel.session import fresh_path
-from kestrel.sources.tables import read_table, read_table_with_row_key
+from kestrel.sources.tables import read_table, read_table_with_position, read_table_with_row_key
 
 KEY = "row_key"
 SPLIT_SEED = 1234
@@ -216,16 +216,16 @@ def _field(c: str):
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
-def feed_messages(scaled: DataFrame) -> DataFrame:
-    """``(msg_key, body)``: ids 0..N-1 and headerless CSV bodies of 32 fields.
+def feed_messages(scaled: DataFrame, id_col: str = "_id") -> DataFrame:
+    """``(msg_key, body)``: the row id as text and a headerless CSV body of 32 fields.
 
-    Doubles are written with Java's shortest round-tripping text, so each
-    field reads back as the same double; NULL is an empty field.
+    ``scaled`` carries a dense row id in ``id_col``.  Doubles are written
+    with Java's shortest round-tripping text, so each field reads back as
+    the same double; NULL is an empty field.
     """
-    numbered = dense_row_ids(scaled, "_id")
-    body = F.concat_ws(",", F.col("_id").cast("double").cast("string"),
+    body = F.concat_ws(",", F.col(id_col).cast("double").cast("string"),
                        *[_field(c) for c in [*V_COLUMNS, "amount_scaled", "time_scaled", "class"]])
-    return numbered.select(F.col("_id").cast("string").alias("msg_key"), body.alias("body"))
+    return scaled.select(F.col(id_col).cast("string").alias("msg_key"), body.alias("body"))
 
 
 def publish_messages(messages: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
@@ -246,7 +246,8 @@ def publish_messages(messages: DataFrame, path: str, fmt: str = "parquet", **opt
 def transaction_feed(spark, base):
     """Scaled transactions as messages, published to a fresh folder and read back."""
     path = fresh_path(spark, "transaction_feed")
-    scaled = _standardized(spark, base).select(*V_COLUMNS, "amount_scaled", "time_scaled", "class")
+    rows = read_table_with_position(spark, base, "card_transactions")
+    scaled = M.standardize(dense_ids_by_position(rows, name="_id"), ["amount", "time"])
     publish_messages(feed_messages(scaled), path)
     return spark.read.parquet(path)
 

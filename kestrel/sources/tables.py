@@ -20,7 +20,7 @@ def read_table_with_row_key(spark: SparkSession, base: str, name: str,
                             key: str = "row_key") -> DataFrame:
     """Read a table and attach a stable per-row key.
 
-    The key is built from the file name and the row's position inside that
+    The key is built from the file path and the row's position inside that
     file (Parquet row index), so it does not depend on how Spark splits or
     orders the scan.  Seeded draws keyed on it give the same rows on any
     cluster, and repeated identical rows still get distinct keys.
@@ -28,10 +28,18 @@ def read_table_with_row_key(spark: SparkSession, base: str, name: str,
     df = spark.read.parquet(table_path(base, name))
     return df.select(
         "*",
-        F.concat_ws(":", F.col("_metadata.file_name"),
+        F.concat_ws(":", F.col("_metadata.file_path"),
                     F.col("_metadata.row_index").cast("string")).alias(key))
 
 
+def read_table_with_position(spark: SparkSession, base: str, name: str,
+                             file_col: str = "_file", row_col: str = "_row") -> DataFrame:
+    """Read a table with each row's file name and its row index inside that file."""
+    df = spark.read.parquet(table_path(base, name))
+    return df.select("*", F.col("_metadata.file_path").alias(file_col),
+                     F.col("_metadata.row_index").alias(row_col))
+
+
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """One row per text line of the file(s) at ``path``, in column ``column``."""
     return spark.read.text(path).withColumnRenamed("value", column)

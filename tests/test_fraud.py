@@ -202,3 +202,15 @@ def test_range_split_spreads_a_dominant_value(spark):
     got = {r.q: r.v for r in exact_quantiles(df, "k", "v", [0.5, 0.999]).collect()}
     vals = np.array(sorted(v for _, v in rows))
     assert got[0.5] == np.quantile(vals, 0.5) and got[0.999] == pytest.approx(np.quantile(vals, 0.999))
+
+
+def test_dense_ids_by_position_over_several_files(spark, scratch):
+    from kestrel.operators.ranking import dense_ids_by_position
+    from kestrel.sources.tables import read_table_with_position
+    df = spark.range(0, 1000).withColumn("x", F.col("id") % 7)
+    df.repartition(3).write.parquet(os.path.join(scratch, "t.parquet"))
+    rows = read_table_with_position(spark, scratch, "t")
+    ids = [r.row_id for r in dense_ids_by_position(rows).collect()]
+    assert sorted(ids) == list(range(1000))
+    again = {r.id: r.row_id for r in dense_ids_by_position(read_table_with_position(spark, scratch, "t")).collect()}
+    assert again == {r.id: r.row_id for r in dense_ids_by_position(rows).collect()}
