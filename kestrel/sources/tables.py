@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def table_path(base: str, name: str) -> str:
@@ -43,3 +44,24 @@ def read_table_with_position(spark: SparkSession, base: str, name: str,
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """One row per text line of the file(s) at ``path``, in column ``column``."""
     return spark.read.text(path).withColumnRenamed("value", column)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, column: str = "line",
+                        number: str = "line_no") -> DataFrame:
+    """Text lines with their zero-based line number across the file(s) at ``path``.
+
+    Each file split is read in order, so a line's place inside its split is
+    its position id minus the split's first one; the splits' line counts,
+    ordered by (file, split start), give each split its first line number.
+    The per-split table is one small row per split (broadcast); the lines
+    are read twice but never sorted or copied.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias(column),
+        F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_block_start").alias("_b"),
+        F.monotonically_increasing_id().alias("_m"))
+    splits = lines.groupBy("_f", "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
+    before = Window.orderBy("_f", "_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_f", "_b", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = lines.join(F.broadcast(offsets), ["_f", "_b"])
+    return out.select((F.col("_off") + F.col("_m") - F.col("_m0")).alias(number), column)

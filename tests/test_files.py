@@ -41,3 +41,21 @@ def test_write_table_and_lenient_cast(spark, scratch):
     write_table(cast_lenient(df, "v", "int"), path)
     assert sorted(r.v for r in spark.read.parquet(path).collect() if r.v is not None) == [1]
     assert filter_value(df, "v", "x", negate=True).count() == 2
+
+
+def test_numbered_lines_across_splits(spark, scratch):
+    from kestrel.sources.tables import read_numbered_lines
+    path = os.path.join(scratch, "tags.txt")
+    with open(path, "w") as fh:
+        for i in range(20000):
+            fh.write(("#" if i % 7 == 0 else f"{i % 50} {i % 13} {i % 3}") + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        splits = spark.read.text(path).select("_metadata.file_block_start").distinct().count()
+        assert splits > 1
+        got = {r.line_no: r.line for r in read_numbered_lines(spark, path).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with open(path) as fh:
+        want = dict(enumerate(fh.read().splitlines()))
+    assert got == want
