@@ -131,9 +131,11 @@ def test_training_job_counts_and_save(spark, sf001, scratch):
     path = os.path.join(scratch, "model")
     rep = PF.run_training(spark, sf001, path)
     counts = {(r.set, r.label): r.n for r in rep.class_counts.collect()}
+    # Only labels present in a set get a row; a small table may leave a set without frauds.
     for lab in (0.0, 1.0):
-        assert counts[("train", lab)] + counts[("test", lab)] == counts[("full", lab)]
-    assert counts[("balanced", 1.0)] == counts[("train", 1.0)]
+        assert counts.get(("train", lab), 0) + counts.get(("test", lab), 0) == counts[("full", lab)]
+    assert counts.get(("balanced", 1.0), 0) == counts.get(("train", 1.0), 0)
+    assert all(n > 0 for n in counts.values())
     with pytest.raises(Exception):
         PF.run_training(spark, sf001, path)
 
