@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kestrel.functions.columns import decimal_number, whole_number
 
@@ -63,3 +64,17 @@ def top_precincts(precincts: DataFrame, k: int = 1) -> DataFrame:
     per = precincts.groupBy("precinct_name").agg(
         F.sum(F.col("total_votes_int").cast("bigint")).alias("votes"))
     return per.orderBy(F.col("votes").desc_nulls_last(), F.col("precinct_name").asc()).limit(k)
+
+
+def precinct_shares(votes: DataFrame) -> DataFrame:
+    """Per physical precinct and candidate: whole-number votes and their share of the precinct total.
+
+    Votes are aggregated per (precinct, candidate) first; the precinct total
+    is then a window over those few rows per precinct.
+    """
+    code = whole_number("precinct_code", "int", trim=True)
+    per = (votes.filter(code.isNotNull())
+                .groupBy("precinct_name", "candidate_name")
+                .agg(F.sum(whole_number("total_votes", "bigint", trim=True)).alias("votes")))
+    total = F.sum("votes").over(Window.partitionBy("precinct_name"))
+    return per.withColumn("share", F.try_divide(F.col("votes").cast("double"), total.cast("double")))

@@ -58,6 +58,11 @@ def top_precinct(spark, base):
     return E.top_precincts(E.physical_precincts(_records(spark, base)))
 
 
+def precinct_turnout_share(spark, base):
+    """Each candidate's votes and share of the votes in every physical precinct."""
+    return E.precinct_shares(_records(spark, base))
+
+
 def election_results_report(records: DataFrame, path: str, mode: str = "overwrite",
                             fmt: str = "parquet") -> DataFrame:
     """Tally votes per candidate from raw JSON records and save the table at ``path``."""
@@ -119,3 +124,14 @@ SELECT precinct_name, CAST(sum(total_votes_int) AS BIGINT) AS votes
 FROM p GROUP BY precinct_name ORDER BY votes DESC NULLS LAST, precinct_name LIMIT 1"""
 
 ELECTION_RESULTS_REPORT_SQL = VOTES_BY_CANDIDATE_SQL
+
+PRECINCT_TURNOUT_SHARE_SQL = f"""{_REC},
+p AS (
+  SELECT precinct_name, candidate_name, sum({_WHOLE.format(c='total_votes', t='BIGINT')}) AS votes
+  FROM r WHERE {_WHOLE.format(c='precinct_code', t='INT')} IS NOT NULL
+  GROUP BY precinct_name, candidate_name
+)
+SELECT precinct_name, candidate_name, CAST(votes AS BIGINT) AS votes,
+       CASE WHEN sum(votes) OVER (PARTITION BY precinct_name) <> 0
+            THEN CAST(votes AS DOUBLE) / sum(votes) OVER (PARTITION BY precinct_name) END AS share
+FROM p"""

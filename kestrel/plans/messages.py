@@ -17,8 +17,9 @@ from kestrel.plans.fraud import run_training
 from kestrel.session import fresh_path
 from kestrel.sources.keyed import read_latest
 from kestrel.sources.messages import (MESSAGE_ID, TRANSACTION_FIELDS, distinct_messages,
-                                      parse_transaction_messages as parse_tx, parse_word_messages as parse_words,
-                                      read_message_stream)
+                                      parse_transaction_messages as parse_tx,
+                                      parse_word_messages as parse_words, read_message_stream,
+                                      tag_word_messages)
 from kestrel.sources.tables import read_table
 from kestrel.streaming.fraud_scoring import monitor_counts, scored_table, start_fraud_scoring
 from kestrel.streaming.running_average import start_running_average
@@ -32,6 +33,12 @@ def parse_word_messages(spark: SparkSession, base: str) -> DataFrame:
     return parse_words(msgs).select(*MESSAGE_ID, "key", "value")
 
 
+def rejected_word_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Word messages set aside as malformed, each message once, with its raw body."""
+    msgs = distinct_messages(read_table(spark, base, "word_messages"))
+    return tag_word_messages(msgs).filter(~F.col("is_valid")).select(*MESSAGE_ID, "body")
+
+
 def running_average_trace(spark: SparkSession, base: str) -> DataFrame:
     """For every message, its word's mean value so far in arrival order.
 
@@ -122,3 +129,11 @@ SELECT kafka_partition, kafka_offset,
        {_TX_COLS}
 FROM m WHERE len(p) = {len(TRANSACTION_FIELDS)} AND {_TX_OK}
 """
+
+REJECTED_WORD_MESSAGES_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, body,
+                  string_split(body, ',') AS p
+           FROM word_messages)
+SELECT kafka_partition, kafka_offset, body
+FROM m WHERE NOT (len(p) >= 2 AND coalesce(regexp_matches(trim(p[2]), {_DEC}), false))
+"""

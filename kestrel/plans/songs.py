@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.graph import Graph, connected_components
 from kestrel.operators.similarity import jaccard_join, minhash_join
 from kestrel.sources.songs import (attach_tags, read_songs, read_tag_names, read_tag_sets,
                                    stored_position)
@@ -54,6 +55,13 @@ def song_similarity_graph(spark, base, threshold: float = 0.7, more_than: int =
     return jaccard_join(songs, threshold, keep=("title", "artist")).select(*GRAPH_COLUMNS)
 
 
+def song_similarity_components(spark, base, threshold: float = 0.7):
+    """Families of similar songs: connected components of the similar-pair graph over all songs."""
+    songs = song_tags(spark, base)
+    pairs = jaccard_join(songs, threshold).select("src", "dst")
+    return connected_components(Graph(songs.select("id"), pairs))
+
+
 def approx_similar_song_pairs(spark, base, threshold: float = 0.7):
     """Similar-song pairs found by MinHash banding; every returned score is exact."""
     return minhash_join(song_tags(spark, base), threshold).select("src", "dst", "similarity")
@@ -116,3 +124,14 @@ SIMILAR_SONG_PAIRS_SQL = _pairs_sql("", "src, dst, CAST(c AS DOUBLE) / u AS simi
 SONG_SIMILARITY_GRAPH_SQL = _pairs_sql(
     "AND len(a.tags) > 5 AND len(b.tags) > 5",
     "src, src_title, src_artist, dst, dst_title, dst_artist, CAST(c AS DOUBLE) / u AS similarity")
+
+SONG_SIMILARITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE c AS ({SONG_CATALOGUE_SQL}),
+e AS (SELECT src AS a, dst AS b FROM ({SIMILAR_SONG_PAIRS_SQL})),
+r(id, comp) AS (
+  SELECT id, id FROM c
+  UNION
+  SELECT r.id, e.b FROM r JOIN e ON e.a = r.comp
+)
+SELECT id, min(comp) AS component FROM r GROUP BY id
+"""

@@ -16,7 +16,7 @@ from kestrel.streaming.fraud_scoring import monitor_counts
 from kestrel.streaming.running_average import start_running_average
 
 SQL_QUERIES = ["parse_word_messages", "running_average_trace", "running_average_stream",
-               "parse_transaction_messages"]
+               "parse_transaction_messages", "rejected_word_messages"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)

@@ -14,7 +14,7 @@ from kestrel.sources.songs import read_songs, read_tag_names, read_tag_sets
 
 TABLES = ["song_lines", "song_tag_lines", "tag_name_lines"]
 NAMES = ["song_catalogue", "song_tag_ids", "tag_dictionary", "song_tags", "similar_song_pairs",
-         "song_similarity_graph"]
+         "song_similarity_graph", "song_similarity_components"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -14,7 +14,8 @@ from kestrel.sources.userdump import parse_xml_rows
 
 USER_QUERIES = ["user_attributes", "top_users", "top_users_export"]
 ELECTION_QUERIES = ["election_records", "candidate_names", "ballot_order", "ballot_labels",
-                    "total_votes", "votes_by_candidate", "physical_precincts", "top_precinct"]
+                    "total_votes", "votes_by_candidate", "physical_precincts", "top_precinct",
+                    "precinct_turnout_share"]
 
 
 @pytest.mark.parametrize("name", USER_QUERIES)
