@@ -35,6 +35,7 @@ def _msgs(spark, rows):
 
 
 def test_word_body_edge_cases(spark):
+    # Message bodies made up for the test, several deliberately malformed.
     rows = [(0, 0, "a,1", 0), (0, 1, "a", 1), (0, 2, "a,x", 2), (0, 3, "", 3), (0, 4, " a , 2.5 ,z", 4),
             (0, 5, "A,3", 5)]
     got = {r.kafka_offset: (r.key, r.value, r.is_valid) for r in tag_word_messages(_msgs(spark, rows)).collect()}
@@ -45,6 +46,7 @@ def test_word_body_edge_cases(spark):
 
 
 def test_transaction_body_edge_cases(spark):
+    # Transaction bodies made up for the test, several deliberately malformed.
     good = ",".join(["1.0"] * 32)
     rows = [(0, 0, good, 0), (0, 1, ",".join(["1.0"] * 31), 1), (0, 2, good.replace("1.0", "NaN", 1), 2),
             (0, 3, good.replace("1.0", "", 1), 3), (0, 4, good.replace("1.0", "n/a", 1), 4),

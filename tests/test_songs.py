@@ -83,6 +83,7 @@ def test_no_cartesian_product(spark, sf001):
 
 
 def test_readers_edge_cases(spark):
+    # Catalogue, tag and dictionary lines made up for the test.
     songs = read_songs(spark.createDataFrame(
         [("1\tT\tA",), ("2\tOnly title",), ("3\tT\tA\textra",), ("x\tT\tA",)], "line string"))
     assert sorted(tuple(r)[:3] for r in songs.collect()) == [(1, "T", "A"), (2, "Only title", None),

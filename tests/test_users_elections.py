@@ -41,6 +41,7 @@ def _lines(spark, lines, col="line"):
 
 
 def test_xml_rows_edge_cases(spark):
+    # User rows made up for the test, including malformed ones.
     lines = [
         '<?xml version="1.0" encoding="utf-8"?>', "<users>",
         '  <row Id="1" Reputation="5" AboutMe="&lt;p&gt;caf&#233; &amp; more" />',
@@ -73,6 +74,7 @@ def test_cells_replace_earlier_export(spark, scratch):
 
 
 def test_election_edge_cases(spark):
+    # Election records made up for the test; the last two are deliberately not JSON objects.
     recs = [
         '{"candidate_name": " A ", "candidate_ballot_order": "10", "precinct_code": "0123",'
         ' "precinct_name": "P1", "total_votes": "12.5"}',

@@ -58,6 +58,7 @@ def test_sample_line_golden(spark):
 
 
 def test_edge_cases(spark):
+    # Log lines made up for the test, several deliberately malformed.
     lines = [
         'a - - [01/Jul/2025:23:30:00 -0400] "GET /x HTTP/1.1" 404 -',       # size '-' -> 0, zone ignored
         'b - - [01/Jul/2025:10:00:00 +0000] "GET /y" 200 5',                 # no protocol
@@ -83,6 +84,7 @@ def test_edge_cases(spark):
 
 
 def test_ties_and_day_merge(spark):
+    # Hosts, days and endpoints made up for the test.
     lines = [f'h{i % 3} - - [{d:02d}/{m}/2025:0{i % 10}:00:00 -0400] "GET /e{i % 2} HTTP/1.0" 404 -'
              for i, (d, m) in enumerate([(1, "Jul"), (1, "Aug"), (2, "Jul"), (31, "Jul")])]
     log = parse_access_log(_lines(spark, lines))
