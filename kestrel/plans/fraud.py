@@ -191,25 +191,42 @@ class TrainingReport:
     model_path: str
 
 
-def run_training(spark: SparkSession, base: str, model_path: str) -> TrainingReport:
+def run_training(spark: SparkSession, base: str, model_path: str,
+                 report_path: str | None = None) -> TrainingReport:
     """Profile, scale, split, balance, train, evaluate and save the classifier.
 
-    Saving fails when ``model_path`` already exists.
+    Saving fails when ``model_path`` already exists.  With ``report_path``
+    the profile (missing values, class imbalance), the class counts per set
+    and the evaluation metrics are written there as Parquet tables and the
+    returned frames read them back; otherwise they stay lazy.
     """
     plain = _plain(spark, base)
     t = fit(spark, base)
-    t.model.write().save(model_path)
+    M.save_model(t.model, model_path)
     sets = (t.split.select(F.lit("full").alias("set"), "label")
             .unionByName(t.split.select(F.col("split").alias("set"), "label"))
             .unionByName(t.balanced.select(F.lit("balanced").alias("set"), "label")))
     counts = sets.groupBy("set", "label").agg(F.count(F.lit(1)).alias("n"))
-    return TrainingReport(E.missing_values(plain, CARD_COLUMNS), E.class_imbalance(plain),
-                          counts, evaluate(t), model_path)
+    report = {"missing_values": E.missing_values(plain, CARD_COLUMNS),
+              "class_imbalance": E.class_imbalance(plain),
+              "class_counts": counts,
+              "evaluation": evaluate(t)}
+    if report_path:
+        for name, df in report.items():
+            df.write.mode("errorifexists").parquet(f"{report_path}/{name}")
+        report = {name: spark.read.parquet(f"{report_path}/{name}") for name in report}
+    return TrainingReport(report["missing_values"], report["class_imbalance"],
+                          report["class_counts"], report["evaluation"], model_path)
 
 
 def fraud_model_training(spark, base):
-    """Run the whole training job, saving the model in the shared folder; returns class counts per set."""
-    return run_training(spark, base, fresh_path(spark, "fraud_model")).class_counts
+    """Run the whole training job into a fresh folder of the shared storage; returns class counts per set.
+
+    The folder holds the saved model and the report tables (profile, class
+    counts, evaluation metrics).
+    """
+    work = fresh_path(spark, "fraud_model")
+    return run_training(spark, base, f"{work}/model", f"{work}/report").class_counts
 
 
 def _field(c: str):

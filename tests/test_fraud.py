@@ -216,3 +216,14 @@ def test_dense_ids_by_position_over_several_files(spark, scratch):
     assert sorted(ids) == list(range(1000))
     again = {r.id: r.row_id for r in dense_ids_by_position(read_table_with_position(spark, scratch, "t")).collect()}
     assert again == {r.id: r.row_id for r in dense_ids_by_position(rows).collect()}
+
+
+def test_training_report_tables(spark, sf001, scratch):
+    rep = PF.run_training(spark, sf001, os.path.join(scratch, "model"), os.path.join(scratch, "report"))
+    assert rep.missing.count() == 31
+    (imb,) = rep.imbalance.collect()
+    assert imb.positives > 0 and imb.negatives > 0
+    (m,) = rep.metrics.collect()
+    assert all(0 <= x <= 1 for x in m)
+    assert sorted(os.listdir(os.path.join(scratch, "report"))) == [
+        "class_counts", "class_imbalance", "evaluation", "missing_values"]
