@@ -39,13 +39,15 @@ class IngestResult:
     report: DataFrame
 
 
-def ingest_access_log(lines: DataFrame, path: str, column: str = "line") -> IngestResult:
+def ingest_access_log(lines: DataFrame, path: str, column: str = "line",
+                      report_path: str | None = None) -> IngestResult:
     """Parse raw lines once and write requests and rejected lines in one pass.
 
     The output at ``path`` is one Parquet table partitioned by ``kind``:
     ``kind=request`` holds the typed requests, ``kind=rejected`` the raw
     text of rejected lines.  A single scan and a single write serve both, and
-    the counts come from the written table.
+    the counts come from the written table (and are saved at
+    ``report_path`` when given).
     """
     tagged = tag_access_log(lines, column)
     stored = tagged.select(
@@ -59,12 +61,16 @@ def ingest_access_log(lines: DataFrame, path: str, column: str = "line") -> Inge
     report = table.agg(F.count(F.lit(1)).alias("total"),
                        F.count_if(is_request).alias("parsed"),
                        F.count_if(~is_request).alias("failed"))
+    if report_path:
+        report.write.mode("errorifexists").parquet(report_path)
+        report = lines.sparkSession.read.parquet(report_path)
     return IngestResult(path, requests, rejected, report)
 
 
 def access_log_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Parse the log into a typed request table stored in the shared folder."""
-    return ingest_access_log(_lines(spark, base), fresh_path(spark, "access_log")).requests
+    """Parse the log into a typed request table stored in the shared folder, with its line counts."""
+    work = fresh_path(spark, "access_log")
+    return ingest_access_log(_lines(spark, base), f"{work}/log", report_path=f"{work}/report").requests
 
 
 def rejected_log_lines(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:

@@ -101,8 +101,10 @@ def test_empty_log(spark):
 
 
 def test_ingest_writes_both_tables(spark, sf0001, scratch):
-    res = P.ingest_access_log(spark.read.parquet(f"{sf0001}/weblog_lines.parquet"), f"{scratch}/out")
+    res = P.ingest_access_log(spark.read.parquet(f"{sf0001}/weblog_lines.parquet"), f"{scratch}/out",
+                              report_path=f"{scratch}/report")
     (rep,) = res.report.collect()
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/report").collect()] == [tuple(rep)]
     assert rep.total == rep.parsed + rep.failed
     assert res.requests.count() == rep.parsed
     assert res.rejected.count() == rep.failed
