@@ -68,8 +68,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
     Parsing text is CPU-bound; a large input already has many splits and
     is returned unchanged, while a few big files are dealt round-robin so
-    the parsing does not run in one task.
+    the parsing does not run in one task.  Streaming frames are returned
+    unchanged (each micro-batch is planned on its own).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

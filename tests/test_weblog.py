@@ -108,3 +108,14 @@ def test_ingest_writes_both_tables(spark, sf0001, scratch):
     assert rep.total == rep.parsed + rep.failed
     assert res.requests.count() == rep.parsed
     assert res.rejected.count() == rep.failed
+
+
+def test_parser_runs_on_a_stream(spark, sf0001, scratch):
+    import os
+    stream = (spark.readStream.schema("line string").option("pathGlobFilter", "weblog_lines.parquet")
+              .parquet(sf0001))
+    out = os.path.join(scratch, "parsed")
+    q = (parse_access_log(stream).writeStream.format("parquet")
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start(out))
+    q.awaitTermination()
+    assert spark.read.parquet(out).count() == P.access_log_ingest(spark, sf0001).count()
