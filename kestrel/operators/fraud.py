@@ -113,7 +113,14 @@ def undersample(df: DataFrame, key: str = "row_key", label: str = "label", seed:
 
 def train_classifier(df: DataFrame, max_iter: int = 30, reg: float = 0.3,
                      elastic_net: float = 0.8) -> LogisticRegressionModel:
-    """Binary elastic-net logistic regression on ``features`` and ``label``."""
+    """Binary elastic-net logistic regression on ``features`` and ``label``.
+
+    Raises ``ValueError`` on an empty training set (for example when no
+    fraud row has complete features, so undersampling keeps nothing).
+    """
+    if df.limit(1).count() == 0:
+        raise ValueError("the training set is empty: no labelled rows with complete features "
+                         "to fit the classifier on")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=reg, elasticNetParam=elastic_net)
     return lr.fit(df)

@@ -227,3 +227,11 @@ def test_training_report_tables(spark, sf001, scratch):
     assert all(0 <= x <= 1 for x in m)
     assert sorted(os.listdir(os.path.join(scratch, "report"))) == [
         "class_counts", "class_imbalance", "evaluation", "missing_values"]
+
+
+def test_training_without_complete_frauds_fails_clearly(spark, odd):
+    # The odd tables hold fraud rows, but none with all thirty features present.
+    split = PF._split(spark, odd)
+    assert split.filter("label = 1").count() == 0
+    with pytest.raises(ValueError, match="training set is empty"):
+        PF.fit(spark, odd)
