@@ -104,23 +104,46 @@ def aggregate_messages(g: Graph, send: Callable[[DataFrame], Column], agg: Colum
     return msgs.groupBy(F.col("dst").alias("id")).agg(agg)
 
 
+_TWO_64 = 2 ** 64
+_MAX_LONG = 2 ** 63 - 1
+
+
+def _oldest_key(age: Column, src: Column) -> Column:
+    """One sortable DECIMAL(38,0) for (age, smaller id first): age * 2^64 + (2^63 - 1 - src).
+
+    A fixed-width key lets the per-destination maximum run as a hash
+    aggregate with map-side combining (a struct maximum would need sorting).
+    """
+    return (age.cast("decimal(38,0)") * F.lit(str(_TWO_64)).cast("decimal(38,0)")
+            + (F.lit(str(_MAX_LONG)).cast("decimal(38,0)") - src.cast("decimal(38,0)")))
+
+
 def _follower_stats(g: Graph, name: str = "name", age: str = "age") -> DataFrame:
-    """Per destination: in-degree, oldest follower (ties to the smaller id) and mean follower age."""
-    src = g.vertices.select(F.col("id").alias("src"), F.col(name).alias("_n"), F.col(age).alias("_a"))
-    incoming = g.edges.select("src", "dst").join(src, "src", "left")
-    oldest = F.max(F.when(F.col("_a").isNotNull(),
-                          F.struct(F.col("_a").alias("age"), (-F.col("src")).alias("neg_src"),
-                                   F.col("_n").alias("name"))))
-    return incoming.groupBy(F.col("dst").alias("id")).agg(
+    """Per destination: in-degree, oldest follower (ties to the smaller id) and mean follower age.
+
+    One hash aggregate over the edges; the oldest follower's name is looked
+    up afterwards, one row per destination.
+    """
+    ages = g.vertices.select(F.col("id").alias("src"), F.col(age).alias("_a"))
+    incoming = g.edges.select("src", "dst").join(ages, "src", "left")
+    key = F.when(F.col("_a").isNotNull(), _oldest_key(F.col("_a"), F.col("src")))
+    stats = incoming.groupBy(F.col("dst").alias("id")).agg(
         F.count(F.lit(1)).alias("in_degree"),
-        oldest.alias("_oldest"),
+        F.max(key).alias("_k"),
         F.avg(F.col("_a").cast("double")).alias("avg_age"))
+    two64 = F.lit(str(_TWO_64)).cast("decimal(38,0)")
+    oldest_age = F.floor(F.col("_k") / two64)
+    oldest_src = F.lit(str(_MAX_LONG)).cast("decimal(38,0)") - (F.col("_k") - oldest_age * two64)
+    decoded = stats.select("id", "in_degree", "avg_age",
+                           oldest_age.cast("int").alias("follower_age"),
+                           oldest_src.cast("bigint").alias("_fsrc"))
+    names = g.vertices.select(F.col("id").alias("_fsrc"), F.col(name).alias("follower"))
+    return decoded.join(names, "_fsrc", "left").drop("_fsrc")
 
 
 def oldest_follower(g: Graph) -> DataFrame:
     """Every vertex with the name and age of its oldest follower (NULL when none has an age)."""
-    stats = _follower_stats(g).select("id", F.col("_oldest.name").alias("follower"),
-                                      F.col("_oldest.age").alias("follower_age"))
+    stats = _follower_stats(g).select("id", "follower", "follower_age")
     return g.vertices.select("id", "name").join(stats, "id", "left")
 
 
@@ -139,9 +162,7 @@ def follower_summary(g: Graph) -> DataFrame:
         "id", "name",
         F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
         F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
-        F.col("_oldest.name").alias("follower"),
-        F.col("_oldest.age").alias("follower_age"),
-        "avg_age")
+        "follower", "follower_age", "avg_age")
 
 
 def subgraph(g: Graph, vertex_pred: Column) -> Graph:

@@ -114,3 +114,14 @@ def test_no_edges(spark):
     v = spark.createDataFrame([(5,), (2,)], "id bigint")
     e = spark.createDataFrame([], "src bigint, dst bigint")
     assert {r.id: r.component for r in G.connected_components(G.Graph(v, e)).collect()} == {5: 5, 2: 2}
+
+
+def test_oldest_follower_extreme_ids(spark):
+    big = 2 ** 63 - 1
+    v = spark.createDataFrame([(0, "t", 1), (-9, "neg", 70), (big, "max", 70), (5, "young", 20)],
+                              "id bigint, name string, age int")
+    e = spark.createDataFrame([(big, 0, 1), (-9, 0, 1), (5, 0, 1), (big, 5, 1)], "src bigint, dst bigint, likes int")
+    got = {r.id: (r.follower, r.follower_age) for r in G.oldest_follower(G.Graph(v, e)).collect()}
+    assert got[0] == ("neg", 70)          # tie on age 70: the smaller id wins
+    assert got[5] == ("max", 70)
+    assert got[-9] == (None, None)
