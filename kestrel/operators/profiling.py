@@ -294,3 +294,13 @@ def inspection_sample(df: DataFrame, key: Sequence[str] | str, label: str = "cla
     pos = df.filter(F.col(label) == 1)
     neg = sample_rows(df.filter(F.col(label) == 0), negatives, key, seed)
     return pos.unionByName(neg)
+
+
+def daily_class_rate(df: DataFrame, time_col: str = "time", label: str = "class",
+                     day_seconds: int = 86400) -> DataFrame:
+    """Per day since the first payment (``time`` in seconds): rows, positives and their share."""
+    day = F.floor(F.col(time_col) / F.lit(day_seconds)).cast("int")
+    per = (df.filter(F.col(time_col).isNotNull() & ~F.isnan(F.col(time_col)))
+             .groupBy(day.alias("day"))
+             .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(F.col(label) == 1).alias("frauds")))
+    return per.withColumn("fraud_share", F.col("frauds") / F.col("transactions"))

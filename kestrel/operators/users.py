@@ -39,3 +39,16 @@ def to_cells(df: DataFrame, row_key: str, family: str, qualifiers: Sequence[str]
 def top_user_cells(top: DataFrame, family: str = "info") -> DataFrame:
     """Cells of a ``top_users`` result: row key and ``rep`` are the reputation text, ``id`` the user id."""
     return to_cells(top.withColumn("rep", F.col("reputation")), "reputation", family, ["rep", "id"])
+
+
+def top_users_by_views(users: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users with most profile views, one row per id; ties go to the smaller id text.
+
+    Rows whose Views is not a 64-bit whole number are skipped; a user listed
+    more than once counts with its largest Views.  The per-id aggregate
+    combines map-side, and the ranking is a bounded two-phase top-k.
+    """
+    views = whole_number(F.col("attrs")["Views"], "bigint")
+    per_user = (users.select("id", views.alias("views")).filter(F.col("views").isNotNull())
+                     .groupBy("id").agg(F.max("views").alias("views")))
+    return per_user.orderBy(F.col("views").desc(), F.col("id").asc()).limit(k)

@@ -72,6 +72,11 @@ def class_imbalance(spark, base):
     return E.class_imbalance(_plain(spark, base))
 
 
+def daily_fraud_rate(spark, base):
+    """Transactions, frauds and fraud share per day of the payment window."""
+    return E.daily_class_rate(_plain(spark, base))
+
+
 def correlation_matrix(spark, base):
     """Pearson correlation of every column pair."""
     return E.correlation_matrix(_plain(spark, base), CARD_COLUMNS)
@@ -388,3 +393,10 @@ FROM x JOIN g ON g."column" = x."column" AND g.grp = x.grp
 GROUP BY x."column", x.grp, x.j, x.x, x.h
 """
 
+
+DAILY_FRAUD_RATE_SQL = f"""
+SELECT CAST(floor(time / 86400) AS INT) AS day, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count_if(class = 1) AS BIGINT) AS frauds, count_if(class = 1) / count(*) AS fraud_share
+FROM card_transactions WHERE time IS NOT NULL AND NOT {_nan('time')}
+GROUP BY 1
+"""

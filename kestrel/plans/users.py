@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators.users import top_user_cells, top_users as rank_users
+from kestrel.operators.users import top_users_by_views as rank_by_views
 from kestrel.session import fresh_path
 from kestrel.sources.keyed import read_latest, upsert_by_key
 from kestrel.sources.tables import read_table
@@ -30,6 +31,11 @@ def top_users(spark: SparkSession, base: str) -> DataFrame:
     return rank_users(_users(spark, base))
 
 
+def top_users_by_views(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most viewed users of the dump."""
+    return rank_by_views(_users(spark, base))
+
+
 def export_top_users(users: DataFrame, path: str, batch_id: int = 0, k: int = 10) -> DataFrame:
     """Rank the top ``k`` users and upsert their cells into the wide-column table at ``path``.
 
@@ -79,3 +85,11 @@ SELECT CAST(reputation AS VARCHAR) AS row_key, 'info' AS family, 'rep' AS qualif
 UNION ALL
 SELECT CAST(reputation AS VARCHAR), 'info', 'id', id FROM t
 """
+
+TOP_USERS_BY_VIEWS_SQL = f"""
+WITH u AS ({USER_ATTRIBUTES_SQL})
+SELECT id, max(CAST(attrs['Views'] AS BIGINT)) AS views
+FROM u
+WHERE regexp_matches(attrs['Views'], '^-?[0-9]+$') AND try_cast(attrs['Views'] AS BIGINT) IS NOT NULL
+GROUP BY id ORDER BY views DESC, id ASC LIMIT 10
+"""

@@ -18,7 +18,7 @@ from kestrel.plans import fraud as PF
 
 SQL_QUERIES = ["missing_values", "describe_transactions", "class_counts", "class_imbalance",
                "correlation_matrix", "standardize_transactions", "unpack_features",
-               "transaction_histograms", "transaction_density"]
+               "transaction_histograms", "transaction_density", "daily_fraud_rate"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)

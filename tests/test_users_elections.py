@@ -12,7 +12,7 @@ from kestrel.plans import users as PU
 from kestrel.sources.elections import read_election_records, rejected_election_records
 from kestrel.sources.userdump import parse_xml_rows
 
-USER_QUERIES = ["user_attributes", "top_users", "top_users_export"]
+USER_QUERIES = ["user_attributes", "top_users", "top_users_export", "top_users_by_views"]
 ELECTION_QUERIES = ["election_records", "candidate_names", "ballot_order", "ballot_labels",
                     "total_votes", "votes_by_candidate", "physical_precincts", "top_precinct",
                     "precinct_turnout_share"]
