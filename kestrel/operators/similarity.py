@@ -58,13 +58,14 @@ def _verify(cands: DataFrame, items: DataFrame, threshold: float, identity: Sequ
 
 def jaccard_join(items: DataFrame, threshold: float = 0.7,
                  identity: Sequence[str] = ("title", "artist"),
-                 keep: Sequence[str] = ()) -> DataFrame:
+                 keep: Sequence[str] = (), both_directions: bool = True) -> DataFrame:
     """All ordered pairs ``(src, dst, similarity)`` of items with Jaccard similarity above ``threshold``.
 
     ``items`` has ``id`` and ``tags`` (a set: no repeated token) plus the
     ``identity`` columns; pairs equal on all identity columns (NULL equals
     NULL) are not reported.  ``keep`` columns are returned per side as
-    ``src_<c>`` and ``dst_<c>``.  Both directions of every pair are returned.
+    ``src_<c>`` and ``dst_<c>``.  Both directions of every pair are returned
+    unless ``both_directions`` is False (then only ``src < dst``).
 
     Each item is exploded only over its prefix, and every prefix row carries
     the item's whole set, so a candidate is verified where the join produces
@@ -111,6 +112,8 @@ def jaccard_join(items: DataFrame, threshold: float = 0.7,
     fwd = scored.select(F.col("a_id").alias("src"), *[F.col(f"a_{c}").alias(f"src_{c}") for c in keep],
                         F.col("b_id").alias("dst"), *[F.col(f"b_{c}").alias(f"dst_{c}") for c in keep],
                         "similarity")
+    if not both_directions:
+        return fwd
     back = scored.select(F.col("b_id").alias("src"), *[F.col(f"b_{c}").alias(f"src_{c}") for c in keep],
                          F.col("a_id").alias("dst"), *[F.col(f"a_{c}").alias(f"dst_{c}") for c in keep],
                          "similarity")

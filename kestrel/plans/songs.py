@@ -63,7 +63,7 @@ def song_similarity_components(spark, base, threshold: float = 0.7):
     once, so it is materialised once in the shared checkpoint folder.
     """
     songs = cut_lineage(song_tags(spark, base))
-    pairs = jaccard_join(songs, threshold).select("src", "dst")
+    pairs = jaccard_join(songs, threshold, both_directions=False).select("src", "dst")
     return connected_components(Graph(songs.select("id"), pairs))
 
 

@@ -100,3 +100,9 @@ def test_tag_overlap(spark):
     df = spark.createDataFrame([(["a", "b"], ["b", "c"]), ([], [])], "a array<string>, b array<string>")
     got = [(r.n_common, r.n_union, r.similarity) for r in tag_overlap(df, "a", "b").collect()]
     assert got == [(1, 3, 1 / 3), (0, 0, 0.0)]
+
+
+def test_one_direction(spark):
+    rows = [(1, "a", "x", ["p", "q", "r"]), (2, "b", "x", ["p", "q", "r"]), (3, "c", "x", ["z"])]
+    one = {(r.src, r.dst) for r in jaccard_join(_items(spark, rows), both_directions=False).collect()}
+    assert one == {(1, 2)}
