@@ -174,54 +174,39 @@ def subgraph(g: Graph, vertex_pred: Column) -> Graph:
     return Graph(kept, edges.select(*g.edges.columns))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the smallest vertex of u's neighbourhood."""
-    sym = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (sym.filter(F.col("v") > F.col("u")).join(mins, "u")
-               .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them (edges point large to small)."""
-    mins = e.groupBy("u").agg(F.min("v").alias("m"))
-    others = (e.join(mins, "u").filter(F.col("v") != F.col("m"))
-               .select(F.col("v").alias("u"), F.col("m").alias("v")))
-    centres = mins.select("u", F.col("m").alias("v"))
-    return others.union(centres).distinct()
-
-
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every vertex has at most one edge to a smaller vertex and no such target has one itself.
-
-    One aggregation job: per vertex, how often it is a source and a target.
-    """
-    roles = (e.select(F.col("u").alias("x"), F.lit(1).alias("as_u"), F.lit(0).alias("as_v"))
-              .union(e.select(F.col("v").alias("x"), F.lit(0).alias("as_u"), F.lit(1).alias("as_v"))))
-    per = roles.groupBy("x").agg(F.sum("as_u").alias("su"), F.sum("as_v").alias("sv"))
-    bad = per.filter((F.col("su") >= 2) | ((F.col("su") >= 1) & (F.col("sv") >= 1)))
-    return bad.limit(1).count() == 0
-
-
-def connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
-    """``(id, component)``: the smallest vertex id of each vertex's component.
-
-    Edge direction is ignored.  Uses the alternating large-star / small-star
-    contraction, which needs a number of rounds logarithmic in the component
-    size rather than one round per hop.  Each round's edge set is
-    checkpointed to the shared folder, so the plan stays short and a lost
-    executor only recomputes one round.  The loop ends when every edge joins
-    a leaf to its component's smallest vertex.
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(id, component)`` for every vertex with an edge to another one; component = its smallest id.
+
+    Edge direction is ignored.  In each round every vertex takes the smallest
+    label among its neighbours, hands it on to the vertex that its old label
+    names, and then replaces its label by its label's own label, so the
+    number of rounds grows with the logarithm of a component's width.  The
+    loop ends when a round changes nothing.
+
+    Labels are merged with map-side combined minimums.  Both sides of every
+    join are read from checkpoints, which lets adaptive execution split the
+    partition of a vertex that a large share of all edges touches, and leaves
+    a lost executor one step to recompute.
     """
-    e = (g.edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-                .filter(F.col("u") != F.col("v")).distinct())
-    e = cut_lineage(e)
-    for _ in range(max_rounds):
-        e = cut_lineage(_small_star(_large_star(e)))
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return (g.vertices.select("id")
-             .join(e.select(F.col("u").alias("id"), F.col("v").alias("c")), "id", "left")
-             .select("id", F.coalesce("c", "id").alias("component")))
+    a, b = F.col(src), F.col(dst)
+    both = F.inline(F.array(F.struct(a.alias("id"), b.alias("to")), F.struct(b.alias("id"), a.alias("to"))))
+    links = cut_lineage(edges.filter(a != b).select(both).distinct())
+    labels = cut_lineage(links.groupBy("id").agg(F.least("id", F.min("to")).alias("component")))
+    while True:
+        near = links.join(labels, "id").groupBy(F.col("to").alias("id")).agg(F.min("component").alias("near"))
+        seen = labels.join(near, "id").select("id", "component", F.least("component", "near").alias("near"))
+        handed = F.inline(F.array(F.struct("id", "near"), F.struct(F.col("component").alias("id"), "near")))
+        lower = cut_lineage(seen.select(handed).groupBy("id").agg(F.min("near").alias("component")))
+        ends = lower.select(F.col("id").alias("component"), F.col("component").alias("end"))
+        jumped = lower.join(ends, "component").select("id", F.col("end").alias("component"))
+        now = cut_lineage(jumped)
+        changed = now.join(labels.withColumnRenamed("component", "old"), "id").filter("component != old")
+        labels = now
+        if changed.isEmpty():
+            return labels
+
+
+def connected_components(g: Graph) -> DataFrame:
+    """``(id, component)`` for every vertex: the smallest vertex id of its component, itself when alone."""
+    return (g.vertices.select("id").join(component_labels(g.edges), "id", "left")
+             .select("id", F.coalesce("component", "id").alias("component")))
