@@ -11,6 +11,7 @@ the sample's size where independent draws would let it vary.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,13 +53,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
+                weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 0,
+                passes: int = 2) -> DataFrame:
     """One row per document: id, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
 
     ``size`` counts words, ``taken`` those that the mix takes, repeats counted:
     ``copies`` times the size, at most ``most`` times.  Words taken from a
-    source differ from its target by less than half of its best-fitting
-    document.  The draw depends only on ``seed``, the ids and the sizes, so
+    source differ from its target by at most half of its longest document,
+    mostly by a few words: after the first draw, ``passes - 1`` more go on
+    with the documents that still fit, and a best-fitting one closes the rest.  The draw depends only on ``seed``, the ids and the sizes, so
     reruns agree under any partitioning.
 
     A null source is a source of its own.  Null, empty and blank texts have
@@ -75,25 +78,33 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # 53 random bits, strictly between 0 and 1.
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + 0.5) / F.lit(2.0 ** 53)
     rank = (u / (1 - u)) / (F.col("chance") / (1 - F.col("chance")))
-    open_docs = all_due.filter("chance > 0 AND size > 0").withColumn("rank", rank)
-    ranked = cut_lineage(running_totals(open_docs, [F.col("rank"), F.col("id"), F.col("size")], ["size"], partition_by=["source"])
-                         .withColumn("left", F.col("target") - F.col("certain") * F.col("source_size")))
-    taken = F.col("cum_size") <= F.col("left")
-    gaps = ranked.groupBy("source").agg((F.first("left") - F.coalesce(F.max(F.when(taken, F.col("cum_size"))), F.lit(0))).alias("gap"))
-    gaps = gaps.withColumnRenamed("source", "gap_source")
-    # One more document closes what is left, if its size is nearer to the gap than nothing is.
-    fits = (ranked.filter(~taken).join(gaps, F.col("source").eqNullSafe(F.col("gap_source")))
-            .filter(F.col("size") < 2 * F.col("gap")))
-    closing = (fits.groupBy("gap_source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), F.col("cum_size").alias("at"))).alias("best"))
-               .select("gap_source", F.col("best.at").alias("closing")))
-    drawn = (ranked.join(closing, F.col("source").eqNullSafe(F.col("gap_source")), "left")
-             .withColumn("extra", (taken | F.coalesce(F.col("cum_size") == F.col("closing"), F.lit(False))).cast("int")))
-    sure = all_due.filter("NOT (chance > 0 AND size > 0)").withColumn("extra", F.lit(0))
-    columns = ["id", "source", "size", "source_size", "target", "certain", "extra"]
+    columns = ["id", "source", "size", "source_size", "target", "certain"]
+    rest = (all_due.filter("chance > 0 AND size > 0")
+            .select(*columns, rank.alias("rank"), (F.col("target") - F.col("certain") * F.col("source_size")).alias("left")))
+    drawn = []
+    for _ in range(passes):
+        ranked = running_totals(rest.filter("size <= left"), [F.col("rank"), F.col("id"), F.col("size")], ["size"],
+                                partition_by=["source"])
+        ranked = cut_lineage(ranked)
+        drawn.append(ranked.filter("cum_size <= left").select(columns))
+        filled = (ranked.filter("cum_size <= left").groupBy(F.col("source").alias("filled_source"))
+                  .agg(F.max("cum_size").alias("filled")))
+        open_docs = ranked.filter("cum_size > left").drop("cum_size").union(rest.filter("size > left"))
+        rest = cut_lineage(open_docs.join(filled, F.col("source").eqNullSafe(F.col("filled_source")), "left")
+                           .withColumn("left", F.col("left") - F.coalesce("filled", F.lit(0)))
+                           .drop("filled_source", "filled"))
+    # One more document closes what is left, if that brings the source nearer to its target.
+    rest = cut_lineage(rest.withColumn("row", F.monotonically_increasing_id()))
+    nearness = F.struct(F.abs(F.col("size") - F.col("left")), "rank", "id", "row")
+    closing = rest.filter("size < 2 * left").groupBy("source").agg(F.min(nearness).alias("best")).select("best.row")
+    drawn.append(rest.join(closing, "row", "left_semi").select(columns))
+    extra = reduce(DataFrame.union, drawn).withColumn("extra", F.lit(1))
+    others = (rest.join(closing, "row", "left_anti").select(columns)
+              .union(all_due.filter("NOT (chance > 0 AND size > 0)").select(columns)).withColumn("extra", F.lit(0)))
     copies = F.when(F.col("size") > 0, F.col("certain") + F.col("extra")).otherwise(0).cast("int")
-    return (drawn.select(columns).union(sure.select(columns))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                    (F.col("size") * copies).cast("bigint").alias("taken"), copies.alias("copies")))
+    return extra.union(others).select(
+        F.col("id").alias(id_col), "size", "source_size", "target",
+        (F.col("size") * copies).cast("bigint").alias("taken"), copies.alias("copies"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
