@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -41,11 +42,21 @@ class PieceModel:
             raise ValueError(f"{path} has pieces that reach beyond a marked word")
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.scores = model.get_score(list(ids))
-        self.longest = max(map(len, self.ids))
+        self.sizes = list(map(len, pieces))
+        # A state is a text that some piece begins with: the longest such end of what was read.
+        self.states = {"": 0}
+        for piece in self.ids:
+            for end in range(1, len(piece) + 1):
+                self.states.setdefault(piece[:end], len(self.states))
+        self.state_texts = list(self.states)
+        #: For each state the pieces that end there, longest first: id, length, score.
+        self.ending = [[(self.ids[x], len(x), self.scores[self.ids[x]]) for x in (text[k:] for k in range(len(text)))
+                        if x in self.ids] for text in self.state_texts]
+        self.next_state: dict[tuple[int, str], int] = {}
         self.texts = [b"" if model.is_control(i) else p.replace(MARK, " ").encode() for i, p in zip(ids, pieces)]
         for byte, i in enumerate(self.bytes):
             self.texts[i] = bytes([byte])
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -62,47 +73,64 @@ class PieceModel:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def stay_apart(self, left: str, right: str) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves these two pieces as neighbours.  A sequence is the merged one if all its neighbours do."""
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) > 4 * KEPT_WORDS:
-                self.apart.clear()
-            known = self.apart[left, right] = self.merge(left + right) == [left, right]
+        if len(self.apart) > 5 * KEPT_WORDS:
+            self.apart.clear()
+        pair = [self.processor.id_to_piece(left), self.processor.id_to_piece(right)]
+        known = self.apart[left << 32 | right] = self.merge("".join(pair)) == pair
         return known
 
+    def read_on(self, state: int, char: str) -> int:
+        """The state after one more character."""
+        text = self.state_texts[state] + char
+        while text not in self.states:
+            text = text[1:]
+        found = self.next_state[state, char] = self.states[text]
+        return found
+
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The ids (32-bit, little-endian) of distinct marked words.
+        """The ids (as 32-bit integers) of distinct marked words.
 
         ``best[i]`` is the forward score of a word's first i characters: the
-        greatest sum of piece scores over the ways to cut them into pieces
-        whose neighbours merging would leave apart; ``last[i]`` is the length
-        of that cut's last piece.  Characters without a piece become bytes.
+        sum of piece scores of the best way to cut them into pieces whose
+        neighbours merging would leave apart; ``last[i]`` is that cut's last
+        piece.  Merging has one outcome, so the first piece that may follow is
+        the best one.  A character without a piece (-1) becomes bytes.
         """
         found: dict[str, bytes] = {}
-        before, best, last = "", [0.0], [0]
+        next_state, ending, apart, sizes = self.next_state, self.ending, self.apart, self.sizes
+        before, best, last, states = "", [0.0], [-1], [0]
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
-            del best[shared + 1:], last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                score, length = -np.inf, 0
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    at = self.ids.get(piece)
-                    if at is None and end - start > 1:
-                        continue
-                    total = best[start] + (self.scores[at] if at is not None else 0.0)
-                    if total > score and (start == 0 or self.stay_apart(word[start - last[start]:start], piece)):
-                        score, length = total, end - start
+            del best[shared + 1:], last[shared + 1:], states[shared + 1:]
+            state = states[shared]
+            for end, char in enumerate(word[shared:], shared + 1):
+                known = next_state.get((state, char))
+                state = self.read_on(state, char) if known is None else known
+                score, chosen = best[end - 1], -1
+                for piece, size, value in ending[state]:
+                    left = last[end - size]
+                    if left >= 0:
+                        fits = apart.get(left << 32 | piece)
+                        if not (self.stay_apart(left, piece) if fits is None else fits):
+                            continue
+                    score, chosen = best[end - size] + value, piece
+                    break
                 best.append(score)
-                last.append(length)
+                last.append(chosen)
+                states.append(state)
             before, end, ids = word, len(word), []
             while end:
-                piece = word[end - last[end]:end]
-                at = self.ids.get(piece)
-                ids.extend([at] if at is not None else [self.bytes[b] for b in reversed(piece.encode())])
-                end -= last[end]
-            found[word] = np.array(ids[::-1], dtype="<i4").tobytes()
+                piece = last[end]
+                if piece >= 0:
+                    ids.append(piece)
+                    end -= sizes[piece]
+                else:
+                    ids.extend(self.bytes[b] for b in reversed(word[end - 1].encode()))
+                    end -= 1
+            ids.reverse()
+            found[word] = array("i", ids).tobytes()
         return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -113,7 +141,7 @@ class PieceModel:
             self.words.clear()
             new = set().union(*marked)
         self.words.update(self.encode_words(new))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, m)), dtype="<i4") for m in marked]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, m)), dtype=np.int32) for m in marked]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids; bytes that are no UTF-8 become replacement characters."""
