@@ -53,14 +53,14 @@ def fingerprint(digests: Column) -> Column:
     return F.concat_ws(".", *[F.array_join(F.transform(places, lambda at, row=row: cell(row, at)), ".") for row in range(3)])
 
 
-def _peel(pairs: DataFrame, attempt: int, rounds: int = 6) -> DataFrame:
-    """``(id, kind, only_a, only_b, left)`` for ``pairs(id, kind, a, b)``: differing digests found, cells that remain.
+def _peel(pairs: DataFrame, attempt: int, rounds: int = 4) -> DataFrame:
+    """``(id, kind, only_a, only_b, left)`` for ``pairs(id, kind, a, b, change)``: differing digests found, cells that remain.
 
-    The first attempt has room for a quarter of all digests to differ, each
-    further one for four times as many.  Cells are rows here; the counts of
-    digests found are kept in two more, -1 and -2.
+    The first attempt has twice as many cells as the part ``change`` of all
+    digests, each further one four times more.  Cells are rows here; the counts
+    of digests found are kept in two more, -1 and -2.
     """
-    width = F.ceil((F.size("a") + F.size("b")) * F.lit(4.0 ** attempt) / 6) + 8
+    width = F.ceil((F.size("a") + F.size("b")) * F.col("change") * F.lit(4.0 ** attempt * 2 / 3)) + 8
     signed = F.explode(F.concat(F.transform("a", lambda d: F.struct(F.lit(1).cast("bigint").alias("n"), d.alias("digest"))),
                                 F.transform("b", lambda d: F.struct(F.lit(-1).cast("bigint").alias("n"), d.alias("digest")))))
     rows = pairs.repartition("id").select("id", "kind", width.alias("width"), signed.alias("s")).select("id", "kind", "width", "s.*")
@@ -90,9 +90,10 @@ def _peel(pairs: DataFrame, attempt: int, rounds: int = 6) -> DataFrame:
 
 
 def likeness(pairs: DataFrame) -> DataFrame:
-    """``(id, kind, likeness)`` for ``pairs(id, kind, a, b)`` of digest sets: shared digests as a part of all, 0 to 1.
+    """``(id, kind, likeness)`` for ``pairs(id, kind, a, b, change)`` of digest sets: shared digests as a part of all, 0 to 1.
 
-    ``(id, kind)`` must be unique.  Two empty sets are alike (1).
+    ``change`` is the part of both sets' digests that is expected to differ;
+    it sets only the size of the first table.  ``(id, kind)`` must be unique.  Two empty sets are alike (1).
     """
     open_pairs, done, attempt = pairs, [], 0
     while True:
@@ -150,8 +151,8 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     digests = cut_lineage(edited.select(
         F.monotonically_increasing_id().alias("row"), "id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         *[paragraph_digests(F.col(c)).alias(f"{c}_digests") for c in ("text", "edited", "next_text")]))
-    kinds = F.inline(F.array(*[F.struct(F.lit(c).alias("kind"), F.col("text_digests").alias("a"), F.col(f"{c}_digests").alias("b"))
-                               for c in ("edited", "next_text")]))
+    kinds = F.inline(F.array(*[F.struct(F.lit(c).alias("kind"), F.col("text_digests").alias("a"), F.col(f"{c}_digests").alias("b"),
+                                        F.lit(change).alias("change")) for c, change in (("edited", 0.25), ("next_text", 1.0))]))
     near = likeness(digests.select(F.col("row").alias("id"), kinds))
     near = near.groupBy(F.col("id").alias("row")).agg(F.max(F.when(F.col("kind") == "edited", F.col("likeness"))).alias("near_edited"),
                                                       F.max(F.when(F.col("kind") == "next_text", F.col("likeness"))).alias("near_next"))
