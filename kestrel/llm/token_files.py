@@ -48,7 +48,7 @@ BLOCK = 4096
 KEPT_WORDS = 300_000
 _BLOCK_HEAD = struct.Struct("<IBHH")
 _FILE_HEAD = struct.Struct("<4sIIII")
-_LOWER = {c: c + 32 for c in range(65, 91)}
+_PLAIN = re.compile("[a-z]+")
 _LAST_SIGN = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
 
 
@@ -138,13 +138,17 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as 32-bit integers."""
-        split = [_LAST_SIGN.sub(r" \1", t.translate(_LOWER) if not t.isascii() else t.lower()).replace("\n", " ").split(" ")
-                 for t in texts]
+        lower = (t.encode().lower().decode() for t in texts)  # A-Z only
+        split = [_LAST_SIGN.sub(r" \1", t).replace("\n", " ").split(" ") for t in lower]
         new = set().union(*split).difference(self.words)
         if len(self.words) + len(new) > KEPT_WORDS:
             self.words = {"": b""}
             new = set().union(*split) - {""}
-        words = list(new)
+        # Nothing is left to normalize or split in a word of the letters a-z.
+        plain = self.tokenizer.model.tokenize
+        for word in filter(_PLAIN.fullmatch, new):
+            self.words[word] = np.array([t.id for t in plain(word)], "<u4").tobytes()
+        words = list(new.difference(self.words))
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.words[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.words.__getitem__, s)) for s in split]
