@@ -63,7 +63,9 @@ def _peel(pairs: DataFrame, attempt: int, rounds: int = 4) -> DataFrame:
     width = F.ceil((F.size("a") + F.size("b")) * F.col("change") * F.lit(4.0 ** attempt * 2 / 3)) + 8
     signed = F.explode(F.concat(F.transform("a", lambda d: F.struct(F.lit(1).cast("bigint").alias("n"), d.alias("digest"))),
                                 F.transform("b", lambda d: F.struct(F.lit(-1).cast("bigint").alias("n"), d.alias("digest")))))
-    rows = pairs.repartition("id").select("id", "kind", width.alias("width"), signed.alias("s")).select("id", "kind", "width", "s.*")
+    # Rows multiply below: an explicit number of partitions keeps adaptive execution from joining small ones beforehand.
+    partitions = 4 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = pairs.repartition(partitions, "id").select("id", "kind", width.alias("width"), signed.alias("s")).select("id", "kind", "width", "s.*")
 
     def cells(n: Column, digest: Column) -> list[Column]:
         return [F.struct((_place(digest, row, F.col("width"), attempt) * 3 + row).alias("cell"), n.alias("n"), digest.alias("digest"),
