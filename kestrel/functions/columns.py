@@ -33,11 +33,12 @@ def whole_number(c: Column | str, type_name: str = "int", trim: bool = False) ->
 
 
 def decimal_number(c: Column | str, trim: bool = True) -> Column:
-    """``c`` read as a finite double, else NULL (empty, ``n/a``, ``NaN`` ...)."""
+    """``c`` read as a finite double, else NULL (empty, ``n/a``, ``NaN``, beyond the range of doubles ...)."""
     text = _as_col(c)
     if trim:
         text = F.trim(text)
-    return F.when(text.rlike(DECIMAL_NUMBER_RE), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_NUMBER_RE) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 _TWO_53 = float(2 ** 53)

@@ -56,7 +56,7 @@ def standardize(df: DataFrame, cols: Sequence[str] = ("amount", "time"),
         m, s = stats[c]
         x = F.col(c)
         if m is None:
-            scaled = F.lit(None).cast("double")
+            scaled = F.when(F.isnan(x), x).cast("double")
         elif not s:
             scaled = F.when(F.isnan(x), x).when(x.isNotNull(), F.lit(0.0))
         else:
@@ -210,7 +210,9 @@ def area_under_roc(scored: DataFrame, score_col: str = "probability", label: str
     """
     tot = scored.agg(F.count_if(F.col(label) == 0).alias("N"), F.count_if(F.col(label) == 1).alias("P")).first()
     if not tot.N or not tot.P:
-        return scored.sparkSession.createDataFrame([(None,)], "auc double")
+        # With one class the curve has only its upper or its right edge.
+        only = None if tot.N == tot.P else 0.0 if tot.N else 1.0
+        return scored.sparkSession.createDataFrame([(only,)], "auc double")
     pts = _threshold_counts(scored, score_col, label)
     area = F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos")).cast("double"))
     return pts.agg((area / F.lit(2.0 * tot.N * tot.P)).alias("auc"))

@@ -165,6 +165,19 @@ def follower_summary(g: Graph) -> DataFrame:
         "follower", "follower_age", "avg_age")
 
 
+def likes_by_age_band(g: Graph, years: int = 10) -> DataFrame:
+    """Likes given and received per age band (``age_from``); vertices without an age form a band of their own.
+
+    Likes are summed per vertex first, so a popular vertex meets its age in one row.
+    """
+    ends = F.inline(F.array(F.struct(F.col("src").alias("id"), F.col("likes").alias("given"), F.lit(0).alias("received")),
+                            F.struct(F.col("dst").alias("id"), F.lit(0).alias("given"), F.col("likes").alias("received"))))
+    per = g.edges.select(ends).groupBy("id").agg(F.sum("given").alias("given"), F.sum("received").alias("received"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return (g.vertices.select("id", (F.floor(F.col("age") / years) * years).cast("int").alias("age_from")).join(per, "id", "left")
+             .groupBy("age_from").agg(total("given").alias("likes_given"), total("received").alias("likes_received")))
+
+
 def subgraph(g: Graph, vertex_pred: Column) -> Graph:
     """Induced subgraph: matching vertices and the edges with both ends among them."""
     kept = g.vertices.filter(vertex_pred)

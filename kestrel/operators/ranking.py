@@ -56,8 +56,7 @@ def dense_row_ids(df: DataFrame, name: str = "row_id",
     parts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"), F.min(_MID).alias("_m0"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(_PART, "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One row per partition: a bounded table, broadcast to every task.
-    out = tagged.join(F.broadcast(offsets), _PART)
+    out = tagged.join(offsets, _PART)
     return out.select(*df.columns, (F.col("_off") + F.col(_MID) - F.col("_m0")).alias(name))
 
 
@@ -69,13 +68,13 @@ def dense_ids_by_position(df: DataFrame, file_col: str = "_file", row_col: str =
     ``read_table_with_position``) and one row per file (``row_col`` must
     still count from 0 without gaps, so apply it before any filter).
     Per-file counts come from one aggregate, their running offsets are one
-    small row per file (broadcast), and the data itself is neither sorted
+    small row per file, and the data itself is neither sorted
     nor copied; ids are the same on every run because positions are stored.
     """
     files = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select(file_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = df.join(F.broadcast(offsets), file_col)
+    out = df.join(offsets, file_col)
     return out.select(*[c for c in df.columns if c not in (file_col, row_col)],
                       (F.col("_off") + F.col(row_col)).alias(name))
 
@@ -98,8 +97,8 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
     targets = targets.withColumns({"_lo": F.floor("_pos").cast("bigint"),
                                    "_hi": F.ceil("_pos").cast("bigint")})
     wanted = targets.select(key, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-    # offsets has one row per (partition, group) and wanted two per (group, quantile): both bounded.
-    ranked = (tagged.join(F.broadcast(offsets.select(_PART, key, "_m0", "_off")), [_PART, key])
+    # wanted has two rows per group and quantile.
+    ranked = (tagged.join(offsets.select(_PART, key, "_m0", "_off"), [_PART, key])
                     .select(key, value, (F.col("_off") + F.col(_MID) - F.col("_m0")).alias("_rank")))
     picked = ranked.join(F.broadcast(wanted.distinct()), [key, "_rank"])
     lo = picked.select(key, F.col("_rank").alias("_lo"), F.col(value).alias("_vlo"))
@@ -128,10 +127,8 @@ def running_totals(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
                              for c in cols])
     within = (Window.partitionBy(_PART, *partition_by).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, 0))
-    # Without keys the offsets table has one row per partition (bounded, broadcast);
-    # with keys it has one row per (partition, key) and is joined normally.
     if not partition_by:
-        out = tagged.join(F.broadcast(offsets), _PART)
+        out = tagged.join(offsets, _PART)
     else:
         o = offsets.select(F.col(_PART).alias("_op"), *[F.col(k).alias(f"_ok_{k}") for k in partition_by],
                            *[f"_o_{c}" for c in cols])

@@ -1,4 +1,4 @@
-"""Generic relational building blocks: counting, ranking, sampling, unions."""
+"""Generic relational building blocks: counting, ranking, casting, filtering."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """Keep, rename and reorder columns."""
-    return df.select(*cols)
-
-
 def count_by(df: DataFrame, keys: Sequence[str | Column] | str, name: str = "n") -> DataFrame:
     """Rows per distinct key (partial aggregation on the map side, then one shuffle)."""
     if isinstance(keys, (str, Column)):
@@ -42,16 +37,6 @@ def smallest_k(df: DataFrame, order: Sequence[str | Column] | str, k: int) -> Da
     return df.orderBy(*order).limit(k)
 
 
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Bag union by column name; duplicates are kept."""
-    return a.unionByName(b)
-
-
-def preview(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
-    """The first ``n`` rows under a total order."""
-    return df.orderBy(*order).limit(n)
-
-
 def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
     """Select ``cols``, evaluating each expression exactly once per row.
 
@@ -63,22 +48,6 @@ def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than there are cores.
-
-    Parsing text is CPU-bound; a large input already has many splits and
-    is returned unchanged, while a few big files are dealt round-robin so
-    the parsing does not run in one task.  Streaming frames are returned
-    unchanged (each micro-batch is planned on its own).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def cast_lenient(df: DataFrame, column: str, type_name: str) -> DataFrame:
     """Cast a column; text that does not convert becomes NULL instead of failing the job."""
     return df.withColumn(column, F.col(column).try_cast(type_name))

@@ -116,9 +116,10 @@ def _split(spark, base) -> DataFrame:
     return M.train_test_split(_vectors(spark, base), KEY, 0.8, SPLIT_SEED)
 
 
-def train_test_split(spark, base):
-    """Feature rows with split 'train' (about 80%) or 'test'."""
-    return _split(spark, base).select("features", "label", "split")
+def train_test_split(spark, base, weights: tuple[float, float] = (0.8, 0.2), seed: int = SPLIT_SEED):
+    """Feature rows with split 'train' or 'test', in the proportion of ``weights``."""
+    split = M.train_test_split(_vectors(spark, base), KEY, weights[0] / sum(weights), seed)
+    return split.select("features", "label", "split")
 
 
 def _balanced(split: DataFrame) -> DataFrame:
@@ -197,17 +198,20 @@ class TrainingReport:
 
 
 def run_training(spark: SparkSession, base: str, model_path: str,
-                 report_path: str | None = None) -> TrainingReport:
+                 report_path: str | None = None) -> TrainingReport | None:
     """Profile, scale, split, balance, train, evaluate and save the classifier.
 
     Saving fails when ``model_path`` already exists.  With ``report_path``
     the profile (missing values, class imbalance), the class counts per set
     and the evaluation metrics are written there as Parquet tables and the
-    returned frames read them back; otherwise they stay lazy.
+    returned frames read them back; otherwise nothing is evaluated and None
+    is returned.
     """
-    plain = _plain(spark, base)
     t = fit(spark, base)
     M.save_model(t.model, model_path)
+    if report_path is None:
+        return None
+    plain = _plain(spark, base)
     sets = (t.split.select(F.lit("full").alias("set"), "label")
             .unionByName(t.split.select(F.col("split").alias("set"), "label"))
             .unionByName(t.balanced.select(F.lit("balanced").alias("set"), "label")))
@@ -216,10 +220,9 @@ def run_training(spark: SparkSession, base: str, model_path: str,
               "class_imbalance": E.class_imbalance(plain),
               "class_counts": counts,
               "evaluation": evaluate(t)}
-    if report_path:
-        for name, df in report.items():
-            df.write.mode("errorifexists").parquet(f"{report_path}/{name}")
-        report = {name: spark.read.parquet(f"{report_path}/{name}") for name in report}
+    for name, df in report.items():
+        df.write.mode("errorifexists").parquet(f"{report_path}/{name}")
+    report = {name: spark.read.parquet(f"{report_path}/{name}") for name in report}
     return TrainingReport(report["missing_values"], report["class_imbalance"],
                           report["class_counts"], report["evaluation"], model_path)
 

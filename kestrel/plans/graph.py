@@ -89,6 +89,11 @@ def older_people_components(spark, base, min_age: int = 30):
     return G.connected_components(G.subgraph(follow_graph(spark, base), F.col("age") >= min_age))
 
 
+def likes_by_age_band(spark, base):
+    """Likes given and received per ten-year age band."""
+    return G.likes_by_age_band(_complete(spark, base))
+
+
 def follower_summary(spark, base):
     """Degrees, oldest follower and mean follower age per vertex."""
     return G.follower_summary(_complete(spark, base))
@@ -169,3 +174,13 @@ FROM ({PEOPLE_DEGREES_SQL}) d
 JOIN ({OLDEST_FOLLOWER_SQL}) o ON o.id = d.id
 JOIN ({AVERAGE_FOLLOWER_AGE_SQL}) a ON a.id = d.id
 """
+
+LIKES_BY_AGE_BAND_SQL = """
+WITH v AS (SELECT id, age FROM people UNION ALL
+           SELECT DISTINCT id, CAST(NULL AS INT) FROM (SELECT src AS id FROM follows UNION SELECT dst FROM follows)
+           WHERE id NOT IN (SELECT id FROM people)),
+b AS (SELECT id, CAST(floor(age / 10) * 10 AS INT) AS age_from FROM v),
+l AS (SELECT src AS id, likes AS given, 0 AS received FROM follows UNION ALL SELECT dst, 0, likes FROM follows)
+SELECT age_from, CAST(coalesce(sum(given), 0) AS BIGINT) AS likes_given, CAST(coalesce(sum(received), 0) AS BIGINT) AS likes_received
+FROM b LEFT JOIN l USING (id) GROUP BY age_from
+"""

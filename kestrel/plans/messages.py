@@ -1,6 +1,6 @@
 """Named jobs over the message topics ``word_messages`` and ``transaction_messages``.
 
-The stream jobs read the topic table's file as a file stream, run with an
+The stream jobs read the topic table's files as a file stream, run with an
 ``availableNow`` trigger (process what is there, then stop) and return the
 keyed table they maintain.  Their checkpoints and tables go to a fresh
 folder under the shared checkpoint folder.  ``*_SQL`` constants state the
@@ -19,8 +19,8 @@ from kestrel.sources.keyed import read_latest
 from kestrel.sources.messages import (MESSAGE_ID, TRANSACTION_FIELDS, distinct_messages,
                                       parse_transaction_messages as parse_tx,
                                       parse_word_messages as parse_words, read_message_stream,
-                                      tag_word_messages)
-from kestrel.sources.tables import read_table
+                                      tag_transaction_messages, tag_word_messages)
+from kestrel.sources.tables import read_table, table_path
 from kestrel.streaming.fraud_scoring import monitor_counts, scored_table, start_fraud_scoring
 from kestrel.streaming.running_average import start_running_average
 
@@ -54,7 +54,7 @@ def running_average_trace(spark: SparkSession, base: str) -> DataFrame:
 
 def run_running_average(spark: SparkSession, base: str, work: str) -> str:
     """Run the running-average stream once over the topic table; returns the keyed table path."""
-    stream = read_message_stream(spark, "parquet", base, file_glob="word_messages.parquet")
+    stream = read_message_stream(spark, "parquet", f"{table_path(base, 'word_messages')}*")
     table = f"{work}/averages"
     start_running_average(stream, table, f"{work}/rejected", f"{work}/checkpoint", ONCE).await_all()
     return table
@@ -72,11 +72,19 @@ def parse_transaction_messages(spark: SparkSession, base: str) -> DataFrame:
     return parse_tx(msgs).select(*MESSAGE_ID, *TRANSACTION_FIELDS)
 
 
+def rejected_transaction_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Scoring-topic messages set aside as malformed, each once, with their raw body and the reason."""
+    msgs = distinct_messages(read_table(spark, base, "transaction_messages"))
+    fields = F.size(F.split("body", ",", -1))
+    reason = F.when(fields != len(TRANSACTION_FIELDS), "field count").otherwise("unreadable field")
+    return tag_transaction_messages(msgs).filter(~F.col("is_valid")).select(*MESSAGE_ID, "body", reason.alias("reason"))
+
+
 def run_fraud_scoring(spark: SparkSession, base: str, work: str) -> str:
     """Train and save the classifier, then score the topic once; returns the keyed table path."""
     model_path = f"{work}/model"
     run_training(spark, base, model_path)
-    stream = read_message_stream(spark, "parquet", base, file_glob="transaction_messages.parquet")
+    stream = read_message_stream(spark, "parquet", f"{table_path(base, 'transaction_messages')}*")
     table = f"{work}/scores"
     start_fraud_scoring(stream, model_path, table, f"{work}/rejected", f"{work}/checkpoint", ONCE).await_all()
     return table
@@ -130,6 +138,15 @@ SELECT kafka_partition, kafka_offset,
 FROM m WHERE len(p) = {len(TRANSACTION_FIELDS)} AND {_TX_OK}
 """
 
+REJECTED_TRANSACTION_MESSAGES_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, body,
+                  string_split(body, ',') AS p
+           FROM transaction_messages)
+SELECT kafka_partition, kafka_offset, body,
+       CASE WHEN len(p) <> {len(TRANSACTION_FIELDS)} THEN 'field count' ELSE 'unreadable field' END AS reason
+FROM m WHERE NOT (len(p) = {len(TRANSACTION_FIELDS)} AND coalesce({_TX_OK}, false))
+"""
+
 REJECTED_WORD_MESSAGES_SQL = f"""
 WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, body,
                   string_split(body, ',') AS p

@@ -54,7 +54,7 @@ def ingest_access_log(lines: DataFrame, path: str, column: str = "line",
         F.when(~F.col("is_valid"), F.col("raw")).alias("raw"), *LOG_COLUMNS,
         F.when(F.col("is_valid"), F.lit("request")).otherwise(F.lit("rejected")).alias("kind"))
     stored.write.mode("errorifexists").partitionBy("kind").parquet(path)
-    table = lines.sparkSession.read.parquet(path)
+    table = lines.sparkSession.read.schema(stored.schema).parquet(path)
     is_request = F.col("kind") == "request"
     requests = table.filter(is_request).select(*LOG_COLUMNS)
     rejected = table.filter(~is_request).select("raw")
@@ -117,9 +117,9 @@ def daily_requests_per_host(spark, base):
     return W.daily_requests_per_host(_log(spark, base))
 
 
-def not_found_count(spark, base):
-    """Number of 404 answers."""
-    return W.error_count(_log(spark, base))
+def not_found_count(spark, base, code: int = 404):
+    """Number of answers with status ``code``."""
+    return W.error_count(_log(spark, base), code)
 
 
 def not_found_endpoints(spark, base):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.relational import evaluate_once, spread_for_cpu
+from kestrel.operators.relational import evaluate_once
 
 # Field names of one precinct result record, in the order they are written.
 ELECTION_FIELDS = [
@@ -22,8 +22,6 @@ ELECTION_SCHEMA = T.StructType([
     for f in ELECTION_FIELDS
 ])
 
-_CORRUPT = "_corrupt_record"
-
 
 def tag_election_records(records: DataFrame, column: str = "record") -> DataFrame:
     """Parse every record with the fixed schema; flag the ones that are not JSON objects.
@@ -32,12 +30,13 @@ def tag_election_records(records: DataFrame, column: str = "record") -> DataFram
     as text (numbers keep their text) except ``null``, an array of strings.
     A declared schema means no inference pass over the data.
     """
-    schema = T.StructType(list(ELECTION_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(F.col(column), schema,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    stage = evaluate_once(spread_for_cpu(records), F.col(column).alias("raw"), parsed.alias("_r"))
-    valid = (F.col("_r").isNotNull() & F.col(f"_r.{_CORRUPT}").isNull()
-             & F.trim(F.col("raw")).startswith("{"))
+    # As the only element of a list, a record cannot be followed by anything else.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), T.ArrayType(ELECTION_SCHEMA),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    stage = evaluate_once(records, F.col(column).alias("raw"), parsed.alias("_all"))
+    text = F.regexp_replace("raw", r"^\s+|\s+$", "")
+    valid = (F.size("_all") == 1) & F.get("_all", 0).isNotNull() & text.startswith("{") & text.endswith("}")
+    stage = stage.withColumn("_r", F.when(valid, F.get("_all", 0)))
     return stage.select("raw", *[F.col("_r")[f].alias(f) for f in ELECTION_FIELDS],
                         F.coalesce(valid, F.lit(False)).alias("is_valid"))
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 
@@ -70,6 +71,17 @@ def read_latest(spark: SparkSession, path: str, key: str | Sequence[str],
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
 
 
-def compact(spark: SparkSession, path: str, key: str | Sequence[str], out_path: str) -> None:
-    """Write the current table at ``path`` as a single batch to ``out_path``."""
-    upsert_by_key(read_latest(spark, path, key), 0, out_path, key)
+def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Make the keyed table readable before its first batch, by a batch -1 without rows."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH}=-1")
+
+
+def compact(spark: SparkSession, path: str, key: str | Sequence[str], out_path: str,
+            order: Sequence[str] | None = None) -> None:
+    """Write the current table at ``path`` as a single batch to the new folder ``out_path``.
+
+    ``order`` is that of ``read_latest``.  The batch keeps the number of the
+    last one it holds, so batches that follow go on winning over it.
+    """
+    last = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    upsert_by_key(read_latest(spark, path, key, order), -1 if last is None else last, out_path, key)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import whole_number
-from kestrel.operators.relational import evaluate_once, spread_for_cpu
+from kestrel.operators.relational import evaluate_once
 
 # English three-letter month abbreviations, January to December (case-sensitive).
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
@@ -56,12 +56,10 @@ def tag_access_log(lines: DataFrame, column: str = "line") -> DataFrame:
     raw = F.col(column)
     rewritten = F.regexp_replace(raw, "(?s)" + ACCESS_LOG_RE + ".*",
                                  "\t".join(f"${i}" for i in range(1, 10)))
-    stage = evaluate_once(
-        spread_for_cpu(lines),
-        raw.alias("raw"),
-        raw.rlike(ACCESS_LOG_RE).alias("_matched"),
-        F.split(rewritten, "\t").alias("_g"),
-    )
+    stage = evaluate_once(lines, raw.alias("raw"), rewritten.alias("_rewritten"))
+    # A line that matches has blanks, which the rewritten one has not.
+    matched = F.col("_rewritten") != F.col("raw")
+    stage = evaluate_once(stage, F.col("raw"), matched.alias("_matched"), F.split("_rewritten", "\t").alias("_g"))
     g = F.col("_g")
     matched = F.col("_matched")
     size_tok = F.get(g, 8)

@@ -3,7 +3,7 @@
 Each valid message (32 finite numbers: id, 30 features, label) is
 assembled into a feature vector and scored by the classifier saved by the
 training job; scoring is stateless, so it scales with the input.  Every
-non-empty batch is upserted by transaction id into a keyed table, keeping
+batch is upserted by transaction id into a keyed table, keeping
 for each id the message with the latest (arrived, partition, offset).  A
 re-delivered message rewrites the same row, so replays are harmless.
 Malformed messages are stored with their raw body.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.fraud import FEATURES
-from kestrel.sources.keyed import read_latest, upsert_by_key
+from kestrel.sources.keyed import create_table, read_latest, upsert_by_key
 from kestrel.sources.messages import tag_transaction_messages
 
 LATEST = ["arrived", "kafka_partition", "kafka_offset"]
@@ -59,11 +59,11 @@ def start_fraud_scoring(messages: DataFrame, model_path: str, table_path: str, r
     tagged = tag_transaction_messages(messages)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         upsert_by_key(batch, batch_id, table_path, "id", order=LATEST)
 
-    scores = (score_messages(tagged, model).writeStream.outputMode("append").foreachBatch(upsert)
+    scored = score_messages(tagged, model)
+    create_table(messages.sparkSession, table_path, scored.schema)
+    scores = (scored.writeStream.outputMode("append").foreachBatch(upsert)
               .option("checkpointLocation", f"{checkpoint}/scores").trigger(**trigger).start())
     rejected = (tagged.filter(~F.col("is_valid")).select("kafka_partition", "kafka_offset", "arrived", "body")
                 .dropDuplicates(["kafka_partition", "kafka_offset"])

@@ -129,7 +129,8 @@ def test_hard_label_metrics_by_hand(spark):
 
 def test_training_job_counts_and_save(spark, sf001, scratch):
     path = os.path.join(scratch, "model")
-    rep = PF.run_training(spark, sf001, path)
+    assert PF.run_training(spark, sf001, path) is None
+    rep = PF.run_training(spark, sf001, os.path.join(scratch, "reported"), os.path.join(scratch, "reports"))
     counts = {(r.set, r.label): r.n for r in rep.class_counts.collect()}
     # Only labels present in a set get a row; a small table may leave a set without frauds.
     for lab in (0.0, 1.0):

@@ -87,15 +87,16 @@ def test_fraud_stream_and_monitor(spark, sf001):
     assert len(ids) == len(set(ids))
     parsed = PM.parse_transaction_messages(spark, sf001)
     assert set(ids) == {r.id for r in parsed.select("id").distinct().collect()}
-    latest_label = {r.id: r.label for r in parsed.groupBy("id").agg(
-        F.max_by("label", F.struct("kafka_partition", "kafka_offset")).alias("label")).collect()}
+    arrived = spark.read.parquet(f"{sf001}/transaction_messages.parquet").select("kafka_partition", "kafka_offset", "arrived").distinct()
+    latest_label = {r.id: r.label for r in parsed.join(arrived, ["kafka_partition", "kafka_offset"]).groupBy("id").agg(
+        F.max_by("label", F.struct("arrived", "kafka_partition", "kafka_offset")).alias("label")).collect()}
     for r in rows:
         assert r.prediction in (0.0, 1.0)
     (c,) = monitor_counts(scored).collect()
     assert c.labelled_fraud == sum(1 for r in rows if r.label == 1.0)
     assert c.predicted_fraud + c.predicted_normal == len(rows)
     assert c.correct + c.incorrect == len(rows)
-    assert sum(1 for v in latest_label.values() if v == 1.0) >= 0
+    assert {r.id: r.label for r in rows} == latest_label
 
 
 def test_streamed_trace_equals_batch_trace(spark, sf001, scratch):
