@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.language_id import UNKNOWN, language_of, train_network
 from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.near_dedup import near_duplicates
-from kestrel.llm.piece_coding import decode_pieces, encode_pieces, model_path
+from kestrel.llm.piece_coding import encode_and_check, model_path
 from kestrel.llm.source_mix import mix_sources
 from kestrel.session import fresh_path
 from kestrel.sources.tables import read_table
@@ -44,10 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' piece ids, and whether they decode to the text."""
-    coded = docs.withColumn("pieces", encode_pieces(F.col("text"), model_path()))
-    restored = decode_pieces(F.col("pieces"), model_path()).eqNullSafe(F.col("text"))
-    return coded.select("doc_id", "lang", "source", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"),
-                        restored.alias("restored"))
+    coded = docs.withColumn("coded", encode_and_check(F.col("text"), model_path()))
+    return coded.select("doc_id", "lang", "source", "coded.pieces",
+                        F.coalesce(F.size("coded.pieces"), F.lit(0)).alias("n_pieces"), "coded.restored")
 
 
 STAGES = [

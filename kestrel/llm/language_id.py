@@ -3,7 +3,7 @@
 The network reads every word of a text byte by byte in both directions and
 gives each position a probability for each language; a document's
 probabilities are the mean over its letters.  State starts afresh with each
-word, so a word that occurs often is read once per batch of texts.
+word, so a task reads a repeated word only once.
 
 Training runs on the driver, in numpy, by backpropagation through time over a
 bounded sample of labelled documents.  Prediction runs in the tasks, over all
@@ -25,6 +25,8 @@ from kestrel.sources.tables import read_table
 UNKNOWN = "und"
 #: Longest run of bytes that the network reads at once; longer words are read in parts.
 SPAN = 24
+#: Words that a task remembers between batches of texts; beyond it, it starts again.
+KEPT_WORDS = 500_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -43,6 +45,8 @@ class ByteNetwork:
         rng = np.random.default_rng(seed)
         normal = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
         self.languages, self.hidden = languages, hidden
+        # Words read before, by hash, and what they add to a text.
+        self.known, self.totals = np.zeros(0, np.uint64), np.zeros((0, len(languages) + 1), np.float32)
         self.weights = {"out": normal(2 * hidden, len(languages)), "bias": np.zeros(len(languages), np.float32)}
         for way in "fb":
             # Gates side by side: reset, update, candidate.
@@ -127,27 +131,41 @@ class ByteNetwork:
         """Mean language probabilities over the letters of every text; zeros for a text without letters."""
         hashes, rows, starts, ends, data = word_hashes(texts)
         data = _LOWER[data]
-        _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        names, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        total = np.zeros((len(names), len(self.languages) + 1), np.float32)
+        at = np.minimum(np.searchsorted(self.known, names), max(len(self.known) - 1, 0))
+        seen = self.known[at] == names if len(self.known) else np.zeros(len(names), bool)
+        total[seen] = self.totals[at[seen]]
+        total[~seen] = self._sum_letters(data, starts[first[~seen]], ends[first[~seen]])
+        if len(self.known) > KEPT_WORDS:
+            self.known, self.totals = self.known[:0], self.totals[:0]
+        known, totals = np.concatenate([self.known, names[~seen]]), np.concatenate([self.totals.reshape(-1, total.shape[1]), total[~seen]])
+        order = np.argsort(known)
+        self.known, self.totals = known[order], totals[order]
+        pooled = np.stack([np.bincount(rows, total[word, k], len(texts)) for k in range(total.shape[1])], axis=1)
+        has_letters = pooled[:, -1] > 0
+        # Bytes beyond ASCII may also be signs: look again where no plain letter stands.
+        plain = np.bincount(rows, _plain(data, starts, ends), len(texts)) > 0
+        for i in np.flatnonzero(has_letters & ~plain):
+            has_letters[i] = any(map(str.isalpha, texts[int(i)].as_py()))
+        return np.where(has_letters[:, None], pooled[:, :-1] / np.maximum(pooled[:, -1:], 1), 0)
+
+    def _sum_letters(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For every word in ``data`` the language probabilities summed over its letters, and their number."""
         # Words longer than SPAN are read in parts.
-        parts = (ends[first] - starts[first] + SPAN - 1) // SPAN
-        owner = np.repeat(np.arange(len(first)), parts)
+        parts = (ends - starts + SPAN - 1) // SPAN
+        owner = np.repeat(np.arange(len(starts)), parts)
         offset = (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * SPAN
-        begin = starts[first][owner] + offset
-        size = np.minimum(ends[first][owner] - begin, SPAN)
-        total = np.zeros((len(first), len(self.languages) + 1), np.float32)
+        begin = starts[owner] + offset
+        size = np.minimum(ends[owner] - begin, SPAN)
+        total = np.zeros((len(starts), len(self.languages) + 1), np.float32)
         for n in np.unique(size):
             for some in np.array_split(same := np.flatnonzero(size == n), len(same) // 20_000 + 1):
                 bytes_ = data[begin[some][:, None] + np.arange(n)]
                 letters = _LETTER[bytes_]
                 sums = np.einsum("ij,ijk->ik", letters, self.label(bytes_))
                 np.add.at(total, owner[some], np.concatenate([sums, letters.sum(1, keepdims=True)], axis=1))
-        pooled = np.stack([np.bincount(rows, total[word, k], len(texts)) for k in range(total.shape[1])], axis=1)
-        has_letters = pooled[:, -1] > 0
-        # Bytes beyond ASCII may also be signs: look again where no plain letter stands.
-        plain = np.bincount(rows, _plain(data, starts, ends), len(texts)) > 0
-        for i in np.flatnonzero(has_letters & ~plain):
-            has_letters[i] = any(map(str.isalpha, texts[int(i)].as_py()))
-        return np.where(has_letters[:, None], pooled[:, :-1] / np.maximum(pooled[:, -1:], 1), 0)
+        return total
 
 
 def _plain(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -207,7 +225,7 @@ def language_of(text: Column, network: ByteNetwork | None) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             names = [*(network.languages if network else []), UNKNOWN]
-            pooled = [network.pool(batch.slice(a, b - a)) for a, b in chunks(batch, 8_000_000)] if network else []
+            pooled = [network.pool(batch.slice(a, b - a)) for a, b in chunks(batch)] if network else []
             pooled = np.concatenate(pooled) if pooled else np.zeros((len(batch), 1))
             score = pooled.max(axis=1)
             best = np.where(score > 0, pooled.argmax(axis=1), len(names) - 1)

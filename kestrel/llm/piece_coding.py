@@ -26,7 +26,7 @@ from kestrel.sources.tables import read_table
 
 MARK = "▁"
 #: Words whose ids a worker keeps between texts; beyond it, it starts again with an empty store.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 100_000
 
 
 class PieceModel:
@@ -75,7 +75,7 @@ class PieceModel:
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves these two pieces as neighbours.  A sequence is the merged one if all its neighbours do."""
-        if len(self.apart) > 5 * KEPT_WORDS:
+        if len(self.apart) > 3 * KEPT_WORDS:
             self.apart.clear()
         pair = [self.processor.id_to_piece(left), self.processor.id_to_piece(right)]
         known = self.apart[left << 32 | right] = self.merge("".join(pair)) == pair
@@ -163,9 +163,7 @@ def encode_pieces(text: Column, model: str) -> Column:
         coder = load_model(model)
         for batch in batches:
             ids = [x for a, b in chunks(batch) for x in coder.encode(batch.slice(a, b - a).fill_null("").to_pylist())]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=batch.is_null())
+            yield _lists(ids, batch)
 
     return encode(text)
 
@@ -177,12 +175,35 @@ def decode_pieces(ids: Column, model: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = load_model(model)
         for batch in batches:
-            yield pa.array([x.as_py() and coder.decode(x.values.to_numpy(zero_copy_only=False).tolist())
-                            if x.is_valid and len(x) else ("" if x.is_valid else None) for x in batch], pa.string())
+            yield pa.array([None if x is None else coder.decode(x) for x in batch.to_pylist()], pa.string())
 
     return decode(ids)
 
 
+def encode_and_check(text: Column, model: str) -> Column:
+    """``pieces`` as from ``encode_pieces``, and whether they decode to the text (``restored``), in one pass."""
+
+    @F.arrow_udf("pieces array<int>, restored boolean")
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = load_model(model)
+        for batch in batches:
+            ids, restored = [], []
+            for a, b in chunks(batch):
+                texts = batch.slice(a, b - a).fill_null("").to_pylist()
+                coded = coder.encode(texts)
+                restored += [coder.decode(x.tolist()) == t for x, t in zip(coded, texts)]
+                ids += coded
+            yield pa.StructArray.from_arrays([_lists(ids, batch), pa.array(restored, pa.bool_())], ["pieces", "restored"])
+
+    return check(text)
+
+
+def _lists(ids: list[np.ndarray], texts: pa.Array) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+    flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=texts.is_null())
+
+
 def model_path() -> str:
     """The model file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -195,9 +216,8 @@ def encode_documents(docs: DataFrame, model: str | None = None, id_col: str = "d
     restored, since marks decode to spaces.  Other columns are ignored.
     """
     model = model or model_path()
-    coded = docs.select(F.col(id_col), F.col(text_col).alias("text_"), encode_pieces(F.col(text_col), model).alias("pieces"))
-    return coded.select(id_col, "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"),
-                        decode_pieces(F.col("pieces"), model).eqNullSafe(F.col("text_")).alias("restored"))
+    coded = docs.select(F.col(id_col), encode_and_check(F.col(text_col), model).alias("coded"))
+    return coded.select(id_col, "coded.pieces", F.coalesce(F.size("coded.pieces"), F.lit(0)).alias("n_pieces"), "coded.restored")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

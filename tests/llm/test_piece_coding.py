@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from kestrel.llm.piece_coding import PieceModel, document_pieces, encode_documents, model_path
+from kestrel.llm.piece_coding import PieceModel, decode_pieces, document_pieces, encode_documents, encode_pieces, model_path
 
 #: Made up for the test: white space, marks, bytes, other scripts, one endless word.
 ODD = ["", " ", "\n", "  a  b\n c\t", "▁", "a▁b", "<s> <0x0A> </s>", "a\x00b﻿​ é ½", "日本語 ü😀",
@@ -32,4 +33,7 @@ def test_null_repeated_and_clashing(spark):
     got = encode_documents(spark.createDataFrame(rows, "doc_id bigint, text string, pieces int")).collect()
     assert [(r.n_pieces, r.restored) for r in got] == [(0, True), (2, True), (2, True), (0, True)]
     assert got[0].pieces is None and got[3].pieces == []
+    frame = spark.createDataFrame([(None,), ("",), ("x  y\n",)], "t string").coalesce(1)
+    ids = encode_pieces(frame.t, model_path())
+    assert [r[0] for r in frame.select(ids.alias("ids")).select(decode_pieces(F.col("ids"), model_path())).collect()] == [None, "", "x  y\n"]
     assert encode_documents(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
