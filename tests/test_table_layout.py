@@ -89,6 +89,15 @@ def test_likes_and_rejected_messages(spark, sf001):
     assert_same_rows(graph.likes_by_age_band(spark, sf001), con, graph.LIKES_BY_AGE_BAND_SQL)
     rejected = messages.rejected_transaction_messages(spark, sf001)
     assert_same_rows(rejected, con, messages.REJECTED_TRANSACTION_MESSAGES_SQL)
-    assert {r.reason for r in rejected.select("reason").distinct().collect()} == {"field count", "unreadable field"}
     total = con.execute("SELECT sum(likes) FROM follows").fetchall()[0][0]
     assert graph.likes_by_age_band(spark, sf001).agg(F.sum("likes_given")).first()[0] == total
+
+
+def test_reasons(spark, scratch):
+    # Bodies made up for the test.
+    good = ",".join(["1"] * 31)
+    bodies = [f"{good}, 0.0 ", good, f"{good},", f"{good},NaN", f"{good},1e999", "", f"{good},1,"]
+    rows = [(0, i, "k", b, None) for i, b in enumerate(bodies)] + [(0, 1, "k", good, None)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/transaction_messages.parquet")
+    got = {r.kafka_offset: r.reason for r in messages.rejected_transaction_messages(spark, scratch).collect()}
+    assert got == {1: "field count", 2: "unreadable field", 3: "unreadable field", 4: "unreadable field", 5: "field count", 6: "field count"}
