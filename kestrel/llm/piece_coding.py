@@ -27,6 +27,8 @@ from kestrel.sources.tables import read_table
 MARK = "▁"
 #: Words whose ids a worker keeps between texts; beyond it, it starts again with an empty store.
 KEPT_WORDS = 100_000
+#: Bytes of text that are coded together.
+CHUNK = 1_000_000
 
 
 class PieceModel:
@@ -162,8 +164,9 @@ def encode_pieces(text: Column, model: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = load_model(model)
         for batch in batches:
-            ids = [x for a, b in chunks(batch) for x in coder.encode(batch.slice(a, b - a).fill_null("").to_pylist())]
-            yield _lists(ids, batch)
+            for a, b in chunks(batch, CHUNK):
+                part = batch.slice(a, b - a)
+                yield _lists(coder.encode(part.fill_null("").to_pylist()), part)
 
     return encode(text)
 
@@ -187,13 +190,12 @@ def encode_and_check(text: Column, model: str) -> Column:
     def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = load_model(model)
         for batch in batches:
-            ids, restored = [], []
-            for a, b in chunks(batch):
-                texts = batch.slice(a, b - a).fill_null("").to_pylist()
-                coded = coder.encode(texts)
-                restored += [coder.decode(x.tolist()) == t for x, t in zip(coded, texts)]
-                ids += coded
-            yield pa.StructArray.from_arrays([_lists(ids, batch), pa.array(restored, pa.bool_())], ["pieces", "restored"])
+            for a, b in chunks(batch, CHUNK):
+                part = batch.slice(a, b - a)
+                texts = part.fill_null("").to_pylist()
+                ids = coder.encode(texts)
+                restored = pa.array([coder.decode(x.tolist()) == t for x, t in zip(ids, texts)], pa.bool_())
+                yield pa.StructArray.from_arrays([_lists(ids, part), restored], ["pieces", "restored"])
 
     return check(text)
 
