@@ -117,15 +117,13 @@ def count_links(vectors: DataFrame, least: float, block_rows: int) -> DataFrame:
         at = order[np.minimum(np.searchsorted(ids[order], near), len(ids) - 1)]
         here = ids[at] == near
         node, at = node[here], at[here]
-        counts = np.bincount(node, minlength=len(ids))
-        graph = np.full((len(ids), max(1, counts.max())), -1)
-        graph[node, np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)] = at
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(node, minlength=len(ids)))])
         links, root = np.zeros(len(ids), np.int64), ids.copy()
         shards, shard = group["shards"].to_pylist(), group["shard"][0].as_py()
         width = max(map(len, shards))
         shards = np.array([s + [-1] * (width - len(s)) for s in shards])
         earlier = (shards >= 0) & (shards < shard)
-        for a, b in search_range(vectors, graph, np.arange(len(ids)), least - _CLOSE):
+        for a, b in search_range(vectors, bounds, at, np.arange(len(ids)), least - _CLOSE):
             if group["low"][0] != group["high"][0]:
                 a, b = a[own[a] != own[b]], b[own[a] != own[b]]
             shared = ((shards[a][:, :, None] == shards[b][:, None, :]) & earlier[a][:, :, None]).any(axis=(1, 2))

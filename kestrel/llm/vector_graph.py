@@ -5,6 +5,8 @@ Vectors are rows of unit length; nearness is their dot product.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 NONE = -1
@@ -51,16 +53,24 @@ def medoid(vectors: np.ndarray) -> int:
     return int((vectors @ vectors.mean(axis=0)).argmax())
 
 
-def search_range(vectors: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, least: float,
-                 reach: float = 0.7, rows: int = 250) -> list[tuple[np.ndarray, np.ndarray]]:
+def search_range(vectors: np.ndarray, bounds: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, least: float,
+                 reach: float = 0.7, rows: int = 100) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs ``(query, found)`` of positions with a dot product of at least ``least``, themselves excluded.
 
-    A query walks from the medoid to ever nearer vectors.  From where it ends,
+    The neighbours of vector i are ``neighbours[bounds[i]:bounds[i + 1]]``.  A
+    query walks from the medoid to ever nearer vectors.  From where it ends,
     and from the query's own place, the search widens over all neighbours
     with a dot product of at least ``reach``, which lies below ``least`` so that
     a ring of farther vectors cannot hide nearer ones.
     """
-    start, pairs = medoid(vectors), []
+    start, degree = medoid(vectors), np.diff(bounds)
+
+    def around(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours of all ``nodes``, and the place of the node each belongs to."""
+        count = degree[nodes]
+        owner = np.repeat(np.arange(len(nodes)), count)
+        return owner, neighbours[np.arange(len(owner)) + np.repeat(bounds[nodes] - (np.cumsum(count) - count), count)]
+
     for a in range(0, len(queries), rows):
         some = queries[a:a + rows]
         own = np.arange(len(some))
@@ -68,28 +78,23 @@ def search_range(vectors: np.ndarray, neighbours: np.ndarray, queries: np.ndarra
         score = vectors[some] @ vectors[start]
         moving = own
         while len(moving):
-            options = neighbours[at[moving]]
-            near = np.einsum("nd,ncd->nc", vectors[some[moving]], vectors[options])
-            near[options == NONE] = -np.inf
-            best = near.argmax(axis=1)
-            value = near[np.arange(len(moving)), best]
-            better = value > score[moving]
-            moving, best, value, options = moving[better], best[better], value[better], options[better]
-            at[moving], score[moving] = options[np.arange(len(moving)), best], value
+            owner, node = around(at[moving])
+            near = np.einsum("nd,nd->n", vectors[some[moving[owner]]], vectors[node])
+            order = np.lexsort((near, owner))
+            best = order[np.append(owner[order][1:] != owner[order][:-1], True)] if len(order) else order
+            best = best[near[best] > score[moving[owner[best]]]]
+            moving = moving[owner[best]]
+            at[moving], score[moving] = node[best], near[best]
         seen = np.zeros((len(some), len(vectors)), bool)
         seen[own, at] = seen[own, some] = True
         query, node = np.nonzero(seen)
         while len(query):
             near = np.einsum("nd,nd->n", vectors[some[query]], vectors[node])
             linked = (near >= least) & (some[query] != node)
-            pairs.append((some[query[linked]], node[linked]))
+            yield some[query[linked]], node[linked]
             query, node = query[near >= reach], node[near >= reach]
-            options = neighbours[node]
-            query, node = np.repeat(query, options.shape[1]), options.reshape(-1)
-            fresh = node != NONE
-            query, node = query[fresh], node[fresh]
-            fresh = ~seen[query, node]
-            keys = np.unique(query[fresh] * len(vectors) + node[fresh])
-            query, node = np.divmod(keys, len(vectors))
-            seen[query, node] = True
-    return pairs
+            before = seen.copy()
+            for part in range(0, len(query), 20_000):
+                owner, other = around(node[part:part + 20_000])
+                seen[query[part:part + 20_000][owner], other] = True
+            query, node = np.nonzero(seen & ~before)

@@ -72,6 +72,6 @@ def test_search_finds_large_groups():
     for a, e in enumerate(edges):
         for b in e[e >= 0]:
             lists[b].add(a)
-    graph = np.array([[*x, *[-1] * (max(map(len, lists)) - len(x))] for x in lists])
-    found = sum(len(a) for a, _ in search_range(vectors, graph, np.arange(len(vectors)), 0.93))
+    bounds, graph = np.cumsum([0, *map(len, lists)]), np.array([b for x in lists for b in x])
+    found = sum(len(a) for a, _ in search_range(vectors, bounds, graph, np.arange(len(vectors)), 0.93))
     assert found >= 0.99 * ((vectors @ vectors.T >= 0.93).sum() - len(vectors))
