@@ -138,7 +138,8 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as 32-bit integers."""
-        lower = (t.encode().lower().decode() for t in texts)  # A-Z only
+        # Lower-case A-Z only, and not where that could turn plain text into a special token.
+        lower = (t if "<|" in t else t.encode().lower().decode() for t in texts)
         split = [_LAST_SIGN.sub(r" \1", t).replace("\n", " ").split(" ") for t in lower]
         new = set().union(*split).difference(self.words)
         if len(self.words) + len(new) > KEPT_WORDS:

@@ -29,7 +29,7 @@ def test_whole_table(spark, sf0001):
 
 
 def test_many_files_and_odd_rows(spark, scratch):
-    docs = [(None, "first"), (-5, None), (2, ""), (2, ""), (7, "x " * 9000), (8, "A, b.")]
+    docs = [(None, "first"), (-5, None), (2, ""), (2, ""), (7, "x " * 9000), (8, "A, b. <|ENDOFTEXT|>")]
     frame = spark.createDataFrame([(i, t, 0) for i, t in docs][::-1], "doc_id bigint, text string, data int")
     write_token_files(frame, f"{scratch}/files", tokenizer_path(), file_ids=3)
     got = sorted(read_token_files(spark, f"{scratch}/files").collect(), key=lambda r: r.start)
