@@ -28,15 +28,17 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from kestrel.llm.word_hashing import chunks
 from kestrel.session import cut_lineage, fresh_path
@@ -48,8 +50,8 @@ BLOCK = 4096
 KEPT_WORDS = 300_000
 _BLOCK_HEAD = struct.Struct("<IBHH")
 _FILE_HEAD = struct.Struct("<4sIIII")
-_PLAIN = re.compile("[a-z]+")
-_LAST_SIGN = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+#: Small Latin letters, which no normalization changes, then other signs than the apostrophe and digits.
+_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def pack_block(ids: np.ndarray, percentile: float = 90) -> bytes:
@@ -135,24 +137,51 @@ class WordTokens:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.words = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as 32-bit integers."""
+        # For words of small Latin letters, without normalizing; each ends with an id of a piece marked so.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text."""
         # Lower-case A-Z only, and not where that could turn plain text into a special token.
-        lower = (t if "<|" in t else t.encode().lower().decode() for t in texts)
-        split = [_LAST_SIGN.sub(r" \1", t).replace("\n", " ").split(" ") for t in lower]
-        new = set().union(*split).difference(self.words)
+        lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.split_pattern(pc.replace_substring(lower, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        found = self.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<u4")).take(words.indices)
+        bounds = ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        return np.split(ids.flatten().to_numpy(), bounds[1:-1])
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of every word as 32-bit integers."""
+        new = set(words).difference(self.words)
         if len(self.words) + len(new) > KEPT_WORDS:
             self.words = {"": b""}
-            new = set().union(*split) - {""}
-        # Nothing is left to normalize or split in a word of the letters a-z.
-        plain = self.tokenizer.model.tokenize
-        for word in filter(_PLAIN.fullmatch, new):
-            self.words[word] = np.array([t.id for t in plain(word)], "<u4").tobytes()
-        words = list(new.difference(self.words))
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.words.__getitem__, s)) for s in split]
+            new = set(words) - {""}
+        plain = {match[0]: match.groups() for match in map(_PLAIN.fullmatch, new) if match}
+        self.add(self.encode_plain, {letters for letters, _ in plain.values()})
+        self.add(self.encode_any, new.difference(plain).union(signs for _, signs in plain.values()))
+        for word, (letters, signs) in plain.items():
+            if signs:
+                self.words[word] = self.words[letters] + self.words[signs]
+        return [self.words[word] for word in words]
+
+    def add(self, encode: Callable[[list[str]], Iterable[bytes]], words: set[str]) -> None:
+        missing = list(words.difference(self.words))
+        self.words.update(zip(missing, encode(missing)))
+
+    def encode_plain(self, words: list[str]) -> Iterator[bytes]:
+        ids = np.array(self.plain.encode_batch_fast([" ".join(words)])[0].ids, "<u4")
+        ends = (np.flatnonzero(self.last[ids]) + 1) * 4
+        data = ids.tobytes()
+        return (data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))
+
+    def encode_any(self, words: list[str]) -> Iterator[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return (np.array(f.ids, "<u4").tobytes() for f in found)
 
 
 @lru_cache(maxsize=2)
@@ -175,7 +204,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     texts count as empty; documents without an id come first; rows that repeat
     an id are all written.  Other columns are ignored.  ``path`` must be new.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part = load_tokenizer(tokenizer), TaskContext.get().partitionId()
@@ -186,10 +215,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         for batch in batches:
             for first, last in chunks(batch.column(1)):
-                texts = batch.column(1).slice(first, last - first).fill_null("").to_pylist()
+                texts = batch.column(1).slice(first, last - first).fill_null("")
                 for name, ids in zip(batch.column(0).slice(first, last - first).to_pylist(), coder.encode(texts)):
                     names.append(name)
-                    documents.append(np.frombuffer(ids + end, "<u4"))
+                    documents.append(np.append(ids, end))
                     held += len(documents[-1])
                     if held >= file_ids:
                         yield close()

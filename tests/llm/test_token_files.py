@@ -6,6 +6,7 @@ import zlib
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -54,9 +55,9 @@ def test_random_access():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("aA.,'s \n<|é\u0301")), max_size=40))
+@given(st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("aAñß#.,'s \n<|é\u0301")), max_size=40))
 def test_words_give_the_ids_of_the_text(text):
-    ids = np.frombuffer(load_tokenizer(tokenizer_path()).encode([text])[0], "<u4").tolist()
+    ids = load_tokenizer(tokenizer_path()).encode(pa.array(["", text, "a"]))[1].tolist()
     assert ids == whole_text_tokenizer().encode(text, add_special_tokens=False).ids
 
 
