@@ -138,28 +138,46 @@ def count_links(vectors: DataFrame, least: float, block_rows: int) -> DataFrame:
     return searched.groupBy(groups).applyInArrow(search, "id bigint, links bigint, root bigint")
 
 
-def audit_recall(vectors: DataFrame, links: DataFrame, least: float, most_queries: int = 500) -> float:
-    """The part of all links that ``links(id, links)`` counts, for up to ``most_queries`` vectors compared with every row."""
-    sample = vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(most_queries)
-    queries = sample.join(links, "id").select("id", "label", "size", "vector", "links").collect()
-    by_group: dict[tuple, tuple] = {}
-    for key in {(q.label, q.size) for q in queries}:
-        mine = [q for q in queries if (q.label, q.size) == key]
-        by_group[key] = np.array([q.id for q in mine]), _unit(np.array([q.vector for q in mine], float))
+def labels_short_of(recall: float, vectors: DataFrame, links: DataFrame, least: float, most_queries: int = 4000) -> set[tuple]:
+    """The ``(label, size)`` whose vectors have too few of their links in ``links(id, links)``.
+
+    About ``most_queries`` vectors, as many of each label, are compared with
+    every row.  What counts is the mean, over vectors that have links, of the
+    part found: a large group weighs no more than its vectors.  It must
+    reach ``recall`` in every label and, over all labels, for every group size
+    (by powers of two); if a group size fails, all labels are short.
+    """
+    groups = ["label", "size"]
+    counts = vectors.groupBy(groups).agg(F.count("*").alias("n"))
+    chance = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2 ** 30)) / 2 ** 30
+    sample = vectors.join(counts, groups).filter(chance * F.col("n") < most_queries / max(counts.count(), 1))
+    queries = sample.join(links, "id").select("id", *groups, "vector", "links").collect()
+    by_group: dict[tuple, list] = {}
+    for q in queries:
+        by_group.setdefault((q.label, q.size), []).append(q)
+    against = {k: (np.array([q.id for q in mine]), _unit(np.array([q.vector for q in mine], float))) for k, mine in by_group.items()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        there = {k: np.zeros(len(ids), np.int64) for k, (ids, _) in against.items()}
         for batch in batches:
-            keys, total = list(zip(batch["label"].to_pylist(), batch["size"].to_pylist())), 0
-            for key in set(keys) & by_group.keys():
+            keys = list(zip(batch["label"].to_pylist(), batch["size"].to_pylist()))
+            for key in set(keys) & against.keys():
                 mine = pa.array([i for i, k in enumerate(keys) if k == key])
-                ids, against = by_group[key]
-                linked = _unit(_matrix(batch["vector"].take(mine))) @ against.T >= least
+                ids, sampled = against[key]
+                linked = _unit(_matrix(batch["vector"].take(mine)).astype(float)) @ sampled.T >= least
                 linked &= batch["id"].take(mine).to_numpy()[:, None] != ids
-                total += int(linked.sum(axis=1) @ batch["copies"].take(mine).to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array([total])], ["n"])
+                there[key] += batch["copies"].take(mine).to_numpy() @ linked
+        for key, n in there.items():
+            yield pa.RecordBatch.from_arrays([pa.array(against[key][0][n > 0]), pa.array(n[n > 0])], ["id", "n"])
 
-    there = vectors.mapInArrow(compare, "n bigint").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return sum(q.links for q in queries) / there if there else 1.0
+    there = {r.id: r.n for r in vectors.mapInArrow(compare, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()}
+    parts: dict = {}
+    for q in queries:
+        if q.id in there:
+            for stratum in ((q.label, q.size), there[q.id].bit_length()):
+                parts.setdefault(stratum, []).append(min(q.links / there[q.id], 1.0))
+    short = {stratum for stratum, found in parts.items() if np.mean(found) < recall}
+    return short if all(isinstance(x, tuple) for x in short) else set(by_group)
 
 
 def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
@@ -185,7 +203,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
         found = cut_lineage(count_links(dealt, least, block_rows))
         links = cut_lineage(found.groupBy("id").agg(F.sum("links").alias("links")))
         most_shards = dealt.agg(F.max(F.size("shards"))).first()[0] or 0
-        if audit_recall(vectors, links, least) >= recall or most_shards < overlap:
+        if not labels_short_of(recall, vectors, links, least) or most_shards < overlap:
             break
         overlap *= 2
     groups = component_labels(found.select("id", "root"), "id", "root").withColumnRenamed("id", "first")

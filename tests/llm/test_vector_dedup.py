@@ -49,6 +49,20 @@ def test_small_shards_and_blocks(spark):
     assert all(g[1] <= w[1] for g, w in zip(got, want)) and np.mean([g == w for g, w in zip(got, want)]) > 0.97
 
 
+def test_lone_pairs_beside_a_large_group(spark):
+    # Vectors made up for the test: pairs just above the threshold, and one group with far more links than all of them.
+    rng = np.random.default_rng(1)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    first, group = unit(rng.normal(size=(700, 64))), unit(rng.normal(size=64))
+    aside = rng.normal(size=first.shape)
+    second = 0.935 * first + np.sqrt(1 - 0.935 ** 2) * unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    copies = np.repeat(unit(group + 0.01 * rng.normal(size=(10, 64))), 300, axis=0)
+    vectors = np.concatenate([first, second, copies])
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)
+    links = {r.vec_id: r.n_links for r in near_duplicate_vectors(frame, overlap=1, shard_rows=20).collect()}
+    assert np.mean([links[i] == 1 for i in range(1400)]) >= 0.99
+
+
 def test_odd_vectors(spark):
     rows = [(1, None, 0), (2, [], 0), (3, [0.0, 0.0], 0), (4, [None, 1.0], 0), (5, [float("nan"), 1.0], 0), (6, [float("inf"), 1.0], 0),
             (7, [1.0, 1.0], None), (8, [1.0, 1.0], 0), (9, [2.0, 2.0], 0), (10, [1.0, 1.0], 0), (11, [1.0, 1.0, 0.0], 0),
