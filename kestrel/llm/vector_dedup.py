@@ -6,8 +6,9 @@ vector's neighbour lists from its shards are united; then each shard searches
 the united graph for its own vectors.  A pair that shares several shards
 is counted in the first of them, so counts add up and no pairs are written.
 
-The result is audited against a full comparison for a sample of vectors, and
-repeated with more overlap should links be missing.
+The result is audited against a full comparison for a sample of vectors.  Labels
+with missing links are repeated with more overlap, and compared in full as soon
+as that is less work.  So are labels too small to be split.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from kestrel.sources.tables import read_table
 
 #: Sums of products may differ in the last digits; what is this near the threshold is computed again, one pair at a time.
 _CLOSE = 1e-9
+#: The shard of vectors that are compared with their whole label.
+WHOLE = -1
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -47,9 +50,43 @@ def distinct_vectors(rows: DataFrame) -> DataFrame:
             .select("id", "label", F.size("vector").alias("size"), "vector", "copies"))
 
 
-def assign_shards(vectors: DataFrame, overlap: int, shard_rows: int, most_centres: int) -> DataFrame:
+def _link_all(vectors: np.ndarray, least: float, rows: int = 500) -> np.ndarray:
+    """Which vectors are linked, as a matrix; found by comparing all."""
+    linked = np.zeros((len(vectors), len(vectors)), bool)
+    for a in range(0, len(vectors), rows):
+        near = vectors[a:a + rows] @ vectors.T
+        linked[a:a + rows] = near >= least
+        x, y = np.nonzero(np.abs(near - least) < _CLOSE)
+        for part in range(0, len(x), 20_000):
+            i, j = x[part:part + 20_000], y[part:part + 20_000]
+            linked[a + i, j] = np.einsum("nd,nd->n", vectors[a + i], vectors[j]) >= least
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def _smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each vector the smallest id that it reaches over links, its own included."""
+    root = ids.copy()
+    some = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
+    some = some[np.argsort(ids[some])]
+    near = linked[np.ix_(some, some)]
+    near |= near.T.copy()
+    left = np.ones(len(some), bool)
+    for first in range(len(some)):
+        reached = np.array([first]) if left[first] else np.array([], int)
+        while len(reached):
+            left[reached] = False
+            root[some[reached]] = ids[some[first]]
+            reached = np.flatnonzero(near[reached].any(axis=0) & left)
+    return root
+
+
+def assign_shards(vectors: DataFrame, overlap: int, shard_rows: int, most_centres: int, least_centres: int) -> DataFrame:
     """``vectors`` with ``shards``, the numbers of the ``overlap`` nearest centres of their label and size.
 
+    Labels with up to ``least_centres`` centres are not split: ``WHOLE`` is
+    their only shard.
+
     Centres are vectors picked by a hash of their ids, one for every
     ``shard_rows``, but not more than about ``most_centres`` in all: that
     bounds what goes to the driver and back to the tasks.
@@ -66,12 +103,12 @@ def assign_shards(vectors: DataFrame, overlap: int, shard_rows: int, most_centre
     centres: dict[tuple, list] = {}
     for r in sorted(picked, key=lambda r: r.id):
         centres.setdefault((r.label, r.size), []).append(r.vector)
-    centres = {k: _unit(np.array(v, float)) for k, v in centres.items()}
+    centres = {k: _unit(np.array(v, float)) for k, v in centres.items() if len(v) > least_centres}
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = list(zip(batch["label"].to_pylist(), batch["size"].to_pylist()))
-            shards: list = [[0]] * len(keys)
+            shards: list = [[WHOLE]] * len(keys)
             for key in set(keys) & centres.keys():
                 mine = np.array([i for i, k in enumerate(keys) if k == key])
                 near = _unit(_matrix(batch["vector"].take(pa.array(mine))).astype(float)) @ centres[key].T
@@ -83,7 +120,7 @@ def assign_shards(vectors: DataFrame, overlap: int, shard_rows: int, most_centre
 
 
 def count_links(vectors: DataFrame, least: float, block_rows: int) -> DataFrame:
-    """``(id, links, root)`` of ``assign_shards``' vectors, to be summed by id: links found, and a linked smaller id or its own.
+    """``(id, links, root)`` of ``assign_shards``' vectors, to be summed by id: links found, and the smallest id reached over links within the group.
 
     A shard of more than ``block_rows`` vectors is cut into blocks that meet in
     pairs, each a group of its own.
@@ -105,12 +142,19 @@ def count_links(vectors: DataFrame, least: float, block_rows: int) -> DataFrame:
         # Edges lead both ways.
         return pa.table({"id": np.concatenate([ids[node], ids[other]]), "near": np.concatenate([ids[other], ids[node]])})
 
-    edges = members.select("id", "vector", *groups).groupBy(groups).applyInArrow(build, "id bigint, near bigint")
+    edges = members.filter(F.col("shard") != WHOLE).select("id", "vector", *groups).groupBy(groups).applyInArrow(build, "id bigint, near bigint")
     lists = edges.groupBy("id").agg(F.collect_set("near").alias("near"))
 
     def search(group: pa.Table) -> pa.Table:
         ids, copies, own = group["id"].to_numpy(), group["copies"].to_numpy(), group["own"].to_numpy()
         vectors = _unit(_matrix(group["vector"]))
+        across = group["low"][0] != group["high"][0]
+        if group["shard"][0].as_py() == WHOLE:
+            linked = _link_all(vectors, least)
+            root = _smallest_reachable(linked, ids)
+            if across:
+                linked &= own[:, None] != own
+            return pa.table({"id": ids, "links": linked @ copies, "root": root})
         order = np.argsort(ids)
         lists = group["near"].combine_chunks().fill_null([])
         node, near = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
@@ -118,21 +162,21 @@ def count_links(vectors: DataFrame, least: float, block_rows: int) -> DataFrame:
         here = ids[at] == near
         node, at = node[here], at[here]
         bounds = np.concatenate([[0], np.cumsum(np.bincount(node, minlength=len(ids)))])
-        links, root = np.zeros(len(ids), np.int64), ids.copy()
+        links, linked = np.zeros(len(ids), np.int64), np.zeros((len(ids), len(ids)), bool)
         shards, shard = group["shards"].to_pylist(), group["shard"][0].as_py()
         width = max(map(len, shards))
         shards = np.array([s + [-1] * (width - len(s)) for s in shards])
         earlier = (shards >= 0) & (shards < shard)
         for a, b in search_range(vectors, bounds, at, np.arange(len(ids)), least - _CLOSE):
-            if group["low"][0] != group["high"][0]:
+            if across:
                 a, b = a[own[a] != own[b]], b[own[a] != own[b]]
             shared = ((shards[a][:, :, None] == shards[b][:, None, :]) & earlier[a][:, :, None]).any(axis=(1, 2))
             a, b = a[~shared], b[~shared]
             exact = np.einsum("nd,nd->n", vectors[a], vectors[b]) >= least
             a, b = a[exact], b[exact]
             links += np.bincount(a, copies[b], len(ids)).astype(np.int64)
-            np.minimum.at(root, a, ids[b])
-        return pa.table({"id": ids, "links": links, "root": root})
+            linked[a, b] = True
+        return pa.table({"id": ids, "links": links, "root": _smallest_reachable(linked, ids)})
 
     searched = members.select("id", "vector", "copies", "shards", "own", *groups).join(lists, "id", "left")
     return searched.groupBy(groups).applyInArrow(search, "id bigint, links bigint, root bigint")
@@ -177,7 +221,7 @@ def labels_short_of(recall: float, vectors: DataFrame, links: DataFrame, least:
             for stratum in ((q.label, q.size), there[q.id].bit_length()):
                 parts.setdefault(stratum, []).append(min(q.links / there[q.id], 1.0))
     short = {stratum for stratum, found in parts.items() if np.mean(found) < recall}
-    return short if all(isinstance(x, tuple) for x in short) else set(by_group)
+    return short if all(isinstance(x, tuple) for x in short) else {(r.label, r.size) for r in counts.collect()}
 
 
 def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
@@ -198,14 +242,24 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("string").alias("label"),
                        F.col(vector_col).cast("array<double>").alias("vector"))
     vectors = cut_lineage(distinct_vectors(rows))
+    settled, rest, least_centres = [], vectors, overlap
     while True:
-        dealt = cut_lineage(assign_shards(vectors, overlap, shard_rows, most_centres))
+        dealt = cut_lineage(assign_shards(rest, overlap, shard_rows, most_centres, least_centres))
         found = cut_lineage(count_links(dealt, least, block_rows))
-        links = cut_lineage(found.groupBy("id").agg(F.sum("links").alias("links")))
-        most_shards = dealt.agg(F.max(F.size("shards"))).first()[0] or 0
-        if not labels_short_of(recall, vectors, links, least) or most_shards < overlap:
+        links = found.groupBy("id").agg(F.sum("links").alias("links"))
+        split = dealt.filter(~F.array_contains("shards", WHOLE))
+        short = labels_short_of(recall, split, links, least)
+        if not short:
             break
+        again = rows.sparkSession.createDataFrame(sorted(short), "label string, size int")
+        rest = rest.join(F.broadcast(again), ["label", "size"], "left_semi").select(vectors.columns)
+        settled.append(found.join(rest, "id", "left_anti"))
         overlap *= 2
+        # In so many shards, a vector meets as many others as its whole label has.
+        least_centres = overlap ** 2
+    for more in settled:
+        found = found.union(more)
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = component_labels(found.select("id", "root"), "id", "root").withColumnRenamed("id", "first")
     named = (vectors.select(F.col("id").alias("first"), "label", "vector", "copies")
              .join(links.withColumnRenamed("id", "first"), "first").join(groups, "first", "left")

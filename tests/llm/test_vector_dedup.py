@@ -62,6 +62,20 @@ def test_lone_pairs_beside_a_large_group(spark):
     links = {r.vec_id: r.n_links for r in near_duplicate_vectors(frame, overlap=1, shard_rows=20).collect()}
     assert np.mean([links[i] == 1 for i in range(1400)]) >= 0.99
 
+def test_linked_groups_of_many_near_copies(spark):
+    # Vectors made up for the test: two tight groups, all of one linked with all of the other.
+    rng = np.random.default_rng(2)
+    centres = np.zeros((2, 16))
+    centres[:, 0], centres[1, 1] = 1, 0.3
+    rows = [(i, (centres[i % 2] + 0.001 * rng.normal(size=16)).tolist(), 0) for i in range(240)]
+    assert sorted(map(tuple, near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect())) == brute_force(rows)
+
+
+def test_chain_over_a_greater_id(spark):
+    angles = {1: 0.0, 5: 0.3, 2: 0.6, 7: 0.9, 3: 1.2}
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))], 0) for i, a in angles.items()]
+    assert sorted(map(tuple, near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect())) == brute_force(rows)
+
 
 def test_odd_vectors(spark):
     rows = [(1, None, 0), (2, [], 0), (3, [0.0, 0.0], 0), (4, [None, 1.0], 0), (5, [float("nan"), 1.0], 0), (6, [float("inf"), 1.0], 0),
