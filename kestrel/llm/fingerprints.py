@@ -1,7 +1,8 @@
 """Fingerprints of document versions that tell how much two versions differ.
 
-A text is the set of its paragraphs' digests; paragraphs are cut every 96
-characters, so that a change leaves the rest of a long one alone.  The set goes
+A text is the set of its paragraphs' digests; long paragraphs are cut after
+certain words, wherever these stand, so that a change leaves the rest of them
+alone even if it moves it.  The set goes
 into an invertible Bloom lookup table: every digest is added to one cell in each
 of three rows of cells, and a cell keeps a count and combined digests.
 Subtracting one version's table from another's removes what they share.  A
@@ -25,11 +26,18 @@ from kestrel.sources.tables import read_table
 PRINTED = 8
 #: Documents whose ids agree but for their last digits (to this base) are sent to one task, to see who follows whom.
 NEIGHBOURS = 256
+#: A word with the space before it; in scripts written without spaces, a character.
+WORD = (r"[ \t\r\n]*(?:[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]|[^ \t\r\n\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]{1,96})"
+        r"|[ \t\r\n]+")
+#: One word in so many ends a piece.
+PIECE_WORDS = 16
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs, cut every 96 characters."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit("(.{1,96})"), F.lit(0)), lambda p: F.xxhash64(p)))
+    """The distinct digests of a text's paragraphs, cut after words whose checksum says so, or else after 768 characters."""
+    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
+                        lambda w: F.when(F.crc32(w) % PIECE_WORDS == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.array_distinct(F.transform(F.regexp_extract_all(F.array_join(words, ""), F.lit("(.{1,768})"), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
 def _place(digest: Column, row: int, cells: Column | int, salt: int = 0) -> Column:

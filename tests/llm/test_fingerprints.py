@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import zlib
 
 import pytest
 
@@ -11,7 +13,13 @@ from kestrel.llm.fingerprints import compare_edits, document_fingerprints
 
 
 def pieces(text):
-    return set(re.findall(r"[^\n\r\u0085  ]{1,96}", text))
+    solid, found, piece = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff", set(), ""
+    for word in re.findall(rf"[ \t\r\n]*(?:[{solid}]|[^ \t\r\n{solid}]{{1,96}})|[ \t\r\n]+", text):
+        piece += word
+        if zlib.crc32(word.encode()) % 16 == 0:
+            found.update(re.findall(r"[^\n\r\u0085  ]{1,768}", piece))
+            piece = ""
+    return found | set(re.findall(r"[^\n\r\u0085  ]{1,768}", piece))
 
 
 def like(a, b):
@@ -41,6 +49,17 @@ def test_whole_table(spark, sf0001):
     assert sum(r.near_edited > r.near_next for r in long_ones) > 0.9 * len(long_ones)
 
 
+def test_one_word_inserted_near_the_start(spark):
+    # Texts made up for the test: a single line of random words, and one of characters without spaces.
+    rnd = random.Random(3)
+    spaced = " ".join("".join(rnd.choices("abcdefghij", k=rnd.randint(2, 9))) for _ in range(3000))
+    solid = "".join(chr(rnd.randint(0x4e00, 0x9000)) for _ in range(5000))
+    for text in (spaced, solid):
+        docs = [(1, text), (2, text[:20] + " more " + text[20:])]
+        rows = compare_edits(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+        assert all(r.near_next > 0.95 for r in rows)
+
+
 def test_odd_rows(spark):
     docs = [(-300, "a\nb\n" * 50), (0, None), (1, ""), (2, "x" * 100_000), (255, "é😀" * 300), (256, "same"), (10_000, "same"), (10 ** 12, "end\n")]
     frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id bigint, text string, row int")
