@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from kestrel.sources.tables import read_table
 
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "audio", "video", "datalist"}
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "audio", "video", "datalist"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address", "form",
                    "fieldset", "li", "dt", "dd", "tr", "caption", "figcaption", "details", "summary", "option", "legend"}
+#: What a head may hold; anything else ends it.
+IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 #: Elements that end when one of the listed tags begins, unless one of the last group stands between.
 ENDED_BY = {
     "p": (BLOCKS - {"tr", "caption"}, {"td", "th", "table", "button"}),
@@ -70,6 +72,8 @@ class TreeBuilder(HTMLParser):
                 crossed = {e.tag for e in self.path[at + 1:]}
                 if not crossed & barrier:
                     del self.path[at:]
+        if self.path[-1].tag == "head" and tag not in IN_HEAD:
+            self.path.pop()
         if tag in ("td", "th") and self.path[-1].tag != "tr" and any(e.tag == "table" for e in self.path):
             self.handle_starttag("tr", [])
         element = Element(tag, dict(attrs))
@@ -89,6 +93,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.path[-1].tag == "head" and data.strip():
+            self.path.pop()
         self.path[-1].children.append(data)
 
 

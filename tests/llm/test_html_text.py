@@ -18,6 +18,8 @@ CASES = [
     ("<table><tr><th>Name<th>Age<tr><td>Ann<td>7<tr><td>Bartholomew<td>12</table>", "Name         Age\nAnn          7\nBartholomew  12"),
     ("<table><td>a<td colspan=2>b<tr><td><td>c<td>d</table>", "a  b\n   c  d"),
     ("<head><title>t</title><style>p{}</style><script>'</p>'</script></head><body>x &amp; &eacute;<!-- no --></body>", "x & é"),
+    ("<head><title>t</title>plain <b>bold</b><p>x", "plain bold\n\nx"), ("<head><title>t</title><a href=x>link</a> on", "link on"),
+    ("<head><noscript><img src=x>no</noscript><meta name=a> <base href=x><span>yes</span><title>t</title>", "yes"),
     ("a<span hidden>b</span><i style='display: none'>c</i><template>d</template><em>e</em>", "ae"),
     ("<pre>\n  keep\n    this\n</pre>", "  keep\n    this"),
     ("<p>open <a href=x>link</b></i> text</div> on", "open link text on"),
