@@ -13,6 +13,7 @@ tables of a data folder:
 * ``fingerprints``    - comparable fingerprints of document versions
 * ``vector_dedup``    - near-duplicate embeddings (proximity graph search)
 * ``line_dedup``      - repeated and nearly repeated lines
+* ``periodic_runs``   - stretches of a text that repeat themselves
 
-``word_hashing`` and ``components`` are shared helpers.
+``word_hashing`` and ``words`` are shared helpers.
 """
