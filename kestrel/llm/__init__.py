@@ -14,6 +14,7 @@ tables of a data folder:
 * ``vector_dedup``    - near-duplicate embeddings (proximity graph search)
 * ``line_dedup``      - repeated and nearly repeated lines
 * ``periodic_runs``   - stretches of a text that repeat themselves
+* ``benchmark_overlap`` - passages of benchmark texts in documents (word index of each shard)
 
 ``word_hashing`` and ``words`` are shared helpers.
 """

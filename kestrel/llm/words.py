@@ -29,6 +29,7 @@ class Words:
     """Words of a column of texts.  ``numbers`` are equal exactly where words are; ``distinct`` lists the words by number."""
 
     data: np.ndarray      # the texts' UTF-8 bytes
+    bounds: np.ndarray    # where each text begins in them, and their end
     starts: np.ndarray    # where each word begins in them
     ends: np.ndarray
     firsts: np.ndarray    # the number of words before each text, then the number of all
@@ -67,4 +68,4 @@ def split_words(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, lower: bool =
     joined = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data[inside]))])
     coded = joined.dictionary_encode()
-    return Words(data, starts, ends, np.searchsorted(starts, bounds), coded.indices.to_numpy(), coded.dictionary)
+    return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), coded.indices.to_numpy(), coded.dictionary)
