@@ -15,6 +15,7 @@ tables of a data folder:
 * ``line_dedup``      - repeated and nearly repeated lines
 * ``periodic_runs``   - stretches of a text that repeat themselves
 * ``benchmark_overlap`` - passages of benchmark texts in documents (word index of each shard)
+* ``conversation_trie`` - conversations with shared openings as a tree (Euler tour)
 
 ``word_hashing`` and ``words`` are shared helpers.
 """
