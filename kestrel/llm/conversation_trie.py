@@ -95,14 +95,16 @@ def _follow(hops: DataFrame, halt: Callable[[Column], Column]) -> DataFrame:
     going = F.col("to").isNotNull() & ~halt(F.col("to"))
     hops = cut_lineage(hops)
     while not hops.filter(going).isEmpty():
-        ahead = hops.filter(~halt(F.col("step"))).select(F.col("step").alias("to"), F.col("to").alias("then"), F.col("n").alias("more"))
-        longer = hops.filter(going).join(ahead, "to").select("step", F.col("then").alias("to"), (F.col("n") + F.col("more")).alias("n"))
-        hops = cut_lineage(hops.filter(~going).unionByName(longer))
+        ahead = hops.filter(~halt(F.col("step"))).select(F.col("step").alias("via"), F.col("to").alias("then"), F.col("n").alias("more"))
+        # Hops that have ended take a key of their own that meets nothing, so that no key is common.
+        via = hops.withColumn("via", F.when(going, F.col("to")).otherwise(-1 - F.col("step")))
+        hops = cut_lineage(via.join(ahead, "via", "left").select(
+            "step", F.when(F.col("via") < 0, F.col("to")).otherwise(F.col("then")).alias("to"), (F.col("n") + F.coalesce("more", F.lit(0))).alias("n")))
     return hops
 
 
 def list_places(links: DataFrame, chosen: int = CHOSEN) -> DataFrame:
-    """``(step, left)``: how many steps of the linked list ``links(step, to)`` come after each one."""
+    """``(step, left)``: how many steps of the linked list ``links(step, to)`` come after each one.  Steps are numbers from 0."""
     halt = lambda step: F.pmod(F.xxhash64(step), F.lit(chosen)) == 0
     near = _follow(links.select("step", "to", F.when(F.col("to").isNull(), 0).otherwise(1).cast("bigint").alias("n")), halt)
     far = _follow(near.filter(halt(F.col("step"))), lambda step: F.lit(False))
