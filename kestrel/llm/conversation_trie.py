@@ -90,16 +90,19 @@ def tour_steps(nodes: DataFrame) -> DataFrame:
 def _follow(hops: DataFrame, halt: Callable[[Column], Column]) -> DataFrame:
     """Lengthen hops ``(step, to, n)`` until each ends at a step where ``halt`` holds, or at the list's end.
 
-    Every round doubles the hops, so the rounds grow with the logarithm of the longest way.
+    Every round doubles the hops, so the rounds grow with the logarithm of the longest way.  A hop and the
+    one that goes on from its end meet by grouping: no two unfinished hops end at the same step, so groups hold two rows at most.
     """
     going = F.col("to").isNotNull() & ~halt(F.col("to"))
+    # A finished hop takes a key of its own that meets nothing.
+    asks = F.struct(F.when(going, F.col("to")).otherwise(-1 - F.col("step")).alias("at"), "step", "n",
+                    F.when(~going, F.col("to")).alias("to"), F.lit(0).cast("bigint").alias("more"))
+    goes_on = F.struct(F.col("step").alias("at"), F.lit(None).cast("bigint").alias("step"), F.lit(None).cast("bigint").alias("n"),
+                       "to", F.col("n").alias("more"))
     hops = cut_lineage(hops)
     while not hops.filter(going).isEmpty():
-        ahead = hops.filter(~halt(F.col("step"))).select(F.col("step").alias("via"), F.col("to").alias("then"), F.col("n").alias("more"))
-        # Hops that have ended take a key of their own that meets nothing, so that no key is common.
-        via = hops.withColumn("via", F.when(going, F.col("to")).otherwise(-1 - F.col("step")))
-        hops = cut_lineage(via.join(ahead, "via", "left").select(
-            "step", F.when(F.col("via") < 0, F.col("to")).otherwise(F.col("then")).alias("to"), (F.col("n") + F.coalesce("more", F.lit(0))).alias("n")))
+        met = hops.select(F.inline(F.array(asks, goes_on))).groupBy("at").agg(*[F.max(c).alias(c) for c in ("step", "n", "to", "more")])
+        hops = cut_lineage(met.filter("step is not null").select("step", "to", (F.col("n") + F.col("more")).alias("n")))
     return hops
 
 
