@@ -16,34 +16,42 @@ from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.near_dedup import near_duplicates
 from kestrel.llm.piece_coding import encode_and_check, model_path
 from kestrel.llm.source_mix import mix_sources
+from kestrel.operators.relational import evaluate_once
 from kestrel.session import fresh_path
 from kestrel.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language: those without letters go.  A missing ``lang`` takes the predicted one."""
-    found = docs.withColumn("found_", language_of(F.col("text"), train_network(docs))).filter(F.col("found_.lang_pred") != UNKNOWN)
+    """Documents in a language: those without text or letters go.  A missing ``lang`` takes the predicted one."""
+    found = evaluate_once(docs, *docs.columns, language_of(F.col("text"), train_network(docs)).alias("found_"))
+    found = found.filter(F.col("found_.lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "found_.lang_pred")).select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that an earlier document already holds."""
+    """All documents, without the lines that an earlier document already holds.  Null and empty texts stay as they are."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Null and empty texts are like no other and stay; so do documents without an id.  Rows that share an id stay or go together.
+    """
     return docs.join(near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them: not at all, once or twice."""
-    copies = mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies_"))
-    return docs.join(copies, "doc_id").withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies_")))).select(docs.columns)
+    """Documents as often as the mix of their sources takes them: not at all, once or twice.
+
+    Rows that share an id, or have none, are taken as often as the one of them that is taken most.
+    """
+    copies = mix_sources(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("id_")).agg(F.max("copies").alias("copies_"))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id_"))).withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies_")))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' piece ids, and whether they decode to the text."""
+    """The documents' piece ids, and whether they decode to the text; null for a null text."""
     coded = docs.withColumn("coded", encode_and_check(F.col("text"), model_path()))
     return coded.select("doc_id", "lang", "source", "coded.pieces",
                         F.coalesce(F.size("coded.pieces"), F.lit(0)).alias("n_pieces"), "coded.restored")
