@@ -30,3 +30,15 @@ def test_empty_table(spark, scratch):
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_languages_are_predicted_once(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    plan = corpus_pipeline.keep_known_languages(spark, docs, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython ") == 1
+
+
+def test_mix_keeps_documents_without_an_id(spark):
+    rows = [(None, "a few words without an id", "en", "a", 25), (1, "some other words", "en", "a", 16)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    assert {r.doc_id for r in corpus_pipeline.mix(spark, docs, "").collect()} == {None, 1}
