@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import seeded_uniform
-from kestrel.operators.ranking import exact_quantiles
+from kestrel.operators.ranking import exact_quantiles, running_totals
 
 
 def _value(c: str, dtype: str) -> Column:
@@ -304,3 +304,30 @@ def daily_class_rate(df: DataFrame, time_col: str = "time", label: str = "class"
              .groupBy(day.alias("day"))
              .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(F.col(label) == 1).alias("frauds")))
     return per.withColumn("fraud_share", F.col("frauds") / F.col("transactions"))
+
+
+def distribution_drift(old: DataFrame, new: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(feature, old_median, new_median, distance)`` per column: how far its values in ``new`` lie from those in ``old``.
+
+    ``distance`` is the greatest difference, over all numbers x, between the shares of values up to x (the
+    Kolmogorov-Smirnov statistic).  A median is the smallest value that half of a side's values don't exceed.
+    NULL and NaN values are left out; a side without values has a NULL median and no distance.
+
+    Equal values are counted first, and the counts are summed up in order over range partitions.
+    """
+    def values(df: DataFrame, side: str) -> DataFrame:
+        cells = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols]))
+        kept = df.select(cells).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+        return kept.select("*", *[F.lit(int(s == side)).cast("bigint").alias(s) for s in ("old", "new")])
+
+    counted = values(old, "old").unionByName(values(new, "new")).groupBy("feature", "value").agg(
+        F.sum("old").alias("old"), F.sum("new").alias("new"))
+    summed = running_totals(counted, [F.col("value")], ["old", "new"], partition_by=["feature"])
+    # One row per column.
+    totals = summed.groupBy("feature").agg(F.sum("old").alias("n_old"), F.sum("new").alias("n_new"))
+    share = lambda s: F.try_divide(F.col(f"cum_{s}").cast("double"), F.col(f"n_{s}").cast("double"))
+    median = lambda s: F.min(F.when((F.col(f"n_{s}") > 0) & (2 * F.col(f"cum_{s}") >= F.col(f"n_{s}")), F.col("value"))).alias(f"{s}_median")
+    drift = summed.join(totals, "feature").groupBy("feature").agg(
+        median("old"), median("new"), F.max(F.abs(share("old") - share("new"))).alias("distance"))
+    names = old.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    return names.join(drift, "feature", "left")

@@ -10,7 +10,7 @@ absorb very hot hosts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import count_by, smallest_k, top_k_by_count
@@ -154,3 +154,21 @@ def host_error_rate(log: DataFrame, min_requests: int = 20) -> DataFrame:
     per = log.groupBy("host").agg(F.count(F.lit(1)).alias("requests"), F.count_if(err).alias("errors"))
     return (per.filter(F.col("requests") >= min_requests)
                .withColumn("error_rate", F.col("errors") / F.col("requests")))
+
+
+def visitor_sessions(log: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """``(host, started, ended, requests, bytes)`` per visit: requests of a host without a pause of more than ``pause_minutes``.
+
+    Requests in the same clock slot of that length always belong to one visit, so each task first folds
+    them into one row per host and slot.  Slots are then joined to visits; a host has at most as many as the
+    log's time span holds, however many requests it sent.  A pause of exactly ``pause_minutes`` does not end a visit.
+    """
+    slot = F.window("ts", f"{pause_minutes} minutes")
+    slots = log.groupBy("host", slot).agg(F.min("ts").alias("started"), F.max("ts").alias("ended"),
+                                          F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes"))
+    in_time = Window.partitionBy("host").orderBy("started")
+    pause = F.col("started") > F.lag("ended").over(in_time) + F.expr(f"INTERVAL {int(pause_minutes)} MINUTES")
+    visits = slots.withColumn("begins", F.coalesce(pause, F.lit(False)).cast("int")).withColumn("visit", F.sum("begins").over(in_time))
+    return visits.groupBy("host", "visit").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
+        F.sum("bytes").alias("bytes")).drop("visit")

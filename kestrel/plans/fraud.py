@@ -112,6 +112,12 @@ def fraud_feature_vectors(spark, base):
     return _vectors(spark, base).select("features", "label")
 
 
+def training_features(spark, base) -> DataFrame:
+    """The features of all complete rows as named columns, scaled as for training."""
+    vectors, _ = M.assemble_features(M.standardize(_plain(spark, base), ["amount", "time"]), FEATURES, "class")
+    return M.unpack_features(vectors)
+
+
 def _split(spark, base) -> DataFrame:
     return M.train_test_split(_vectors(spark, base), KEY, 0.8, SPLIT_SEED)
 

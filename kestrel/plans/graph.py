@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.operators import influence as I
 from kestrel.sources.tables import read_table
 
 TRIPLET_COLUMNS = ["src", "src_name", "src_age", "dst", "dst_name", "dst_age", "likes"]
@@ -99,6 +100,17 @@ def follower_summary(spark, base):
     return G.follower_summary(_complete(spark, base))
 
 
+def influential_people(spark, base, d: float = 0.85):
+    """Every vertex with its influence: PageRank with damping ``d``, within 1 percent of the exact value."""
+    g = _complete(spark, base)
+    return g.vertices.select("id", "name").join(I.influence(g, d), "id")
+
+
+def follow_suggestions(spark, base, k: int = 10):
+    """Up to ``k`` people to follow for each person: those whom most of the people they follow already follow."""
+    return I.follow_suggestions(follow_graph(spark, base), k)
+
+
 VERTICES_SQL = """
 SELECT id, name, age FROM people
 UNION ALL
@@ -184,3 +196,15 @@ l AS (SELECT src AS id, likes AS given, 0 AS received FROM follows UNION ALL SEL
 SELECT age_from, CAST(coalesce(sum(given), 0) AS BIGINT) AS likes_given, CAST(coalesce(sum(received), 0) AS BIGINT) AS likes_received
 FROM b LEFT JOIN l USING (id) GROUP BY age_from
 """
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+c AS (SELECT a.src AS id, b.dst AS suggestion, count(*) AS common
+      FROM f a JOIN f b ON a.dst = b.src
+      WHERE a.src <> b.dst AND a.src IN (SELECT id FROM people) AND b.dst IN (SELECT id FROM people)
+        AND NOT EXISTS (SELECT 1 FROM f WHERE f.src = a.src AND f.dst = b.dst)
+      GROUP BY 1, 2)
+SELECT id, suggestion, common, CAST(place AS INT) AS place
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY common DESC, suggestion) AS place FROM c)
+WHERE place <= 10
+"""

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.fraud import FEATURES
+from kestrel.operators.profiling import distribution_drift
 from kestrel.operators.ranking import running_totals
-from kestrel.plans.fraud import run_training
+from kestrel.plans.fraud import run_training, training_features
 from kestrel.session import fresh_path
-from kestrel.sources.keyed import read_latest
+from kestrel.sources.keyed import latest_per_key, read_latest
 from kestrel.sources.messages import (MESSAGE_ID, TRANSACTION_FIELDS, distinct_messages,
                                       parse_transaction_messages as parse_tx,
                                       parse_word_messages as parse_words, read_message_stream,
@@ -72,6 +74,13 @@ def parse_transaction_messages(spark: SparkSession, base: str) -> DataFrame:
     return parse_tx(msgs).select(*MESSAGE_ID, *TRANSACTION_FIELDS)
 
 
+def scoring_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per feature, how far the streamed transactions lie from the training data; a repeated id counts with its latest message."""
+    live = latest_per_key(parse_tx(distinct_messages(read_table(spark, base, "transaction_messages"))), "id", ["arrived", *MESSAGE_ID])
+    drift = distribution_drift(training_features(spark, base), live, FEATURES)
+    return drift.select("feature", F.col("old_median").alias("train_median"), F.col("new_median").alias("live_median"), "distance")
+
+
 def rejected_transaction_messages(spark: SparkSession, base: str) -> DataFrame:
     """Scoring-topic messages set aside as malformed, each once, with their raw body and the reason."""
     msgs = distinct_messages(read_table(spark, base, "transaction_messages"))

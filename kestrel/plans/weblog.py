@@ -177,6 +177,11 @@ def hourly_status_mix(spark, base):
     return W.hourly_status_mix(_log(spark, base))
 
 
+def visitor_sessions(spark, base, pause_minutes: int = 30):
+    """Visits: a host's successive requests without a pause of more than ``pause_minutes``."""
+    return W.visitor_sessions(_log(spark, base), pause_minutes)
+
+
 def host_error_rate(spark, base):
     """Share of 4xx/5xx answers per host with at least twenty requests."""
     return W.host_error_rate(_log(spark, base))
@@ -319,3 +324,10 @@ SELECT host, CAST(count(*) AS BIGINT) AS requests,
        count_if(response_code >= 400 AND response_code < 600) / count(*) AS error_rate
 FROM log GROUP BY host HAVING count(*) >= 20
 """)
+
+VISITOR_SESSIONS_SQL = _over_log("""
+SELECT host, min(ts) AS started, max(ts) AS ended, CAST(count(*) AS BIGINT) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes
+FROM (SELECT *, sum(CASE WHEN pause > INTERVAL 30 MINUTE THEN 1 ELSE 0 END) OVER (PARTITION BY host ORDER BY ts) AS visit
+      FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) AS pause FROM log))
+GROUP BY host, visit
+""")

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.operators.influence import follow_suggestions, influence
 from kestrel.plans import graph as PG
 
 NAMES = ["follow_graph_vertices", "older_people", "follow_triplets", "strong_follow_triplets",
          "in_degrees", "out_degrees", "people_degrees", "balanced_people", "oldest_follower",
          "average_follower_age", "older_people_subgraph", "older_people_components",
-         "follower_summary"]
+         "follower_summary", "follow_suggestions"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -125,3 +127,59 @@ def test_oldest_follower_extreme_ids(spark):
     assert got[0] == ("neg", 70)          # tie on age 70: the smaller id wins
     assert got[5] == ("max", 70)
     assert got[-9] == (None, None)
+
+
+def exact_influence(n, edges, d=0.85):
+    """PageRank of vertices 0 to n - 1, from the linear equations."""
+    hand_on = np.zeros((n, n))
+    for a, b in edges:
+        hand_on[b, a] += 1
+    out = hand_on.sum(axis=0)
+    hand_on = np.where(out > 0, hand_on / np.maximum(out, 1), 1 / n)
+    return np.linalg.solve(np.eye(n) - d * hand_on, np.full(n, (1 - d) / n))
+
+
+@pytest.mark.parametrize("shape", ["random", "chain", "star", "two rings", "no edges"])
+def test_influence_equals_exact_solution(spark, shape):
+    rnd, n = random.Random(7), 300
+    edges = {"random": [(rnd.randrange(200), int(rnd.paretovariate(0.7)) % n) for _ in range(900)] + [(5, 5), (5, 6), (5, 6)],
+             "chain": [(i, i + 1) for i in range(n - 1)],
+             "star": [(i, 0) for i in range(1, n)] + [(0, 1)],
+             "two rings": [(i, (i + 1) % 150) for i in range(150)] + [(i, 150 + (i + 1) % 150) for i in range(150, n)] + [(3, 200)],
+             "no edges": []}[shape]
+    g = G.Graph(spark.range(n), spark.createDataFrame(edges, "src bigint, dst bigint"))
+    got = {r.id: r.influence for r in influence(g).collect()}
+    want = exact_influence(n, edges)
+    assert sum(got.values()) == pytest.approx(1) and min(got.values()) >= 0.15 / n * 0.999999
+    assert all(abs(got[i] - want[i]) <= 0.01 * want[i] for i in range(n))
+
+
+def test_influential_people(spark, sf001):
+    people = spark.read.parquet(f"{sf001}/people.parquet")
+    edges = [(r.src, r.dst) for r in spark.read.parquet(f"{sf001}/follows.parquet").collect()]
+    ids = sorted({r.id for r in people.collect()} | {i for e in edges for i in e})
+    at = {v: i for i, v in enumerate(ids)}
+    want = exact_influence(len(ids), [(at[a], at[b]) for a, b in edges])
+    got = {r.id: r.influence for r in PG.influential_people(spark, sf001).collect()}
+    assert got.keys() == at.keys() and all(abs(got[v] - want[i]) <= 0.01 * want[i] for v, i in at.items())
+
+
+def test_suggestions_through_someone_whom_everybody_follows(spark):
+    """Person 0 is followed by all and follows fifty; the small bound deals their followers into many parts."""
+    rnd = random.Random(3)
+    edges = {(i, 0) for i in range(1, 200)} | {(0, i) for i in range(1, 51)} | {(rnd.randrange(200), rnd.randrange(230)) for _ in range(600)}
+    follows = {}
+    for a, b in edges:
+        if a != b:
+            follows.setdefault(a, set()).add(b)
+    want = set()
+    for a in range(200):
+        common = {}
+        for b in follows.get(a, ()):
+            for c in follows.get(b, ()):
+                if c != a and c not in follows[a] and c < 200:
+                    common[c] = common.get(c, 0) + 1
+        best = sorted(common.items(), key=lambda x: (-x[1], x[0]))[:4]
+        want |= {(a, c, n, place) for place, (c, n) in enumerate(best, 1)}
+    g = G.Graph(spark.range(200), spark.createDataFrame([*edges, (1, 0)], "src bigint, dst bigint"))
+    assert {tuple(r) for r in follow_suggestions(g, 4, most_paths=100).collect()} == want

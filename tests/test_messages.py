@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
 
+from kestrel.operators.fraud import FEATURES
+from kestrel.operators.profiling import distribution_drift
+from kestrel.plans import fraud as PF
 from kestrel.plans import messages as PM
 from kestrel.sources.keyed import read_latest
 from kestrel.sources.messages import (MESSAGE_SCHEMA, parse_transaction_messages, read_message_stream,
@@ -117,3 +121,40 @@ def test_streamed_trace_equals_batch_trace(spark, sf001, scratch):
     assert got.keys() == want.keys()
     for k, (key, avg) in want.items():
         assert got[k][0] == key and got[k][1] == pytest.approx(avg, rel=1e-9)
+
+
+def _drift(old, new):
+    """Medians and Kolmogorov-Smirnov distance of two lists of numbers."""
+    if not old or not new:
+        return tuple(sorted(x)[(len(x) - 1) // 2] if x else None for x in (old, new)) + (None,)
+    at = np.unique([*old, *new])
+    share = [np.searchsorted(np.sort(x), at, side="right") / len(x) for x in (old, new)]
+    return sorted(old)[(len(old) - 1) // 2], sorted(new)[(len(new) - 1) // 2], float(np.abs(share[0] - share[1]).max())
+
+
+def test_drift_equals_numpy(spark):
+    rnd = np.random.default_rng(8)
+    old = [(float(a), float(b), None, 1.0) for a, b in zip(rnd.integers(0, 20, 400), rnd.normal(size=400))]
+    new = [(float(a), float(b) if b < 1 else None, 2.0, float("nan")) for a, b in zip(rnd.integers(5, 30, 301), rnd.normal(1, 2, 301))]
+    schema = "a double, b double, c double, d double"
+    frames = [spark.createDataFrame(x, schema).repartition(4) for x in (old, new)]
+    kept = lambda rows, i: [r[i] for r in rows if r[i] is not None and r[i] == r[i]]
+    got = {r.feature: tuple(r)[1:] for r in distribution_drift(*frames, "abcd").collect()}
+    back = {r.feature: r.distance for r in distribution_drift(*frames[::-1], "abcd").collect()}
+    for i, c in enumerate("abcd"):
+        assert got[c] == pytest.approx(_drift(kept(old, i), kept(new, i))) and back[c] == pytest.approx(got[c][2])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_scoring_drift(spark, request, which):
+    base = request.getfixturevalue(which)
+    train = np.array([r.features.toArray() for r in PF.fraud_feature_vectors(spark, base).collect()]).reshape(-1, 30)
+    sent = spark.read.parquet(f"{base}/transaction_messages.parquet").select("kafka_partition", "kafka_offset", "arrived").distinct()
+    live = {}
+    for r in PM.parse_transaction_messages(spark, base).join(sent, ["kafka_partition", "kafka_offset"]).collect():
+        order = (r.arrived, r.kafka_partition, r.kafka_offset)
+        live[r.id] = max(live.get(r.id, (order, r)), (order, r), key=lambda x: x[0])
+    got = {r.feature: tuple(r)[1:] for r in PM.scoring_drift(spark, base).collect()}
+    assert list(got.keys() - set(FEATURES)) == [] and len(got) == 30
+    for i, c in enumerate(FEATURES):
+        assert got[c] == pytest.approx(_drift(train[:, i].tolist(), [r[c] for _, r in live.values()]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from conftest import assert_same_rows, duck
@@ -17,7 +18,7 @@ REPORTS = [
     "not_found_endpoints", "not_found_by_day", "not_found_by_hour", "top_endpoints",
     "top_non_ok_endpoints", "top_not_found_endpoints", "top_not_found_hosts",
     "top_not_found_days", "daily_traffic_summary", "rejected_log_lines", "log_parse_report",
-    "hourly_status_mix", "host_error_rate",
+    "hourly_status_mix", "host_error_rate", "visitor_sessions",
 ]
 
 
@@ -119,3 +120,23 @@ def test_parser_runs_on_a_stream(spark, sf0001, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start(out))
     q.awaitTermination()
     assert spark.read.parquet(out).count() == P.access_log_ingest(spark, sf0001).count()
+
+
+def test_sessions_with_one_host_sending_half_the_log(spark):
+    """Against a plain loop, with pauses of exactly 30 minutes, one second more and one less, and late lines."""
+    rnd = random.Random(4)
+    rows, start = [], dt.datetime(2025, 7, 1, 22, 3, 7)
+    for host in ["busy", *[f"h{i}" for i in range(40)]]:
+        at = start
+        for _ in range(600 if host == "busy" else 15):
+            at += dt.timedelta(seconds=rnd.choice([0, 0, 1, 300, 1799, 1800, 1801, 4000]))
+            rows.append((host, at, rnd.randrange(1000)))
+    want = []
+    for host, at, size in sorted(rows):
+        if want and want[-1][0] == host and at - want[-1][2] <= dt.timedelta(minutes=30):
+            want[-1] = (host, want[-1][1], at, want[-1][3] + 1, want[-1][4] + size)
+        else:
+            want.append((host, at, at, 1, size))
+    rnd.shuffle(rows)
+    log = spark.createDataFrame(rows, "host string, ts timestamp_ntz, content_size bigint").repartition(5)
+    assert sorted(tuple(r) for r in W.visitor_sessions(log).collect()) == want
