@@ -8,9 +8,13 @@ the seeded split and sampling draws never depend on partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import seeded_uniform
 from kestrel.operators.ranking import running_totals
+from kestrel.session import cut_lineage
 
 V_COLUMNS = [f"v{i}" for i in range(1, 29)]
 CARD_COLUMNS = ["time", *V_COLUMNS, "amount", "class"]
@@ -126,6 +131,50 @@ def train_classifier(df: DataFrame, max_iter: int = 30, reg: float = 0.3,
     return lr.fit(df)
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A penalty of the classifier and its mean score over the folds (None when no fold could be scored)."""
+
+    reg: float
+    elastic_net: float
+    auc: float | None
+
+
+def assign_folds(df: DataFrame, folds: int = 3, key: str = "row_key", label: str = "label", seed: int = 77) -> DataFrame:
+    """Add ``fold`` (0 to ``folds`` - 1): rows are dealt out in a seeded order, class by class, so classes are spread evenly."""
+    drawn = df.withColumns({"draw": seeded_uniform(seed, key), "one": F.lit(1)})
+    dealt = running_totals(drawn, [F.col("draw"), F.col(key)], ["one"], partition_by=[label])
+    return dealt.withColumn("fold", ((F.col("cum_one") - 1) % folds).cast("int")).drop("draw", "one", "cum_one")
+
+
+def tune_classifier(df: DataFrame, regs: Sequence[float] = (0.01, 0.1, 0.3), elastic_nets: Sequence[float] = (0.0, 0.5, 0.8),
+                    folds: int = 3, key: str = "row_key", seed: int = 77, at_once: int = 4) -> list[Candidate]:
+    """Every pair of penalties, the best first, by the area under the ROC curve on rows that the fit did not see.
+
+    A fold is left out when it, or the others together, lack a class.  Ties go to the greater
+    ``reg``, then to the greater ``elastic_net``.  Up to ``at_once`` fits run side by side.
+    """
+    dealt = cut_lineage(assign_folds(df, folds, key, seed=seed))
+    # Two numbers per fold.
+    held = {r.fold: (r.frauds, r.others) for r in dealt.groupBy("fold").agg(
+        F.count_if(F.col("label") == 1).alias("frauds"), F.count_if(F.col("label") == 0).alias("others")).collect()}
+    total = [sum(n[i] for n in held.values()) for i in (0, 1)]
+    usable = sorted(f for f, n in held.items() if all(0 < n[i] < total[i] for i in (0, 1)))
+    judge = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0)
+
+    def area(task: tuple[float, float, int]) -> float:
+        reg, elastic_net, fold = task
+        model = train_classifier(dealt.filter(F.col("fold") != fold), reg=reg, elastic_net=elastic_net)
+        return judge.evaluate(model.transform(dealt.filter(F.col("fold") == fold)))
+
+    pairs = [(reg, net) for reg in regs for net in elastic_nets]
+    with ThreadPool(at_once) as pool:
+        areas = pool.map(inheritable_thread_target(df.sparkSession)(area), [(*pair, fold) for pair in pairs for fold in usable], 1)
+    means = [sum(areas[i * len(usable):(i + 1) * len(usable)]) / len(usable) if usable else None for i in range(len(pairs))]
+    found = [Candidate(*pair, mean) for pair, mean in zip(pairs, means)]
+    return sorted(found, key=lambda c: (-1.0 if c.auc is None else c.auc, c.reg, c.elastic_net), reverse=True)
+
+
 def coefficients(spark: SparkSession, model: LogisticRegressionModel,
                  names: Sequence[str] = FEATURES) -> DataFrame:
     """The fitted model as a table: one row per feature plus the intercept."""

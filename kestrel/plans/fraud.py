@@ -19,7 +19,7 @@ from kestrel.operators import fraud as M
 from kestrel.operators import profiling as E
 from kestrel.operators.fraud import CARD_COLUMNS, FEATURES, V_COLUMNS
 from kestrel.operators.ranking import dense_ids_by_position
-from kestrel.session import fresh_path
+from kestrel.session import cut_lineage, fresh_path
 from kestrel.sources.tables import read_table, read_table_with_position, read_table_with_row_key
 
 KEY = "row_key"
@@ -145,9 +145,12 @@ class TrainedModel:
 
 
 def fit(spark: SparkSession, base: str) -> TrainedModel:
-    """Scale, split, balance and fit the classifier on the tables in ``base``."""
-    split = _split(spark, base)
-    balanced = _balanced(split)
+    """Scale, split, balance and fit the classifier on the tables in ``base``.
+
+    Both sets are stored once, since fitting and every metric read them again.
+    """
+    split = cut_lineage(_split(spark, base))
+    balanced = cut_lineage(_balanced(split))
     return TrainedModel(M.train_classifier(balanced), split, balanced)
 
 
@@ -183,6 +186,25 @@ def roc_curve(spark, base):
     return M.roc_curve(M.score(t.model, t.balanced))
 
 
+def run_tuning(spark: SparkSession, base: str, model_path: str) -> DataFrame:
+    """Choose the classifier's penalty by cross-validation and save the classifier fitted with it on the balanced training set.
+
+    Returns ``(regularisation, mixing, auc, chosen)``, one row per candidate.  The scoring stream can load the
+    saved classifier.  Without any training row there is nothing to fit, and nothing is saved.
+    """
+    balanced = cut_lineage(_balanced(_split(spark, base)))
+    ranked = M.tune_classifier(balanced, key=KEY)
+    if not balanced.isEmpty():
+        M.save_model(M.train_classifier(balanced, reg=ranked[0].reg, elastic_net=ranked[0].elastic_net), model_path)
+    return spark.createDataFrame([(c.reg, c.elastic_net, c.auc, c is ranked[0]) for c in ranked],
+                                 "regularisation double, mixing double, auc double, chosen boolean")
+
+
+def fraud_model_tuning(spark, base):
+    """Candidates for the classifier's penalty with their cross-validated scores; the chosen one's classifier is saved in the shared folder."""
+    return run_tuning(spark, base, f"{fresh_path(spark, 'fraud_tuning')}/model")
+
+
 def unpack_features(spark, base):
     """Feature vectors back to named columns."""
     return M.unpack_features(_vectors(spark, base))

@@ -17,14 +17,14 @@ from kestrel.operators.profiling import distribution_drift
 from kestrel.operators.ranking import running_totals
 from kestrel.plans.fraud import run_training, training_features
 from kestrel.session import fresh_path
-from kestrel.sources.keyed import latest_per_key, read_latest
+from kestrel.sources.keyed import latest_per_key
 from kestrel.sources.messages import (MESSAGE_ID, TRANSACTION_FIELDS, distinct_messages,
                                       parse_transaction_messages as parse_tx,
                                       parse_word_messages as parse_words, read_message_stream,
                                       tag_transaction_messages, tag_word_messages)
 from kestrel.sources.tables import read_table, table_path
 from kestrel.streaming.fraud_scoring import monitor_counts, scored_table, start_fraud_scoring
-from kestrel.streaming.running_average import start_running_average
+from kestrel.streaming.running_average import read_averages, read_trace, start_running_average
 
 ONCE = {"availableNow": True}
 
@@ -54,18 +54,24 @@ def running_average_trace(spark: SparkSession, base: str) -> DataFrame:
     return sums.select(*MESSAGE_ID, "key", (F.col("cum_value") / F.col("cum_one")).alias("avg"))
 
 
-def run_running_average(spark: SparkSession, base: str, work: str) -> str:
-    """Run the running-average stream once over the topic table; returns the keyed table path."""
+def run_running_average(spark: SparkSession, base: str, work: str, trace: str | None = None) -> str:
+    """Run the running-average stream once over the topic table; returns the path of its averages."""
     stream = read_message_stream(spark, "parquet", f"{table_path(base, 'word_messages')}*")
     table = f"{work}/averages"
-    start_running_average(stream, table, f"{work}/rejected", f"{work}/checkpoint", ONCE).await_all()
+    start_running_average(stream, table, f"{work}/rejected", f"{work}/checkpoint", ONCE, trace).awaitTermination()
     return table
 
 
 def running_average_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per word, the mean of all numbers received, from the stream-maintained keyed table."""
-    table = run_running_average(spark, base, fresh_path(spark, "running_average"))
-    return read_latest(spark, table, "key").select("key", "avg")
+    """Per word, the mean of all numbers received, from the stream-maintained table."""
+    return read_averages(spark, run_running_average(spark, base, fresh_path(spark, "running_average"))).select("key", "avg")
+
+
+def running_average_updates(spark: SparkSession, base: str) -> DataFrame:
+    """Per message, its word's mean so far, as the stream wrote it when it counted the message."""
+    work = fresh_path(spark, "running_average")
+    run_running_average(spark, base, work, f"{work}/trace")
+    return read_trace(spark, f"{work}/trace")
 
 
 def parse_transaction_messages(spark: SparkSession, base: str) -> DataFrame:

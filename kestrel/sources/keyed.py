@@ -5,6 +5,10 @@ batch holding at most one row per key (the last by ``order``); reading keeps,
 for every key, the row of the highest batch.  Writing a batch overwrites only
 its own partition, so replaying the same batch id after a failure changes
 nothing.  ``compact`` folds all batches into one when the folder grows.
+
+Streams that read their table back in every batch use ``write_batch`` and
+``read_batches``: there every sixteenth batch holds the whole table, so that a
+read touches sixteen batches at most however long the stream has run.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
+#: A batch written by ``write_batch`` holds the whole table when its number is a multiple of this.
+WHOLE = 16
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -85,3 +91,26 @@ def compact(spark: SparkSession, path: str, key: str | Sequence[str], out_path:
     """
     last = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
     upsert_by_key(read_latest(spark, path, key, order), -1 if last is None else last, out_path, key)
+
+
+def write_batch(rows: DataFrame, batch_id: int, path: str, key: str | Sequence[str]) -> None:
+    """Write ``rows``, one per key, as batch ``batch_id`` of a table begun by ``create_table``.
+
+    Batches are numbered from 0 without gaps, as a stream numbers them.  Writing one again replaces
+    it alone, and depends only on those before it, so a stream can repeat its last batch after a failure.
+    """
+    keys = _keys(key)
+    if batch_id and batch_id % WHOLE == 0:
+        old = read_batches(rows.sparkSession, path, key, before=batch_id)
+        rows = rows.unionByName(old.join(rows.select(*keys), keys, "left_anti"))
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH}={int(batch_id)}")
+
+
+def read_batches(spark: SparkSession, path: str, key: str | Sequence[str], before: int | None = None) -> DataFrame:
+    """The table that ``write_batch`` keeps, as it is now or as it was before batch ``before``."""
+    if before is None:
+        before = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+        before = 0 if before is None else before + 1
+    numbers = range((before - 1) // WHOLE * WHOLE, before) if before else [-1]
+    table = spark.read.option("basePath", path).parquet(*[f"{path}/{BATCH}={n}" for n in numbers])
+    return latest_per_key(table, key, [BATCH]).drop(BATCH)

@@ -1,114 +1,102 @@
-"""Running average per word over a ``word,number`` topic, kept in a keyed table.
-
-Structured Streaming keeps ``(sum, count)`` per word in its state store
-(switch the session to the RocksDB state store provider for very many
-words) and emits, every trigger, the words whose mean changed; each batch
-is upserted into the keyed table.  Every message counts whenever it arrives:
-there is no window, watermark or expiry.  Re-delivered copies of a message
-(same partition and offset) are dropped with streaming deduplication, and
-the checkpoint makes a restarted query resume without counting any
-message twice.  Malformed messages go, with their raw body, to a separate
-folder.
-"""
-
-from __future__ import annotations
-
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from kestrel.sources.keyed import upsert_by_key
-from kestrel.sources.messages import distinct_messages, tag_word_messages
-
-
-@dataclass
-class RunningAverageQueries:
-    averages: StreamingQuery
-    rejected: StreamingQuery
-
-    def await_all(self) -> None:
-        self.averages.awaitTermination()
-        self.rejected.awaitTermination()
-
-    def stop(self) -> None:
-        self.averages.stop()
-        self.rejected.stop()
-
+"""Running averages of a ``word,number`` topic, as tables that a stream keeps.
 
-def running_averages(tagged: DataFrame) -> DataFrame:
-    """``(key, total, n, avg)`` over valid messages, as a streaming aggregate."""
-    return (tagged.filter("is_valid").groupBy("key")
-                  .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"))
-                  .withColumn("avg", F.col("total") / F.col("n")))
+Every batch of messages adds to three tables in the shared storage:
 
+* the averages, one row per word (``key, total, n, avg``);
+* the trace, if asked for: one row per message with its word's mean so far;
+* the messages set aside as malformed, with their raw body.
 
-def _trigger(writer, trigger: dict):
-    return writer.trigger(**trigger)
-
-
-def start_running_average(messages: DataFrame, table_path: str, rejected_path: str,
-                          checkpoint: str, trigger: dict | None = None) -> RunningAverageQueries:
-    """Start the running-average stream and the stream that stores malformed messages.
-
-    ``trigger`` defaults to every 3 seconds; pass ``{"availableNow": True}``
-    to process what is there and stop.  ``checkpoint`` is a folder on
-    shared storage; each query keeps its own subfolder.
-    """
-    trigger = trigger or {"processingTime": "3 seconds"}
-    tagged = tag_word_messages(distinct_messages(messages))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert_by_key(batch.select("key", "total", "n", "avg"), batch_id, table_path, "key")
-
-    averages = (_trigger(running_averages(tagged).writeStream.outputMode("update")
-                         .foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/averages"), trigger)
-                .start())
-    rejected = (_trigger(tagged.filter(~F.col("is_valid"))
-                         .select("kafka_partition", "kafka_offset", "arrived", "body")
-                         .writeStream.outputMode("append").format("parquet")
-                         .option("checkpointLocation", f"{checkpoint}/rejected"), trigger)
-                .start(rejected_path))
-    return RunningAverageQueries(averages, rejected)
-
-
-TRACE_SCHEMA = "kafka_partition int, kafka_offset bigint, key string, avg double"
-TRACE_STATE = "total double, n long"
+A message counts whenever it arrives, and once however often it is
+delivered.  Which messages have been counted is kept as bitmaps of their
+offsets, one of 4 KB for each block of 32,768 offsets of a topic partition,
+so this memory grows with blocks instead of messages.
 
+A batch reads the tables as the batches before it left them and writes only
+its own part, so repeating one after a failure or a restart changes nothing.
+Sums within a batch are spread over range partitions: a word that most messages carry does not land in one task.
+"""
 
-def _trace_group(key, batches, state):
-    """Running mean per message of one word within one micro-batch, continuing from its state.
+from __future__ import annotations
 
-    Rows of a word within the batch are put in arrival order; the batch size
-    (bounded by the trigger's file or offset limit) bounds what one call holds.
-    """
-    total, n = state.get if state.exists else (0.0, 0)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["arrived", "kafka_partition", "kafka_offset"], kind="stable")
-    sums = total + pdf["value"].to_numpy(dtype=float).cumsum()
-    counts = n + np.arange(1, len(pdf) + 1)
-    state.update((float(sums[-1]), int(counts[-1])))
-    yield pd.DataFrame({"kafka_partition": pdf["kafka_partition"].to_numpy(),
-                        "kafka_offset": pdf["kafka_offset"].to_numpy(),
-                        "key": pdf["key"].to_numpy(), "avg": sums / counts})
-
-
-def running_average_updates(messages: DataFrame) -> DataFrame:
-    """For every valid message of a stream, its word's mean so far (one output row per message).
-
-    A custom stateful operator: the state per word is ``(total, n)`` and
-    never expires.  Equals the batch trace when messages arrive in order.
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from kestrel.operators.ranking import running_totals
+from kestrel.session import cut_lineage
+from kestrel.sources.keyed import BATCH, create_table, read_batches, write_batch
+from kestrel.sources.messages import MESSAGE_ID, distinct_messages, tag_word_messages
+
+#: Offsets per bitmap.
+BLOCK = 32_768
+_AVERAGES = "key string, total double, n bigint, avg double"
+_TRACE = "kafka_partition int, kafka_offset bigint, key string, value double, n bigint, avg double"
+_REJECTED = "kafka_partition int, kafka_offset bigint, arrived timestamp, body string"
+_COUNTED = "kafka_partition int, block bigint, bits binary"
+_BLOCK_KEY = ["kafka_partition", "block"]
+
+
+def _is_set(bits: Column, place: Column) -> Column:
+    """Whether a bitmap of ``bitmap_construct_agg`` holds ``place``; false without a bitmap."""
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+
+
+def _uncounted(messages: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The messages that no earlier batch counted; notes them in the bitmaps at ``path``."""
+    place = F.col("kafka_offset") % BLOCK
+    seen = read_batches(messages.sparkSession, path, _BLOCK_KEY, before=batch_id)
+    blocks = messages.withColumn("block", F.floor(F.col("kafka_offset") / BLOCK))
+    new = cut_lineage(blocks.join(seen, _BLOCK_KEY, "left").filter(~_is_set(F.col("bits"), place)).drop("bits"))
+    added = new.groupBy(*_BLOCK_KEY).agg(F.bitmap_construct_agg(place).alias("bits"))
+    kept = seen.join(added.select(*_BLOCK_KEY), _BLOCK_KEY, "left_semi")
+    write_batch(added.unionByName(kept).groupBy(*_BLOCK_KEY).agg(F.bitmap_or_agg("bits").alias("bits")), batch_id, path, _BLOCK_KEY)
+    return new
+
+
+def start_running_average(messages: DataFrame, table_path: str, rejected_path: str, checkpoint: str,
+                          trigger: dict | None = None, trace_path: str | None = None) -> StreamingQuery:
+    """Start the stream that keeps the averages at ``table_path`` (see ``read_averages``).
+
+    With ``trace_path``, every message's row ``(kafka_partition, kafka_offset, key, value, n, avg)`` is written there as
+    soon as the message is counted, and never changes: ``n`` is its place among the messages of its word, ``avg``
+    their mean up to it.  Within a batch, messages are counted by topic partition and offset.
+
+    ``trigger`` defaults to every 3 seconds; pass ``{"availableNow": True}`` to process what is there and stop.
+    ``checkpoint`` is a folder on shared storage, which the stream resumes from; keep it together with the tables.
     """
-    tagged = tag_word_messages(distinct_messages(messages)).filter("is_valid")
-    return (tagged.select("kafka_partition", "kafka_offset", "arrived", "key", "value")
-                  .groupBy("key")
-                  .applyInPandasWithState(_trace_group, TRACE_SCHEMA, TRACE_STATE, "append",
-                                          GroupStateTimeout.NoTimeout))
+    spark, counted = messages.sparkSession, f"{checkpoint}/counted"
+    tables = {table_path: _AVERAGES, rejected_path: _REJECTED, counted: _COUNTED} | ({trace_path: _TRACE} if trace_path else {})
+    for path, schema in tables.items():
+        create_table(spark, path, StructType.fromDDL(schema))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = _uncounted(tag_word_messages(distinct_messages(batch)), batch_id, counted)
+        new.filter(~F.col("is_valid")).select(*MESSAGE_ID, "arrived", "body").write.mode("overwrite").parquet(
+            f"{rejected_path}/{BATCH}={batch_id}")
+        valid = new.filter("is_valid").select(*MESSAGE_ID, "key", "value")
+        before = read_batches(batch.sparkSession, table_path, "key", before=batch_id).select(
+            "key", F.col("total").alias("old_total"), F.col("n").alias("old_n"))
+        total, n = F.coalesce("old_total", F.lit(0.0)), F.coalesce("old_n", F.lit(0))
+        if trace_path:
+            sums = running_totals(valid.withColumn("one", F.lit(1)), [F.col(c) for c in MESSAGE_ID], ["value", "one"], partition_by=["key"])
+            trace = sums.join(before, "key", "left").withColumn("n", n + F.col("cum_one"))
+            trace.select(*MESSAGE_ID, "key", "value", "n", ((total + F.col("cum_value")) / F.col("n")).alias("avg")).write.mode(
+                "overwrite").parquet(f"{trace_path}/{BATCH}={batch_id}")
+        sums = valid.groupBy("key").agg(F.sum("value").alias("new_total"), F.count(F.lit(1)).alias("new_n")).join(before, "key", "left")
+        sums = sums.select("key", (total + F.col("new_total")).alias("total"), (n + F.col("new_n")).alias("n"))
+        write_batch(sums.withColumn("avg", F.col("total") / F.col("n")), batch_id, table_path, "key")
+
+    return (messages.writeStream.foreachBatch(count).option("checkpointLocation", f"{checkpoint}/stream")
+            .trigger(**(trigger or {"processingTime": "3 seconds"})).start())
+
+
+def read_averages(spark: SparkSession, table_path: str) -> DataFrame:
+    """``(key, total, n, avg)`` of every word so far."""
+    return read_batches(spark, table_path, "key")
+
+
+def read_trace(spark: SparkSession, trace_path: str) -> DataFrame:
+    """One row per counted message, with its word's mean up to it."""
+    return spark.read.parquet(trace_path).drop(BATCH)

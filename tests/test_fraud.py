@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import math
 import os
 
@@ -9,12 +10,15 @@ import numpy as np
 import pytest
 from conftest import assert_same_rows, duck, rows_of_spark
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from kestrel.operators import fraud as M
 from kestrel.operators import profiling as E
 from kestrel.operators.ranking import dense_row_ids, exact_quantiles, running_totals
 from kestrel.plans import fraud as PF
+from kestrel.sources.messages import read_message_stream
+from kestrel.streaming.fraud_scoring import scored_table, start_fraud_scoring
 
 SQL_QUERIES = ["missing_values", "describe_transactions", "class_counts", "class_imbalance",
                "correlation_matrix", "standardize_transactions", "unpack_features",
@@ -236,3 +240,49 @@ def test_training_without_complete_frauds_fails_clearly(spark, odd):
     assert split.filter("label = 1").count() == 0
     with pytest.raises(ValueError, match="training set is empty"):
         PF.fit(spark, odd)
+
+
+def _rows_to_tune(spark, frauds, others):
+    """Labelled vectors made up for the test: the first feature tells most frauds, the second is noise."""
+    rnd = np.random.default_rng(6)
+    rows = [(f"k{i}", Vectors.dense(float(rnd.normal(2 * (i < frauds))), float(rnd.normal())), float(i < frauds)) for i in range(frauds + others)]
+    return spark.createDataFrame(rows, ["row_key", "features", "label"])
+
+
+def test_folds_are_even_and_repeatable(spark):
+    df = _rows_to_tune(spark, 31, 50)
+    folds = {r.row_key: (r.fold, r.label) for r in M.assign_folds(df).collect()}
+    assert folds == {r.row_key: (r.fold, r.label) for r in M.assign_folds(df.repartition(7)).collect()} and len(folds) == 81
+    counts = collections.Counter(folds.values())
+    assert sorted(counts[f, 1.0] for f in range(3)) == [10, 10, 11] and sorted(counts[f, 0.0] for f in range(3)) == [16, 17, 17]
+
+
+def test_tuning_equals_separate_fits(spark):
+    df = _rows_to_tune(spark, 30, 40)
+    ranked = M.tune_classifier(df, (0.01, 5.0), (0.0, 1.0))
+    dealt = M.assign_folds(df).cache()
+    for c in ranked:
+        areas = []
+        for fold in range(3):
+            model = M.train_classifier(dealt.filter(f"fold != {fold}"), reg=c.reg, elastic_net=c.elastic_net)
+            rows = M.score(model, dealt.filter(f"fold = {fold}")).collect()
+            pairs = [(a.probability > b.probability) + 0.5 * (a.probability == b.probability)
+                     for a in rows for b in rows if a.label == 1 and b.label == 0]
+            areas.append(sum(pairs) / len(pairs))
+        assert c.auc == pytest.approx(sum(areas) / 3)
+    assert [c.auc for c in ranked] == sorted((c.auc for c in ranked), reverse=True)
+    # With the greatest penalty no feature is left, so all rows score alike.
+    assert (ranked[-1].reg, ranked[-1].elastic_net, ranked[-1].auc) == (5.0, 1.0, 0.5)
+
+
+def test_tuning_without_a_class(spark):
+    ranked = M.tune_classifier(_rows_to_tune(spark, 0, 9), (0.1, 0.2), (0.0, 0.5))
+    assert [(c.reg, c.elastic_net, c.auc) for c in ranked] == [(0.2, 0.5, None), (0.2, 0.0, None), (0.1, 0.5, None), (0.1, 0.0, None)]
+
+
+def test_tuned_classifier_serves_the_scoring_stream(spark, sf0001, scratch):
+    rows = PF.run_tuning(spark, sf0001, f"{scratch}/model").collect()
+    assert len(rows) == 9 and sum(r.chosen for r in rows) == 1 and all(r.auc is None or 0 <= r.auc <= 1 for r in rows)
+    stream = read_message_stream(spark, "parquet", f"{sf0001}/transaction_messages.parquet*")
+    start_fraud_scoring(stream, f"{scratch}/model", f"{scratch}/scores", f"{scratch}/rejected", f"{scratch}/ck", {"availableNow": True}).await_all()
+    assert scored_table(spark, f"{scratch}/scores").count() > 0

@@ -17,7 +17,7 @@ from kestrel.sources.keyed import read_latest
 from kestrel.sources.messages import (MESSAGE_SCHEMA, parse_transaction_messages, read_message_stream,
                                       tag_word_messages)
 from kestrel.streaming.fraud_scoring import monitor_counts
-from kestrel.streaming.running_average import start_running_average
+from kestrel.streaming.running_average import read_averages, read_trace, start_running_average
 
 SQL_QUERIES = ["parse_word_messages", "running_average_trace", "running_average_stream",
                "parse_transaction_messages", "rejected_word_messages"]
@@ -71,11 +71,11 @@ def test_stream_equals_batch_across_restart(spark, sf001, scratch):
     table, rej, ckpt = (os.path.join(scratch, x) for x in ("table", "rej", "ckpt"))
     _stage(src, parts[0])
     stream = read_message_stream(spark, "parquet", src)
-    start_running_average(stream, table, rej, ckpt, {"availableNow": True}).await_all()
+    start_running_average(stream, table, rej, ckpt, {"availableNow": True}).awaitTermination()
     _stage(src, parts[1])
     _stage(src, parts[2].unionByName(parts[0].limit(50)))   # re-delivered copies
     stream = read_message_stream(spark, "parquet", src)
-    start_running_average(stream, table, rej, ckpt, {"availableNow": True}).await_all()
+    start_running_average(stream, table, rej, ckpt, {"availableNow": True}).awaitTermination()
     got = {r.key: r.avg for r in read_latest(spark, table, "key").collect()}
     want = {r.key: r.avg for r in PM.running_average_stream(spark, sf001).collect()}
     assert got.keys() == want.keys()
@@ -103,24 +103,51 @@ def test_fraud_stream_and_monitor(spark, sf001):
     assert {r.id: r.label for r in rows} == latest_label
 
 
-def test_streamed_trace_equals_batch_trace(spark, sf001, scratch):
-    from kestrel.streaming.running_average import running_average_updates
-    msgs = spark.read.parquet(f"{sf001}/word_messages.parquet")
-    cut = msgs.selectExpr("percentile_approx(arrived, 0.5)").first()[0]
-    src = os.path.join(scratch, "src")
-    msgs.filter(F.col("arrived") <= cut).write.parquet(os.path.join(src, "a"))
-    msgs.filter(F.col("arrived") > cut).write.parquet(os.path.join(src, "b"))
-    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(src))
-    out = os.path.join(scratch, "trace")
-    q = (running_average_updates(stream).writeStream.format("parquet")
-         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start(out))
-    q.awaitTermination()
-    got = {(r.kafka_partition, r.kafka_offset): (r.key, r.avg) for r in spark.read.parquet(out).collect()}
-    want = {(r.kafka_partition, r.kafka_offset): (r.key, r.avg) for r in PM.running_average_trace(spark, sf001).collect()}
-    assert got.keys() == want.keys()
-    for k, (key, avg) in want.items():
-        assert got[k][0] == key and got[k][1] == pytest.approx(avg, rel=1e-9)
+def test_trace_across_restarts(spark, sf0001, scratch):
+    """Twenty batches with restarts and re-delivered copies: each message counts once, in order, and its row stays."""
+    msgs = spark.read.parquet(f"{sf0001}/word_messages.parquet").distinct()
+    paths = [os.path.join(scratch, x) for x in ("table", "rejected", "checkpoint")]
+    src, trace, seen = os.path.join(scratch, "src"), os.path.join(scratch, "trace"), {}
+    parts = msgs.randomSplit([1.0] * 20, seed=5)
+    for first, last in [(0, 3), (3, 18), (18, 20)]:
+        for i in range(first, last):
+            copies = parts[max(i - 4, 0)].limit(20) if i else parts[1].limit(20)
+            parts[i].unionByName(copies).coalesce(1).write.parquet(os.path.join(src, f"{i:02}"))
+        stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src))
+        start_running_average(stream, *paths, {"availableNow": True}, trace).awaitTermination()
+        rows = {(r.kafka_partition, r.kafka_offset): tuple(r) for r in read_trace(spark, trace).collect()}
+        assert seen.items() <= rows.items() and read_trace(spark, trace).count() == len(rows)
+        seen = rows
+    want = {(r.kafka_partition, r.kafka_offset): (r.key, r.value) for r in PM.parse_word_messages(spark, sf0001).collect()}
+    assert {i: r[2:4] for i, r in seen.items()} == want
+    averages, by_word = {r.key: (r.n, r.avg) for r in read_averages(spark, paths[0]).collect()}, {}
+    for r in sorted(seen.values(), key=lambda r: r[4]):
+        by_word.setdefault(r[2], []).append(r)
+    for word, rows in by_word.items():
+        assert [r[4] for r in rows] == list(range(1, len(rows) + 1))
+        assert [r[5] for r in rows] == pytest.approx([sum(r[3] for r in rows[:k + 1]) / (k + 1) for k in range(len(rows))])
+        assert averages[word] == (len(rows), pytest.approx(rows[-1][5]))
+    assert averages.keys() == by_word.keys()
+    # However many batches there were, a read touches few of them.
+    assert {f.split("batch_id=")[1].split("/")[0] for f in read_averages(spark, paths[0]).inputFiles()} == {"16", "17", "18", "19"}
+    bad = spark.read.parquet(paths[1])
+    assert bad.count() == bad.select("kafka_partition", "kafka_offset").distinct().count() == PM.rejected_word_messages(spark, sf0001).count()
+
+
+def test_updates_of_one_batch(spark, sf001):
+    """One batch counts the messages of a topic partition in the order of their offsets."""
+    rows = PM.running_average_updates(spark, sf001)
+    assert rows.columns == ["kafka_partition", "kafka_offset", "key", "value", "n", "avg"]
+    last = {}
+    for r in rows.orderBy("key", "n").collect():
+        assert r.n == last.get(r.key, (0,))[0] + 1 and (r.kafka_partition, r.kafka_offset) > last.get(r.key, (0, -1, -1))[1:]
+        last[r.key] = (r.n, r.kafka_partition, r.kafka_offset)
+
+
+def test_topic_without_valid_messages(spark, scratch):
+    """The only body is malformed on purpose."""
+    _msgs(spark, [(0, 0, "no number", 0)]).write.parquet(f"{scratch}/word_messages.parquet")
+    assert PM.running_average_stream(spark, scratch).collect() == [] and PM.running_average_updates(spark, scratch).collect() == []
 
 
 def _drift(old, new):
