@@ -12,7 +12,7 @@ from kestrel.operators.graph import Graph, degrees
 from kestrel.session import cut_lineage
 
 
-def influence(g: Graph, damping: float = 0.85, error: float = 0.01, steps: int = 4) -> DataFrame:
+def influence(g: Graph, damping: float = 0.85, error: float = 0.01, steps: int = 12) -> DataFrame:
     """``(id, influence)`` of every vertex: its PageRank, each within the share ``error`` of the exact value.
 
     Parallel edges count each, and so do self-loops.  Vertices without outgoing edges spread their influence evenly,
@@ -21,8 +21,9 @@ def influence(g: Graph, damping: float = 0.85, error: float = 0.01, steps: int =
     The scores solve ``score = 1 + damping * (what followers hand on)``; divided by their total they are the
     influences, since spreading evenly only adds the same to all.  When a round changes no score by more than
     ``e``, every score is within the share ``e`` of its solution, so the largest change tells when to stop.
-    Scores are rescaled now and then to the total that the solution must have, which leaves fewer rounds to
-    go; ``steps`` rounds run between two such checks.  A vertex that nobody follows has score 1 and needs no row.
+    What is wrong after ``steps`` rounds is, for groups that follow only each other in rings of up to that many, ``damping ** steps``
+    times what was wrong before; assuming so for all takes that part out, and the rounds go on from there.
+    A vertex that nobody follows has score 1 and needs no row.
     """
     out = degrees(g.edges, "out").withColumnRenamed("id", "src")
     links = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).join(out, "src")
@@ -34,18 +35,21 @@ def influence(g: Graph, damping: float = 0.85, error: float = 0.01, steps: int =
         return given.groupBy(F.col("dst").alias("id")).agg((1 + F.sum(F.col("share") * F.coalesce("score", F.lit(1.0)))).alias("score"))
 
     scores = links.groupBy(F.col("dst").alias("id")).agg((1 + F.sum("share")).alias("score"))
+    left = damping ** steps
     while True:
-        for _ in range(steps - 1):
+        scores = start = cut_lineage(scores)
+        for n in range(1, steps):
             scores = hand_on(scores)
+            if n % 4 == 0:
+                scores = cut_lineage(scores)
         scores = cut_lineage(scores)
-        both = cut_lineage(hand_on(scores).join(scores.withColumnRenamed("score", "before"), "id"))
-        step = F.col("score") - F.col("before")
-        seen = both.agg(F.max(F.abs(step)).alias("most"), F.sum(step).alias("gained"), F.sum(F.col("score") - 1).alias("above")).first()
+        both = cut_lineage(hand_on(scores).join(scores.withColumnRenamed("score", "before"), "id")
+                           .join(start.withColumnRenamed("score", "start"), "id"))
+        seen = both.agg(F.max(F.abs(F.col("score") - F.col("before"))).alias("most"), F.sum(F.col("score") - 1).alias("above")).first()
         # Two scores, a vertex's own and the total, take part in each influence.
         if seen.most is None or seen.most <= error / 3:
             break
-        scale = count / (count - seen.gained)
-        scores = both.select("id", (1 + F.lit(scale) * (F.col("score") - 1)).alias("score"))
+        scores = both.select("id", ((F.col("score") - left * F.col("start")) / (1 - left)).alias("score"))
     total = count + (seen.above or 0.0)
     return (g.vertices.select("id").join(both.select("id", "score"), "id", "left")
             .select("id", (F.coalesce("score", F.lit(1.0)) / F.lit(float(total))).alias("influence")))
