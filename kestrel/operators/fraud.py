@@ -148,7 +148,7 @@ def assign_folds(df: DataFrame, folds: int = 3, key: str = "row_key", label: str
 
 
 def tune_classifier(df: DataFrame, regs: Sequence[float] = (0.01, 0.1, 0.3), elastic_nets: Sequence[float] = (0.0, 0.5, 0.8),
-                    folds: int = 3, key: str = "row_key", seed: int = 77, at_once: int = 4) -> list[Candidate]:
+                    folds: int = 3, key: str = "row_key", seed: int = 77, at_once: int = 2) -> list[Candidate]:
     """Every pair of penalties, the best first, by the area under the ROC curve on rows that the fit did not see.
 
     A fold is left out when it, or the others together, lack a class.  Ties go to the greater
