@@ -8,7 +8,7 @@ is counted in the first of them, so counts add up and no pairs are written.
 
 The result is audited against a full comparison for a sample of vectors.  Labels
 with missing links are repeated with more overlap, and compared in full as soon
-as that is less work.  So are labels too small to be split.
+as that is less work.
 """
 
 from __future__ import annotations
@@ -84,8 +84,9 @@ def _smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def assign_shards(vectors: DataFrame, overlap: int, shard_rows: int, most_centres: int, least_centres: int) -> DataFrame:
     """``vectors`` with ``shards``, the numbers of the ``overlap`` nearest centres of their label and size.
 
-    Labels with up to ``least_centres`` centres are not split: ``WHOLE`` is
-    their only shard.
+    Labels of up to ``shard_rows`` vectors are one shard.  Labels with up to
+    ``least_centres`` centres are to be compared in full: ``WHOLE`` is their
+    only shard.
 
     Centres are vectors picked by a hash of their ids, one for every
     ``shard_rows``, but not more than about ``most_centres`` in all: that
@@ -97,7 +98,9 @@ def assign_shards(vectors: DataFrame, overlap: int, shard_rows: int, most_centre
     window = Window.partitionBy(groups)
     order = window.orderBy(F.xxhash64("id"), "id")
     counts = vectors.groupBy(groups).agg(F.count("*").alias("n")).filter(F.col("n") > rows)
-    ranked = (vectors.select("id", *groups).join(counts, groups).withColumn("rank", F.row_number().over(order))
+    # The window orders about four times as many ids as there are centres, not whole labels.
+    some = vectors.filter(F.pmod(F.xxhash64("id", F.lit(2)), F.lit(rows)) < 4)
+    ranked = (some.select("id", *groups).join(counts, groups).withColumn("rank", F.row_number().over(order))
               .filter(F.col("rank") <= F.ceil(F.col("n") / rows)))
     picked = vectors.join(ranked.select("id", *groups), ["id", *groups], "left_semi").select("id", *groups, "vector").collect()
     centres: dict[tuple, list] = {}
@@ -108,7 +111,7 @@ def assign_shards(vectors: DataFrame, overlap: int, shard_rows: int, most_centre
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = list(zip(batch["label"].to_pylist(), batch["size"].to_pylist()))
-            shards: list = [[WHOLE]] * len(keys)
+            shards: list = [[WHOLE if least_centres else 0]] * len(keys)
             for key in set(keys) & centres.keys():
                 mine = np.array([i for i, k in enumerate(keys) if k == key])
                 near = _unit(_matrix(batch["vector"].take(pa.array(mine))).astype(float)) @ centres[key].T
@@ -225,7 +228,7 @@ def labels_short_of(recall: float, vectors: DataFrame, links: DataFrame, least:
 
 
 def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                           least: float = 0.93, recall: float = 0.99, overlap: int = 3, shard_rows: int = 1000,
+                           least: float = 0.93, recall: float = 0.99, overlap: int = 2, shard_rows: int = 250,
                            block_rows: int = 2000, most_centres: int = 4000) -> DataFrame:
     """One row per vector: id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -242,7 +245,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("string").alias("label"),
                        F.col(vector_col).cast("array<double>").alias("vector"))
     vectors = cut_lineage(distinct_vectors(rows))
-    settled, rest, least_centres = [], vectors, overlap
+    settled, rest, least_centres = [], vectors, 0
     while True:
         dealt = cut_lineage(assign_shards(rest, overlap, shard_rows, most_centres, least_centres))
         found = cut_lineage(count_links(dealt, least, block_rows))

@@ -13,14 +13,14 @@ NONE = -1
 
 
 def prune_neighbours(vectors: np.ndarray, degree: int = 16, candidates: int = 64, alpha: float = 1.2,
-                     rows: int = 500) -> np.ndarray:
+                     rows: int = 200) -> np.ndarray:
     """Up to ``degree`` neighbours of every vector, as positions; -1 where there are fewer.
 
     A vector's nearest candidates are taken in order, and each one taken rules
     out those that are closer to it than to the vector, by a factor of
     ``alpha``: they can be reached through it.
     """
-    n = len(vectors)
+    n, vectors = len(vectors), vectors.astype(np.float32)
     out = np.full((n, degree), NONE)
     count = min(candidates, n - 1)
     if count < 1:
@@ -35,16 +35,16 @@ def prune_neighbours(vectors: np.ndarray, degree: int = 16, candidates: int = 64
         found = np.take_along_axis(found, order, 1)
         distance = 1 - np.take_along_axis(near, found, 1)
         others, alive = vectors[found], np.ones(found.shape, bool)
+        # Whether a candidate, once taken, rules out another; each vector rules out itself.
+        closer = alpha * (1 - others @ others.transpose(0, 2, 1)) <= distance[:, None, :]
+        closer[:, np.arange(count), np.arange(count)] = True
         for k in range(degree):
             first = alive.argmax(axis=1)
-            going = np.flatnonzero(alive[own, first])
-            if not len(going):
+            going = alive[own, first]
+            if not going.any():
                 break
-            first = first[going]
-            out[a + going, k] = found[going, first]
-            between = 1 - np.einsum("nd,ncd->nc", others[going, first], others[going])
-            alive[going] &= alpha * between > distance[going]
-            alive[going, first] = False
+            out[a + own[going], k] = found[own, first][going]
+            alive &= ~closer[own, first]
     return out
 
 

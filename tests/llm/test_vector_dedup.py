@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from kestrel.llm.vector_dedup import embedding_near_duplicates, near_duplicate_vectors
+from kestrel.llm.vector_dedup import WHOLE, assign_shards, embedding_near_duplicates, near_duplicate_vectors
 from kestrel.llm.vector_graph import prune_neighbours, search_range
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
@@ -103,3 +103,10 @@ def test_search_finds_large_groups():
     bounds, graph = np.cumsum([0, *map(len, lists)]), np.array([b for x in lists for b in x])
     found = sum(len(a) for a, _ in search_range(vectors, bounds, graph, np.arange(len(vectors)), 0.93))
     assert found >= 0.99 * ((vectors @ vectors.T >= 0.93).sum() - len(vectors))
+
+
+def test_small_labels_are_searched_on_the_graph_too(spark):
+    rows = [(i, str(i % 2), 2, [1.0, float(i)], 1) for i in range(40)]
+    frame = spark.createDataFrame(rows, "id bigint, label string, size int, vector array<double>, copies bigint")
+    assert {tuple(r.shards) for r in assign_shards(frame, 2, 250, 4000, 0).collect()} == {(0,)}
+    assert {tuple(r.shards) for r in assign_shards(frame, 4, 250, 4000, 16).collect()} == {(WHOLE,)}
