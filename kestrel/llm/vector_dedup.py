@@ -228,7 +228,7 @@ def labels_short_of(recall: float, vectors: DataFrame, links: DataFrame, least:
 
 
 def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                           least: float = 0.93, recall: float = 0.99, overlap: int = 2, shard_rows: int = 250,
+                           least: float = 0.93, recall: float = 0.99, overlap: int = 3, shard_rows: int = 250,
                            block_rows: int = 2000, most_centres: int = 4000) -> DataFrame:
     """One row per vector: id, ``n_links``, ``component_id`` and ``kept``.
 

@@ -12,7 +12,7 @@ import numpy as np
 NONE = -1
 
 
-def prune_neighbours(vectors: np.ndarray, degree: int = 16, candidates: int = 64, alpha: float = 1.2,
+def prune_neighbours(vectors: np.ndarray, degree: int = 16, candidates: int = 32, alpha: float = 1.2,
                      rows: int = 200) -> np.ndarray:
     """Up to ``degree`` neighbours of every vector, as positions; -1 where there are fewer.
 
