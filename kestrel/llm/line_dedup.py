@@ -3,7 +3,8 @@
 Two lines are near when one word inserted, dropped or replaced turns one into
 the other.  Such lines agree once the differing word is deleted, so every line
 emits a hashed key for each of its one-word deletions and lines that share a
-key are compared.  Of near lines the earliest in the corpus stays.
+key are compared.  Read from the start of the corpus, a line goes if it is near
+one that stayed: every line that goes leaves a near one behind.
 
 Most lines are near no other.  They are ruled out first: near lines share
 either their first or their last half, so only lines that share a half with a
@@ -14,11 +15,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from kestrel.llm.word_hashing import chunks, mix, word_hashes
 from kestrel.session import cut_lineage
@@ -121,25 +124,42 @@ def within_one_word(a: str, b: str) -> bool:
     return a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
-def _near_earlier(lines: DataFrame) -> DataFrame:
-    """``(id, line)`` of those ``lines(id, line, text)`` that are near an earlier one."""
+def _near_staying(lines: DataFrame) -> DataFrame:
+    """``(id, line)`` of those ``lines(id, line, text)`` that are near an earlier one that stays.
+
+    Settled in rounds: a line stays once no earlier near line is open, and goes
+    once a near one stays.  Rounds compare each line with the first of those
+    that share a key, never all pairs.
+    """
     place = F.struct("id", "line")
     keys = deletion_keys(lines)
     # Nearly all keys belong to one line: keep those that several lines share.
     several = (keys.withColumn("name", F.xxhash64("id", "line")).groupBy("rest")
                .agg(F.min("name").alias("low"), F.max("name").alias("high")).filter("low < high").select("rest"))
     shared = cut_lineage(keys.join(several, "rest"))
-    # The same rest with the gap at the same place: the deleted word was replaced.
-    # A rest that is itself a whole line: the deleted word was inserted or dropped.
-    first = shared.groupBy("rest", "gap").agg(F.min(place).alias("same_gap"))
-    whole = first.groupBy("rest").agg(F.min(F.when(F.col("gap") < 0, F.col("same_gap"))).alias("whole"),
-                                      F.min(F.when(F.col("gap") >= 0, F.col("same_gap"))).alias("cut"))
-    first, whole = cut_lineage(first), cut_lineage(whole)
-    best = F.least("same_gap", F.when(F.col("gap") < 0, F.col("cut")).otherwise(F.col("whole")))
-    pairs = (shared.join(first, ["rest", "gap"]).join(whole, "rest").withColumn("near", best)
-             .filter(F.col("near") < place).groupBy("id", "line").agg(F.min("near").alias("near")))
+    now, settled = shared.withColumn("stays", F.lit(False)), []
+    while True:
+        # The same rest with the gap at the same place: the deleted word was replaced.
+        # A rest that is itself a whole line: the deleted word was inserted or dropped.
+        first = now.groupBy("rest", "gap").agg(F.min(F.when(F.col("stays"), place)).alias("staying"),
+                                               F.min(F.when(~F.col("stays"), place)).alias("open"))
+        first = cut_lineage(first)
+        whole = first.groupBy("rest").agg(*[F.min(F.when((F.col("gap") < 0) == is_whole, F.col(c))).alias(f"{c}_{name}")
+                                            for c in ("staying", "open") for name, is_whole in (("whole", True), ("cut", False))])
+        near = {c: F.min(F.least(c, F.when(F.col("gap") < 0, F.col(f"{c}_cut")).otherwise(F.col(f"{c}_whole")))).alias(c)
+                for c in ("staying", "open")}
+        judged = cut_lineage(now.filter(~F.col("stays")).join(first, ["rest", "gap"]).join(whole, "rest")
+                             .groupBy("id", "line").agg(*near.values())
+                             .select("id", "line", "staying", (F.col("open") >= place).alias("stays")))
+        settled.append(judged.filter("staying IS NOT NULL").select("id", "line", "staying"))
+        left = judged.filter("staying IS NULL").select("id", "line", "stays")
+        if left.isEmpty():
+            break
+        # Lines that stayed earlier have removed their neighbours already.
+        now = shared.join(left, ["id", "line"])
+    pairs = reduce(DataFrame.union, settled)
     texts = lines.select(F.col("id").alias("near_id"), F.col("line").alias("near_line"), F.col("text").alias("near_text"))
-    both = (pairs.select("id", "line", F.col("near.id").alias("near_id"), F.col("near.line").alias("near_line"))
+    both = (pairs.select("id", "line", F.col("staying.id").alias("near_id"), F.col("staying.line").alias("near_line"))
             .join(texts, ["near_id", "near_line"]).join(lines, ["id", "line"]))
 
     @F.arrow_udf("boolean")
@@ -149,13 +169,29 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
     return both.filter(verify("text", "near_text")).select("id", "line")
 
 
+@F.arrow_udf(ArrayType(StringType()))
+def _pick_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
+    """The lines with the given numbers, splitting each text once."""
+    split = (text.split("\n") for text in texts.to_pylist())
+    return pa.array([[own[i] if i < len(own) else None for i in some] for own, some in zip(split, lines.to_pylist())], pa.list_(pa.string()))
+
+
+@F.arrow_udf(StringType())
+def _without_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
+    """Texts without the lines of the given numbers; null where either is."""
+    return pa.array([None if text is None or some is None else
+                     "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+                     for text, some in zip(texts.to_pylist(), lines.to_pylist()) for gone in [set(some or ())]], pa.string())
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
     """``(id, lines)``: for every document that repeats lines, the numbers (from 0) of those that should go.
 
     Lines end at a line feed and count as equal if their words are, A-Z
     lower-cased.  A line goes if an equal one stands before it, in its own
-    document or one with a smaller id, or, from ``min_words`` words on, if it is
-    near a line whose first occurrence is earlier than its own.  Blank lines
+    document or one with a smaller id, or if it is near a line that stays and
+    whose first occurrence is earlier than its own.  Lines of fewer than
+    ``min_words`` words are near none: one word is too much of them.  Blank lines
     stay.  Rows that repeat an id count as one place: a line that goes from one
     goes from all.  Rows without an id are left alone.
     """
@@ -167,10 +203,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     halves = distinct.select("id", "line", F.explode(F.array_distinct("halves")).alias("half"), "digest_a")
     crowded = halves.groupBy("half").agg(F.min("digest_a").alias("low"), F.max("digest_a").alias("high")).filter("low < high")
     open_lines = halves.join(crowded, "half", "left_semi").groupBy("id").agg(F.collect_set("line").alias("lines"))
-    split = F.split("text", "\n", -1)
-    texts = docs.join(open_lines, "id").select("id", F.explode("lines").alias("line"), split.alias("all"))
-    texts = cut_lineage(texts.select("id", "line", F.get("all", F.col("line")).alias("text")))
-    near = cut_lineage(_near_earlier(texts)).withColumn("near", F.lit(True))
+    picked = docs.filter("text IS NOT NULL").join(open_lines, "id").select("id", "lines", _pick_lines("text", "lines").alias("texts"))
+    texts = picked.select("id", F.inline(F.arrays_zip(F.col("lines").alias("line"), F.col("texts").alias("text")))).toDF("id", "line", "text")
+    texts = cut_lineage(texts.filter("text IS NOT NULL"))
+    near = cut_lineage(_near_staying(texts).distinct()).withColumn("near", F.lit(True))
     firsts = cut_lineage(distinct.join(near, ["id", "line"], "left")
                          .select("digest_a", "digest_b", F.col("id").alias("first_id"), F.col("line").alias("first_line"), "near"))
     gone = (lines.join(firsts, ["digest_a", "digest_b"])
@@ -181,15 +217,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
     """``docs`` with the lines of ``repeated_lines`` taken out of their texts, and how many in ``lines_removed``.
 
-    All rows and columns stay.  A text whose lines all go becomes empty; null stays null.
+    All rows and columns stay, but for an input column ``lines_removed``, which is
+    replaced.  A text whose lines all go becomes empty; null stays null.
     """
-    gone = cut_lineage(repeated_lines(docs, id_col, text_col, min_words)
-                       .select(F.col(id_col).alias("gone_id"), F.col("lines").alias("gone_lines")))
-    left = F.filter(F.split(F.col(text_col), "\n", -1), lambda _, i: ~F.array_contains("gone_lines", i))
-    text = F.when(F.col("gone_lines").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    joined = docs.join(gone, F.col(id_col) == F.col("gone_id"), "left")
+    gone = cut_lineage(repeated_lines(docs, id_col, text_col, min_words).toDF("gone_id_", "gone_lines_"))
+    joined = docs.join(gone, F.col(id_col) == F.col("gone_id_"), "left")
+    found = F.col("gone_lines_").isNotNull()
+    text = F.when(found, _without_lines(F.when(found, F.col(text_col)), "gone_lines_")).otherwise(F.col(text_col))
     others = [F.col(c) if c != text_col else text.alias(text_col) for c in docs.columns if c != "lines_removed"]
-    return joined.select(*others, F.coalesce(F.size("gone_lines"), F.lit(0)).alias("lines_removed"))
+    return joined.select(*others, F.coalesce(F.size("gone_lines_"), F.lit(0)).alias("lines_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

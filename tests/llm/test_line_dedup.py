@@ -27,8 +27,11 @@ def brute_force(docs, min_words=8):
     by_length = {}
     for w, at in first.items():
         by_length.setdefault(len(w), []).append((w, at))
-    near = {w for w, at in first.items() if len(w) >= min_words and any(
-        q < at and len(v) >= min_words and edits(w, v) <= 1 for n in (-1, 0, 1) for v, q in by_length.get(len(w) + n, []))}
+    near = set()
+    for w, at in sorted(first.items(), key=lambda x: x[1]):
+        if len(w) >= min_words and any(q < at and len(v) >= min_words and v not in near and edits(w, v) <= 1
+                                       for n in (-1, 0, 1) for v, q in by_length.get(len(w) + n, [])):
+            near.add(w)
     out = {}
     for i, text in docs:
         keep = [line for k, line in enumerate((text or "").split("\n"))
@@ -75,3 +78,18 @@ def test_missing_ids_and_no_rows(spark):
     rows = [(None, "a"), (None, "a"), (1, "a\na")]
     assert sorted(r.text for r in drop_repeated_lines(spark.createDataFrame(rows, schema)).collect()) == ["a", "a", "a"]
     assert drop_repeated_lines(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_chain_of_lines_keeps_what_differs(spark):
+    # Each line differs from the one before by one more word.
+    words = "a b c d e f g h i".split()
+    chain = [" ".join(["x"] * k + words[k:]) for k in range(4)]
+    frame = spark.createDataFrame(list(enumerate(chain)), "doc_id bigint, text string")
+    assert [r.text for r in drop_repeated_lines(frame).orderBy("doc_id").collect()] == [chain[0], "", chain[2], ""]
+
+
+def test_one_document_of_many_lines(spark):
+    lines = [f"{i} {i * 7} line number {i} of a long text" for i in range(100_000)]
+    frame = spark.createDataFrame([(1, "\n".join(lines + lines[::2])), (2, "\n".join(lines[:5]))], "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(frame).collect()}
+    assert got == {1: ("\n".join(lines), 50_000), 2: ("", 5)}
