@@ -13,11 +13,16 @@ Pairs are scored as ``common > union * t`` in double arithmetic, so for
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.ranking import dense_row_ids
+from kestrel.session import cut_lineage
+
 _EPS = 1e-9
 
 
@@ -31,29 +36,110 @@ def tag_overlap(pairs: DataFrame, a: str, b: str) -> DataFrame:
     })
 
 
-def _verify(cands: DataFrame, items: DataFrame, threshold: float, identity: Sequence[str],
-            keep: Sequence[str]) -> DataFrame:
-    """Exact check of candidate pairs ``(src, dst)`` with src < dst, mirrored to both directions."""
+def _named(items: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Items that have tokens, with the 128-bit digest of their set as ``set``."""
+    name = F.unhex(F.md5(F.to_json(F.array_sort("tags"))))
+    return cut_lineage(items.filter((F.size("tags") > 0) & F.col("id").isNotNull())
+                            .select("id", "tags", *columns, name.alias("set")))
+
+
+def _distinct_sets(named: DataFrame) -> DataFrame:
+    """Every distinct set once: ``(row, set, n, codes, bits, several)``.
+
+    ``row`` is a short name for joins, ``codes`` its tokens' ranks, rarest
+    first, ``bits`` a 64-bit summary of them, and ``several`` tells whether more than one item has the set.
+    """
+    tokens = named.select("set", F.explode("tags").alias("tok"))
+    counts = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    ranks = dense_row_ids(counts, "code", [F.col("df"), F.col("tok")]).select("tok", "code")
+    sets = tokens.join(ranks, "tok").groupBy("set").agg(
+        F.sort_array(F.collect_set("code")).alias("codes"),
+        F.bit_or(F.expr("shiftleft(1L, CAST(code % 64 AS INT))")).alias("bits"),
+        F.count(F.lit(1)).alias("rows"))
+    n = F.size("codes")
+    return cut_lineage(sets.select(F.monotonically_increasing_id().alias("row"), "set", n.alias("n"), "codes", "bits",
+                                   (F.col("rows") > n).alias("several")))
+
+
+def _scramble(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _with_keys(sets: DataFrame, hashed: Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """``(row, n, bits, key)`` with a row for every key that ``hashed`` gives a set.
+
+    ``hashed`` takes the codes of many sets, one after the other, and where
+    each begins and the last ends; it yields sets' places and a matrix of their keys.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch.column(3)
+            bounds = codes.offsets.to_numpy().astype(np.int64)
+            for places, keys in hashed(codes.flatten().to_numpy().astype(np.uint64), bounds - bounds[0]):
+                ends = np.arange(len(places) + 1, dtype=np.int32) * np.int32(keys.shape[1])
+                chosen = batch.take(pa.array(places))
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*chosen.columns[:3], lists], ["row", "n", "bits", "keys"])
+
+    return (sets.select("row", "n", "bits", "codes").mapInArrow(scan, "row bigint, n int, bits bigint, keys array<bigint>")
+                .select("row", "n", "bits", F.explode("keys").alias("key")))
+
+
+def _minhash_keys(sets: DataFrame, bands: int, rows_per_band: int, seed: int) -> DataFrame:
+    """One key for each band of a set's MinHash values."""
+    salts = np.random.default_rng(seed).integers(0, 2 ** 64, (bands, rows_per_band), np.uint64)
+
+    def hashed(codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if len(codes):
+            tokens = _scramble(codes + np.uint64(1))
+            keys = np.zeros((len(bounds) - 1, bands), np.uint64)
+            for band in range(bands):
+                for salt in salts[band]:
+                    least = np.minimum.reduceat(_scramble(tokens ^ salt), bounds[:-1])
+                    keys[:, band] = _scramble(keys[:, band] + least + salt)
+            yield np.arange(len(keys)), keys
+
+    return _with_keys(sets, hashed)
+
+
+def _similar_sets(sets: DataFrame, keyed: DataFrame, t: float) -> DataFrame:
+    """``(a, b, similarity)`` of sets above ``t`` that share a key, once a pair; a set of several items pairs with itself.
+
+    Sizes and bit summaries rule out most other pairs where the join produces them.
+    """
+    a, b = (keyed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("row", "n", "bits")]) for side in "ab")
+    na, nb = F.col("n_a"), F.col("n_b")
+    # common > t * union, i.e. common > t (na + nb) / (1 + t); every differing bit is a token that is not common.
+    need = (na + nb).cast("double") * F.lit(t / (1.0 + t)) - F.lit(_EPS)
+    most = (na + nb - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))) / 2
+    cands = (a.join(b, "key")
+              .filter((F.col("row_a") < F.col("row_b")) & (F.least(na, nb) >= need) & (most >= need))
+              .select("row_a", "row_b").distinct()
+              .union(sets.filter("several").select("row", "row")))
+    left, right = (sets.select(F.col("row").alias(f"row_{c}"), F.col("set").alias(c), F.col("codes").alias(f"codes_{c}")) for c in "ab")
+    common = F.size(F.array_intersect("codes_a", "codes_b"))
+    scored = (cands.join(left, "row_a").join(right, "row_b").withColumn("_c", common)
+                   .withColumn("_u", F.size("codes_a") + F.size("codes_b") - F.col("_c")))
+    return (scored.filter(F.col("_c") > F.col("_u").cast("double") * F.lit(t))
+                  .select("a", "b", (F.col("_c").cast("double") / F.col("_u").cast("double")).alias("similarity")))
+
+
+def _item_pairs(alike: DataFrame, named: DataFrame, identity: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Ordered pairs of the items that have the sets of ``alike``, unless equal on all ``identity`` columns."""
     attrs = list(dict.fromkeys([*identity, *keep]))
-    left = items.select(F.col("id").alias("src"), F.col("tags").alias("_a"),
-                        *[F.col(c).alias(f"src_{c}") for c in attrs])
-    right = items.select(F.col("id").alias("dst"), F.col("tags").alias("_b"),
-                         *[F.col(c).alias(f"dst_{c}") for c in attrs])
-    pairs = cands.join(left, "src").join(right, "dst")
-    common = F.size(F.array_intersect("_a", "_b"))
-    union = F.size("_a") + F.size("_b") - common
+    src, dst = (named.select(F.col("set").alias(c), F.col("id").alias(side), *[F.col(x).alias(f"{side}_{x}") for x in attrs])
+                for c, side in (("a", "src"), ("b", "dst")))
+    one, other = F.struct("a", "b", "similarity"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "similarity")
+    ways = F.when(F.col("a") == F.col("b"), F.array(one)).otherwise(F.array(one, other))
     same = F.lit(True)
     for c in identity:
         same = same & F.col(f"src_{c}").eqNullSafe(F.col(f"dst_{c}"))
-    scored = (pairs.withColumn("_c", common).withColumn("_u", union)
-                   .filter((F.col("_c") > F.col("_u").cast("double") * F.lit(float(threshold))) & ~same)
-                   .withColumn("similarity", F.col("_c").cast("double") / F.col("_u").cast("double")))
-    fwd = scored.select("src", *[f"src_{c}" for c in keep], "dst", *[f"dst_{c}" for c in keep],
-                        "similarity")
-    back = scored.select(F.col("dst").alias("src"), *[F.col(f"dst_{c}").alias(f"src_{c}") for c in keep],
-                         F.col("src").alias("dst"), *[F.col(f"src_{c}").alias(f"dst_{c}") for c in keep],
-                         "similarity")
-    return fwd.unionByName(back)
+    return (alike.select(F.inline(ways)).join(src, "a").join(dst, "b")
+                 .filter((F.col("src") != F.col("dst")) & ~same)
+                 .select("src", *[f"src_{c}" for c in keep], "dst", *[f"dst_{c}" for c in keep], "similarity"))
 
 
 def jaccard_join(items: DataFrame, threshold: float = 0.7,
@@ -125,26 +211,15 @@ def minhash_join(items: DataFrame, threshold: float = 0.7,
                  bands: int = 20, rows_per_band: int = 5, seed: int = 17) -> DataFrame:
     """Approximate version of ``jaccard_join`` by MinHash banding (locality-sensitive hashing).
 
-    Each set gets ``bands * rows_per_band`` MinHash values computed with
-    native hash expressions; two sets become candidates when all values of
-    some band agree.  A pair with similarity s is found with probability
-    ``1 - (1 - s**r)**b`` (about 0.97 at s = 0.7 with the defaults, higher
-    above).  Candidates are verified exactly, so every returned pair and
-    score is exact; only recall is traded for work that no longer depends on
-    how common a token is.
+    Each distinct set gets ``bands * rows_per_band`` MinHash values; two sets
+    become candidates when all values of some band agree.  A pair with
+    similarity s is found with probability ``1 - (1 - s**r)**b`` (about 0.97
+    at s = 0.7 with the defaults, higher above; 1 for equal sets).  Candidates
+    are verified exactly, so every returned pair and score is exact; only
+    recall is traded for keys whose number does not depend on the sets' sizes.
     """
     t = float(threshold)
-    sets = items.filter(F.size("tags") > 0).select("id", "tags", *identity)
-    k = bands * rows_per_band
-    seeds = F.array(*[F.lit(seed * 1000003 + i) for i in range(k)])
-    sig = F.transform(seeds, lambda s: F.array_min(F.transform("tags", lambda x: F.xxhash64(s, x))))
-    signed = sets.select("id", sig.alias("_sig"))
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda i: F.struct(i.alias("band"),
-                           F.xxhash64(F.slice("_sig", i * rows_per_band + 1, rows_per_band)).alias("h")))
-    keyed = signed.select("id", F.explode(band_keys).alias("_k")).select("id", "_k.band", "_k.h")
-    cands = (keyed.alias("l").join(keyed.alias("r"), ["band", "h"])
-                  .filter(F.col("l.id") < F.col("r.id"))
-                  .select(F.col("l.id").alias("src"), F.col("r.id").alias("dst")).distinct())
-    return _verify(cands, sets, t, identity, ())
+    named = _named(items, identity)
+    sets = _distinct_sets(named)
+    keyed = _minhash_keys(sets, bands, rows_per_band, seed)
+    return _item_pairs(_similar_sets(sets, keyed, t), named, identity, ())

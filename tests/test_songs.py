@@ -8,6 +8,7 @@ import random
 import pytest
 from conftest import assert_same_rows, duck
 
+from kestrel.operators import similarity
 from kestrel.operators.similarity import jaccard_join, minhash_join, tag_overlap
 from kestrel.plans import songs as PS
 from kestrel.sources.songs import read_songs, read_tag_names, read_tag_sets
@@ -106,3 +107,11 @@ def test_one_direction(spark):
     rows = [(1, "a", "x", ["p", "q", "r"]), (2, "b", "x", ["p", "q", "r"]), (3, "c", "x", ["z"])]
     one = {(r.src, r.dst) for r in jaccard_join(_items(spark, rows), both_directions=False).collect()}
     assert one == {(1, 2)}
+
+
+def test_approximate_join_finds_all_copies_of_a_set(spark):
+    tags = ["p", "q", "r"]
+    rows = [(i, f"s{i}", None, tags if i % 2 else tags[::-1]) for i in range(30)]
+    keyed = similarity._minhash_keys(similarity._distinct_sets(similarity._named(_items(spark, rows), ())), 20, 5, 17)
+    assert keyed.count() == 20
+    assert minhash_join(_items(spark, rows)).count() == 30 * 29
