@@ -1,11 +1,14 @@
 """Set-similarity joins over items that carry a set (array) of tokens.
 
-The exact join never forms the Cartesian product.  Tokens are ordered by
-global frequency, rarest first, and each set contributes only its first
-few tokens (its prefix) to an equi-join on token.  Two sets whose Jaccard
-similarity exceeds ``t`` must share a prefix token, so no qualifying pair
-is lost; a length filter prunes further and every candidate is verified
-exactly.  See Chaudhuri et al. (ICDE 2006) and Bayardo et al. (WWW 2007).
+No join forms the Cartesian product, and items with equal sets are compared
+as one.  Tokens are ranked by global frequency, rarest first.  Two sets whose
+Jaccard similarity exceeds ``t`` share at least ``t`` times the larger one's
+tokens, so their first three common tokens lie near the start of both, and the
+exact join pairs sets that agree on such a triple.  Triples are rare even
+where every single token is common, so work stays in proportion to the number
+of similar sets while the vocabulary stays the same.  No qualifying pair is
+lost, and every candidate is verified exactly.  The idea extends prefix
+filtering: Chaudhuri et al. (ICDE 2006), Bayardo et al. (WWW 2007).
 
 Pairs are scored as ``common > union * t`` in double arithmetic, so for
 ``t = 0.7`` seven of ten fails while 63 of 90 passes.
@@ -13,6 +16,8 @@ Pairs are scored as ``common > union * t`` in double arithmetic, so for
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -24,6 +29,9 @@ from kestrel.operators.ranking import dense_row_ids
 from kestrel.session import cut_lineage
 
 _EPS = 1e-9
+# Tokens per key, and how many tokens a set may lack in its partner for keys of that length.
+# Larger sets take shorter keys, as the number of combinations would run away.
+_KEY_LENGTHS = ((3, 12), (2, 30), (1, math.inf))
 
 
 def tag_overlap(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -88,6 +96,39 @@ def _with_keys(sets: DataFrame, hashed: Callable[[np.ndarray, np.ndarray], Itera
                 .select("row", "n", "bits", F.explode("keys").alias("key")))
 
 
+def _prefix_keys(sets: DataFrame, t: float) -> DataFrame:
+    """Keys of which any two sets with similarity above ``t`` share one.
+
+    Sets that have ``c`` tokens in common agree on their first ``k`` common
+    ones, which lie among the first ``n - c + k`` tokens of each.  Fillers
+    after the last token stand in where sets are too small to share ``k``.
+    The larger set of a pair decides on ``k``, so a set also has the keys that
+    a larger partner would use.
+    """
+
+    def hashed(codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        sizes = np.diff(bounds)
+        for n in np.unique(sizes).tolist():
+            above = 0.0
+            for k, spare in _KEY_LENGTHS:
+                upto = spare / (1 - t) if t < 1 else math.inf
+                length = min(n - math.floor(n * t) - 1 + k, n + k - 1)
+                if above * t < n <= upto and length >= k:
+                    picks = np.array(list(itertools.combinations(range(length), k)))
+                    places = np.flatnonzero(sizes == n)
+                    for some in np.array_split(places, len(places) * len(picks) // 500_000 + 1):
+                        tokens = np.zeros((len(some), n + k - 1), np.uint64)
+                        tokens[:, :n] = codes[bounds[some][:, None] + np.arange(n)] + np.uint64(k)
+                        tokens[:, n:] = np.arange(k - 1)
+                        keys = np.zeros((len(some), len(picks)), np.uint64)
+                        for column in picks.T:
+                            keys = _scramble(keys + tokens[:, column] + np.uint64(1))
+                        yield some, keys
+                above = upto
+
+    return _with_keys(sets, hashed)
+
+
 def _minhash_keys(sets: DataFrame, bands: int, rows_per_band: int, seed: int) -> DataFrame:
     """One key for each band of a set's MinHash values."""
     salts = np.random.default_rng(seed).integers(0, 2 ** 64, (bands, rows_per_band), np.uint64)
@@ -153,57 +194,14 @@ def jaccard_join(items: DataFrame, threshold: float = 0.7,
     ``src_<c>`` and ``dst_<c>``.  Both directions of every pair are returned
     unless ``both_directions`` is False (then only ``src < dst``).
 
-    Each item is exploded only over its prefix, and every prefix row carries
-    the item's whole set, so a candidate is verified where the join produces
-    it.  A pair is considered only at its first common prefix token (the
-    prefixes are in the same global order), so it is produced once without
-    a ``distinct``; a positional bound drops matches whose remaining tokens
-    cannot reach the threshold.
+    Distinct sets are joined first and their items attached to the result.
+    The items and the distinct sets are kept in the shared checkpoint folder.
     """
     t = float(threshold)
-    attrs = list(dict.fromkeys([*identity, *keep]))
-    sets = items.filter(F.size("tags") > 0).select("id", "tags", *attrs)
-    tokens = sets.select("id", F.explode("tags").alias("tok"))
-    freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ordered = (tokens.join(freq, "tok").groupBy("id")
-                     .agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("_ord")))
-    n = F.size("tags")
-    # A pair above t overlaps in at least ceil(t * n) tokens of a set of size n,
-    # so the first n - ceil(t * n) + 1 tokens in the global order must meet.
-    plen = n - F.ceil(n * F.lit(t) - F.lit(_EPS)).cast("int") + F.lit(1)
-    prefixed = sets.join(ordered, "id").select(
-        "id", "tags", *attrs, n.alias("n"),
-        F.transform(F.slice("_ord", 1, plen), lambda x: x["tok"]).alias("prefix"))
-    rows = prefixed.select("*", F.posexplode("prefix").alias("pos", "tok"))
-    a = rows.select(*[F.col(c).alias(f"a_{c}") for c in rows.columns if c != "tok"], "tok")
-    b = rows.select(*[F.col(c).alias(f"b_{c}") for c in rows.columns if c != "tok"], "tok")
-    na, nb = F.col("a_n"), F.col("b_n")
-    # Overlap needed: common > t * (na + nb - common), i.e. common > t (na + nb) / (1 + t).
-    need = (na + nb).cast("double") * F.lit(t / (1.0 + t)) - F.lit(_EPS)
-    # After the first common token at positions pos_a, pos_b only the remaining tokens can match.
-    bound = F.lit(1) + F.least(na - F.col("a_pos") - 1, nb - F.col("b_pos") - 1)
-    first_common = F.get(F.array_intersect("a_prefix", "b_prefix"), 0) == F.col("tok")
-    cands = (a.join(b, "tok")
-              .filter((F.col("a_id") < F.col("b_id"))
-                      & (F.least(na, nb) >= F.greatest(na, nb) * F.lit(t) - F.lit(_EPS))
-                      & (bound >= need)
-                      & first_common))
-    common = F.size(F.array_intersect("a_tags", "b_tags"))
-    same = F.lit(True)
-    for c in identity:
-        same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
-    scored = (cands.withColumn("_c", common).withColumn("_u", na + nb - F.col("_c"))
-                   .filter((F.col("_c") > F.col("_u").cast("double") * F.lit(t)) & ~same)
-                   .withColumn("similarity", F.col("_c").cast("double") / F.col("_u").cast("double")))
-    fwd = scored.select(F.col("a_id").alias("src"), *[F.col(f"a_{c}").alias(f"src_{c}") for c in keep],
-                        F.col("b_id").alias("dst"), *[F.col(f"b_{c}").alias(f"dst_{c}") for c in keep],
-                        "similarity")
-    if not both_directions:
-        return fwd
-    back = scored.select(F.col("b_id").alias("src"), *[F.col(f"b_{c}").alias(f"src_{c}") for c in keep],
-                         F.col("a_id").alias("dst"), *[F.col(f"a_{c}").alias(f"dst_{c}") for c in keep],
-                         "similarity")
-    return fwd.unionByName(back)
+    named = _named(items, list(dict.fromkeys([*identity, *keep])))
+    sets = _distinct_sets(named)
+    pairs = _item_pairs(_similar_sets(sets, _prefix_keys(sets, t), t), named, identity, keep)
+    return pairs if both_directions else pairs.filter("src < dst")
 
 
 def minhash_join(items: DataFrame, threshold: float = 0.7,

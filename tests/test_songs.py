@@ -115,3 +115,27 @@ def test_approximate_join_finds_all_copies_of_a_set(spark):
     keyed = similarity._minhash_keys(similarity._distinct_sets(similarity._named(_items(spark, rows), ())), 20, 5, 17)
     assert keyed.count() == 20
     assert minhash_join(_items(spark, rows)).count() == 30 * 29
+
+
+def test_keys_stay_rare_when_every_tag_is_common(spark):
+    # Sets of four out of sixteen tags: each tag is in a quarter of them, while few sets are similar.
+    rows = [(i, f"s{i}", "a", [f"g{j}" for j in some]) for i, some in enumerate(itertools.combinations(range(16), 4))]
+    sets = similarity._distinct_sets(similarity._named(_items(spark, rows), ()))
+    shared = similarity._prefix_keys(sets, 0.7).groupBy("key").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    # Only sets that share three tags meet: each has 4 * 12 such partners.
+    assert shared == len(rows) * 4 * 12 / 2
+
+
+@pytest.mark.parametrize("threshold", [0.0, 0.3, 0.5, 0.7, 0.9, 1.0])
+def test_small_and_large_sets_equal_brute_force(spark, threshold):
+    rnd = random.Random(11)
+    rows = []
+    for size in (1, 2, 3, 4, 8, 12, 20, 36, 41, 60, 98, 105, 140):
+        base = rnd.sample(range(150), size)
+        for lost in (0, 0, 1, size // 10, size // 5, size // 3):
+            tags = [f"g{j}" for j in base[lost:]]
+            rows.append((len(rows), f"s{len(rows) % 7}", None, tags))
+    want = {(a[0], b[0]) for a, b in itertools.permutations(rows, 2) if a[1] != b[1]
+            and len(set(a[3]) & set(b[3])) > len(set(a[3]) | set(b[3])) * threshold}
+    got = [(r.src, r.dst) for r in jaccard_join(_items(spark, rows), threshold).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
