@@ -204,6 +204,30 @@ def jaccard_join(items: DataFrame, threshold: float = 0.7,
     return pairs if both_directions else pairs.filter("src < dst")
 
 
+def jaccard_links(items: DataFrame, threshold: float = 0.7,
+                  identity: Sequence[str] = ("title", "artist")) -> DataFrame:
+    """Edges ``(src, dst)`` that connect the same items as the pairs of ``jaccard_join``, but far fewer.
+
+    All items of a set hang on its smallest id, and similar sets are linked
+    once.  Items of one identity have no pair among them, so a set that holds
+    a single identity needs a similar set with another one.
+    """
+    t = float(threshold)
+    named = _named(items, identity)
+    sets = _distinct_sets(named)
+    who = F.struct(*identity)
+    groups = named.groupBy("set").agg(F.min("id").alias("first"), F.min(who).alias("low"), F.max(who).alias("high"))
+    a, b = (groups.select(F.col("set").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("first", "low", "high")]) for c in "ab")
+    one_identity = (F.col("low_a").eqNullSafe(F.col("high_a")) & F.col("low_b").eqNullSafe(F.col("high_b"))
+                    & F.col("low_a").eqNullSafe(F.col("low_b")))
+    links = cut_lineage(_similar_sets(sets, _prefix_keys(sets, t), t).join(a, "a").join(b, "b").filter(~one_identity)
+                        .select("a", "b", "first_a", "first_b"))
+    ends = F.inline(F.array(F.struct(F.col("a").alias("set"), F.col("first_a").alias("first")),
+                            F.struct(F.col("b").alias("set"), F.col("first_b").alias("first"))))
+    members = named.select("set", "id").join(links.select(ends).distinct(), "set").filter("id != first")
+    return links.filter("a != b").select("first_a", "first_b").union(members.select("first", "id")).toDF("src", "dst")
+
+
 def minhash_join(items: DataFrame, threshold: float = 0.7,
                  identity: Sequence[str] = ("title", "artist"),
                  bands: int = 20, rows_per_band: int = 5, seed: int = 17) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import Graph, connected_components
-from kestrel.operators.similarity import jaccard_join, minhash_join
-from kestrel.session import cut_lineage
+from kestrel.operators.similarity import jaccard_join, jaccard_links, minhash_join
 from kestrel.sources.songs import (attach_tags, read_songs, read_tag_names, read_tag_sets,
                                    stored_position)
 from kestrel.sources.tables import read_table
@@ -57,14 +56,9 @@ def song_similarity_graph(spark, base, threshold: float = 0.7, more_than: int =
 
 
 def song_similarity_components(spark, base, threshold: float = 0.7):
-    """Families of similar songs: connected components of the similar-pair graph over all songs.
-
-    The decoded song table feeds the pair join twice and the vertex list
-    once, so it is materialised once in the shared checkpoint folder.
-    """
-    songs = cut_lineage(song_tags(spark, base))
-    pairs = jaccard_join(songs, threshold, both_directions=False).select("src", "dst")
-    return connected_components(Graph(songs.select("id"), pairs))
+    """Families of similar songs: connected components of the similar-pair graph over all songs."""
+    links = jaccard_links(song_tags(spark, base), threshold)
+    return connected_components(Graph(song_catalogue(spark, base).select("id"), links))
 
 
 def approx_similar_song_pairs(spark, base, threshold: float = 0.7):

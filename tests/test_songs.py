@@ -9,7 +9,8 @@ import pytest
 from conftest import assert_same_rows, duck
 
 from kestrel.operators import similarity
-from kestrel.operators.similarity import jaccard_join, minhash_join, tag_overlap
+from kestrel.operators.graph import Graph, connected_components
+from kestrel.operators.similarity import jaccard_join, jaccard_links, minhash_join, tag_overlap
 from kestrel.plans import songs as PS
 from kestrel.sources.songs import read_songs, read_tag_names, read_tag_sets
 
@@ -139,3 +140,21 @@ def test_small_and_large_sets_equal_brute_force(spark, threshold):
             and len(set(a[3]) & set(b[3])) > len(set(a[3]) | set(b[3])) * threshold}
     got = [(r.src, r.dst) for r in jaccard_join(_items(spark, rows), threshold).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_links_connect_what_pairs_connect(spark):
+    rnd = random.Random(3)
+    rows = []
+    for i in range(150):
+        size = rnd.randint(1, 5)
+        rows.append((i, f"s{rnd.randint(0, 2)}", rnd.choice([None, "a"]), [f"g{j}" for j in rnd.sample(range(12), size)]))
+    # Copies of one song are no family unless another song joins them.
+    rows += [(200, "copy", None, ["x", "y"]), (201, "copy", None, ["x", "y"]),
+             (210, "copy", None, ["k", "l", "m", "n"]), (211, "copy", None, ["k", "l", "m", "n"]),
+             (212, "other", None, ["k", "l", "m"])]
+    items = _items(spark, rows)
+    by_pairs = connected_components(Graph(items.select("id"), jaccard_join(items, both_directions=False)))
+    by_links = connected_components(Graph(items.select("id"), jaccard_links(items)))
+    got = {r.id: r.component for r in by_links.collect()}
+    assert got == {r.id: r.component for r in by_pairs.collect()}
+    assert [got[i] for i in (200, 201, 210, 211, 212)] == [200, 201, 210, 210, 210]
