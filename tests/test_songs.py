@@ -158,3 +158,14 @@ def test_links_connect_what_pairs_connect(spark):
     got = {r.id: r.component for r in by_links.collect()}
     assert got == {r.id: r.component for r in by_pairs.collect()}
     assert [got[i] for i in (200, 201, 210, 211, 212)] == [200, 201, 210, 210, 210]
+
+
+def test_each_direction_carries_its_own_attributes(spark):
+    rows = [(1, "a", "x", ["p", "q", "r", "s"]), (2, "b", None, ["s", "r", "q", "p"]), (3, "c", "y", ["p", "q", "r"])]
+    joined = jaccard_join(_items(spark, rows), keep=("title", "artist"))
+    named = {i: (i, title, artist) for i, title, artist, _ in rows}
+    want = {(*named[a], *named[b], 1.0 if 3 not in (a, b) else 0.75) for a, b in itertools.permutations(named, 2)}
+    got = [tuple(r) for r in joined.collect()]
+    assert len(got) == 6 and set(got) == want
+    # The second direction mirrors found pairs instead of searching for them again.
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
