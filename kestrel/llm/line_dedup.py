@@ -68,14 +68,14 @@ def list_lines(docs: DataFrame, min_words: int) -> DataFrame:
                     salt = half.astype(np.uint64) * np.uint64(2)
                     keys += [mix(part(sums, a, a + half) + salt), mix(part(sums, b - half, b) + salt + np.uint64(1))]
                 keys = np.stack(keys, axis=1)
-                keys[n % 2 == 0, 2:] = keys[n % 2 == 0, :2]
-                use = n >= min_words
-                ends = np.concatenate([[0], np.cumsum(use * 4)]).astype(np.int32)
+                # Lines of an even number of words have two halves, others four.
+                use = (n >= min_words)[:, None] & ((n % 2 == 1)[:, None] | (np.arange(4) < 2))
+                ends = np.concatenate([[0], np.cumsum(use.sum(axis=1))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first).take(pa.array(rows[a])), pa.array(line[a].astype(np.int32)),
                      pa.array(mix(part(sums, a, b) + n.astype(np.uint64)).view(np.int64)),
                      pa.array(part(other, a, b).view(np.int64)),
-                     pa.ListArray.from_arrays(ends, pa.array(keys[use].reshape(-1).view(np.int64)))],
+                     pa.ListArray.from_arrays(ends, pa.array(keys[use].view(np.int64)))],
                     ["id", "line", "digest_a", "digest_b", "halves"])
 
     return docs.mapInArrow(scan, "id bigint, line int, digest_a bigint, digest_b bigint, halves array<bigint>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from kestrel.llm import line_dedup
 from kestrel.llm.line_dedup import documents_without_repeated_lines, drop_repeated_lines, within_one_word
 
 
@@ -75,3 +76,8 @@ def test_missing_ids_and_no_rows(spark):
     rows = [(None, "a"), (None, "a"), (1, "a\na")]
     assert sorted(r.text for r in drop_repeated_lines(spark.createDataFrame(rows, schema)).collect()) == ["a", "a", "a"]
     assert drop_repeated_lines(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_lines_hold_each_half_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g\na b c d e f g h\na b c d e f g h i")], "id bigint, text string")
+    assert [len(r.halves) for r in line_dedup.list_lines(docs, 8).orderBy("line").collect()] == [0, 2, 4]
