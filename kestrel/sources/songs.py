@@ -61,10 +61,12 @@ def attach_tags(songs: DataFrame, tag_sets: DataFrame, tag_names: DataFrame) ->
     Ids missing from the dictionary vanish; songs without a tag line or
     without known tags get an empty array.  The dictionary join is planned
     by size: broadcast when the statistics show it small, shuffled otherwise.
+    The decoded sets are always merged by song id: they are many times larger
+    than the compressed lines that their size is estimated from.
     """
     pairs = (tag_sets.select("id", F.explode("tag_ids").alias("tag_id"))
                      .join(tag_names, "tag_id", "inner"))
     names = pairs.groupBy("id").agg(F.array_sort(F.collect_set("name")).alias("_names"))
-    return (songs.drop("tags").join(names, "id", "left")
+    return (songs.drop("tags").join(names.hint("merge"), "id", "left")
                  .select("id", "title", "artist",
                          F.coalesce("_names", F.array().cast("array<string>")).alias("tags")))

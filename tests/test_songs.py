@@ -169,3 +169,8 @@ def test_each_direction_carries_its_own_attributes(spark):
     assert len(got) == 6 and set(got) == want
     # The second direction mirrors found pairs instead of searching for them again.
     assert joined._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+
+
+def test_decoded_tags_are_not_broadcast(spark, sf001):
+    plan = PS.song_tags(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin" in line and "LeftOuter" in line for line in plan.splitlines())
