@@ -29,6 +29,8 @@ from kestrel.operators.ranking import dense_row_ids
 from kestrel.session import cut_lineage
 
 _EPS = 1e-9
+# Up to so many different tokens, their ranks are broadcast.
+_SMALL_VOCABULARY = 100_000
 # Tokens per key, and how many tokens a set may lack in its partner for keys of that length.
 # Larger sets take shorter keys, as the number of combinations would run away.
 _KEY_LENGTHS = ((3, 12), (2, 30), (1, math.inf))
@@ -46,7 +48,7 @@ def tag_overlap(pairs: DataFrame, a: str, b: str) -> DataFrame:
 
 def _named(items: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Items that have tokens, with the 128-bit digest of their set as ``set``."""
-    name = F.unhex(F.md5(F.to_json(F.array_sort("tags"))))
+    name = F.unhex(F.md5(F.to_json(F.sort_array("tags"))))
     return cut_lineage(items.filter((F.size("tags") > 0) & F.col("id").isNotNull())
                             .select("id", "tags", *columns, name.alias("set")))
 
@@ -56,17 +58,19 @@ def _distinct_sets(named: DataFrame) -> DataFrame:
 
     ``row`` is a short name for joins, ``codes`` its tokens' ranks, rarest
     first, ``bits`` a 64-bit summary of them, and ``several`` tells whether more than one item has the set.
+    A small vocabulary is sent to the sets; with a large one, tokens and ranks are shuffled.
     """
-    tokens = named.select("set", F.explode("tags").alias("tok"))
-    counts = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    counts = named.select(F.explode("tags").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     ranks = dense_row_ids(counts, "code", [F.col("df"), F.col("tok")]).select("tok", "code")
-    sets = tokens.join(ranks, "tok").groupBy("set").agg(
+    if ranks.count() <= _SMALL_VOCABULARY:
+        ranks = F.broadcast(ranks)
+    once = named.groupBy("set").agg(F.first("tags").alias("tags"), (F.count(F.lit(1)) > 1).alias("several"))
+    sets = once.select("set", "several", F.explode("tags").alias("tok")).join(ranks, "tok").groupBy("set").agg(
         F.sort_array(F.collect_set("code")).alias("codes"),
         F.bit_or(F.expr("shiftleft(1L, CAST(code % 64 AS INT))")).alias("bits"),
-        F.count(F.lit(1)).alias("rows"))
-    n = F.size("codes")
-    return cut_lineage(sets.select(F.monotonically_increasing_id().alias("row"), "set", n.alias("n"), "codes", "bits",
-                                   (F.col("rows") > n).alias("several")))
+        F.first("several").alias("several"))
+    return cut_lineage(sets.select(F.monotonically_increasing_id().alias("row"), "set", F.size("codes").alias("n"),
+                                   "codes", "bits", "several"))
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:

@@ -36,9 +36,14 @@ def tag_dictionary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def song_tags(spark: SparkSession, base: str) -> DataFrame:
-    """Songs with their tag names."""
-    return attach_tags(song_catalogue(spark, base), song_tag_ids(spark, base),
-                       tag_dictionary(spark, base))
+    """Songs with their tag names.
+
+    The short lines are dealt out by song before they are parsed, so that a
+    file of one row group keeps all cores busy and decoded names need not move.
+    """
+    songs = read_table(spark, base, "song_lines").repartition(F.substring_index("line", "\t", 1))
+    tag_lines = read_table(spark, base, "song_tag_lines").repartition("line_no")
+    return attach_tags(read_songs(songs), read_tag_sets(tag_lines), tag_dictionary(spark, base))
 
 
 def similar_song_pairs(spark, base, threshold: float = 0.7):

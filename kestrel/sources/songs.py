@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import whole_number
 
+# Whole numbers between blanks; a line end may follow, as in files with carriage returns.
+_WHOLE_NUMBERS = r"(?<![^ ])-?[0-9]+(?=(?:\r\n|\r|\n)?(?: |\z))"
+
 
 def read_songs(lines: DataFrame, column: str = "line") -> DataFrame:
     """``(id, title, artist, tags)`` for lines whose first field is a 64-bit whole number.
@@ -22,7 +25,7 @@ def read_songs(lines: DataFrame, column: str = "line") -> DataFrame:
     ``tags`` starts as an empty array.
     """
     parts = F.split(F.col(column), "\t")
-    out = lines.select(whole_number(F.get(parts, 0), "bigint").alias("id"),
+    out = lines.select(whole_number(F.substring_index(F.col(column), "\t", 1), "bigint").alias("id"),
                        F.get(parts, 1).alias("title"), F.get(parts, 2).alias("artist"))
     return (out.filter(F.col("id").isNotNull())
                .withColumn("tags", F.array().cast("array<string>")))
@@ -30,10 +33,9 @@ def read_songs(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def read_tag_sets(lines: DataFrame, id_column: str = "line_no", column: str = "line") -> DataFrame:
     """``(id, tag_ids)``: distinct 32-bit whole-number tokens, ascending; other tokens dropped."""
-    tokens = F.split(F.col(column), " ")
-    ids = F.filter(F.transform(tokens, lambda t: whole_number(t, "int")), lambda x: x.isNotNull())
+    numbers = F.regexp_extract_all(F.col(column), F.lit(_WHOLE_NUMBERS), F.lit(0)).try_cast("array<int>")
     return lines.select(F.col(id_column).cast("bigint").alias("id"),
-                        F.array_sort(F.array_distinct(ids)).alias("tag_ids"))
+                        F.sort_array(F.array_except(numbers, F.array(F.lit(None).cast("int")))).alias("tag_ids"))
 
 
 def read_tag_names(lines: DataFrame, position: Column, column: str = "line") -> DataFrame:
@@ -64,9 +66,10 @@ def attach_tags(songs: DataFrame, tag_sets: DataFrame, tag_names: DataFrame) ->
     The decoded sets are always merged by song id: they are many times larger
     than the compressed lines that their size is estimated from.
     """
-    pairs = (tag_sets.select("id", F.explode("tag_ids").alias("tag_id"))
+    # The outer form keeps Spark from computing every set once more to filter out empty ones.
+    pairs = (tag_sets.select("id", F.explode_outer("tag_ids").alias("tag_id"))
                      .join(tag_names, "tag_id", "inner"))
-    names = pairs.groupBy("id").agg(F.array_sort(F.collect_set("name")).alias("_names"))
+    names = pairs.groupBy("id").agg(F.sort_array(F.collect_set("name")).alias("_names"))
     return (songs.drop("tags").join(names.hint("merge"), "id", "left")
                  .select("id", "title", "artist",
                          F.coalesce("_names", F.array().cast("array<string>")).alias("tags")))

@@ -174,3 +174,21 @@ def test_each_direction_carries_its_own_attributes(spark):
 def test_decoded_tags_are_not_broadcast(spark, sf001):
     plan = PS.song_tags(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert any("SortMergeJoin" in line and "LeftOuter" in line for line in plan.splitlines())
+
+
+def test_lines_are_dealt_out_before_parsing(spark, sf001):
+    # A file of one row group is read by one task, which must not parse all lines.
+    plan = PS.song_tags(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    for table, key in (("song_lines", "substring_index(line"), ("song_tag_lines", "line_no")):
+        scan = next(i for i, line in enumerate(plan) if "FileScan" in line and f"/{table}.parquet" in line)
+        dealt = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
+        assert f"hashpartitioning({key}" in plan[dealt]
+        assert not any(word in line for line in plan[dealt:scan] for word in ("split(", "regexp_extract_all("))
+
+
+def test_only_whole_numbers_are_tag_ids(spark):
+    # Tag lines made up for the test.
+    lines = ["7 -7 +7 7.0 --7 7- 7x x7 ,7", " 3  03 -0 0 ", "2147483647 2147483648 -2147483649", "\t4 4\t 5", "8 9\r", "", None]
+    sets = read_tag_sets(spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string"))
+    assert {r.id: r.tag_ids for r in sets.collect()} == {
+        0: [-7, 7], 1: [0, 3], 2: [2147483647], 3: [5], 4: [8, 9], 5: [], 6: None}
