Fingerprints (op8_fingerprints): shuffle texts and digests once

Symptom: on 0.51 GB of documents the job wrote 1,901 MB of shuffle and read as much, 3.7 times its input.
Evidence: the texts were shuffled twice (563 MB each), the second time only to find the first text of each group of ids; whenever some documents needed a larger table, the digests of all were shuffled again to pick them (234 MB each time).
Fix: first texts are read from the shuffle that brings neighbouring documents together; the digest sets are joined to their comparison where it ran, so those to try again are at hand.
Effect: at 0.6 GB of input CPU 1762 -> 1533 s, shuffle 2.34 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 75 -> 66 s, peak JVM execution memory of a task 956 -> 959 MB; at 6 GB of input CPU 12348 -> 11343 s, shuffle 23.27 -> 10.23 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 6.07 GB, longest task 85 -> 77 s, peak JVM execution memory of a task 1379 -> 1379 MB; with hot keys, at 0.6 GB of input CPU 1134 -> 902 s, shuffle 0.79 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 949 -> 949 MB.

@@ -10,8 +10,9 @@ cell that is then left with a single digest gives it away; taking that digest ou
 of its other cells frees more, until all differing digests are known.  If cells
 remain, the table was too small and the pair is tried again with a larger one.
 
-Everything here is DataFrame operations.  Texts are shuffled once; all steps
-for a document run in the partition that it is sent to.
+Everything here is DataFrame operations.  Texts are shuffled once, to meet the
+next document's; so are the digests, and all steps that compare a document's
+run in the partition that they are sent to.
 """
 
 from __future__ import annotations
@@ -61,19 +62,22 @@ def fingerprint(digests: Column) -> Column:
     return F.concat_ws(".", *[F.array_join(F.transform(places, lambda at, row=row: cell(row, at)), ".") for row in range(3)])
 
 
-def _peel(pairs: DataFrame, attempt: int, rounds: int = 4) -> DataFrame:
-    """``(id, kind, only_a, only_b, left)`` for ``pairs(id, kind, a, b, change)``: differing digests found, cells that remain.
+def _peel(sets: DataFrame, changes: dict[str, float], attempt: int, rounds: int = 4) -> DataFrame:
+    """``sets`` as in ``likeness``, with ``<name>_only_own, <name>_only_other, <name>_left``: differing digests found, cells that remain.
 
-    The first attempt has twice as many cells as the part ``change`` of all
-    digests, each further one four times more.  Cells are rows here; the counts
-    of digests found are kept in two more, -1 and -2.
+    The first attempt has twice as many cells as the part of all digests that is
+    expected to change, each further one four times more.  Cells are rows here;
+    the counts of digests found are kept in two more, -1 and -2.
     """
+    # Rows multiply below: an explicit number of partitions keeps adaptive execution from joining small ones beforehand.
+    partitions = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = sets.repartition(partitions, "id")
+    pairs = sent.select("id", F.inline(F.array(*[F.struct(F.lit(name).alias("kind"), F.col("own").alias("a"), F.col(name).alias("b"),
+                                                          F.lit(change).alias("change")) for name, change in changes.items()])))
     width = F.ceil((F.size("a") + F.size("b")) * F.col("change") * F.lit(4.0 ** attempt * 2 / 3)) + 8
     signed = F.explode(F.concat(F.transform("a", lambda d: F.struct(F.lit(1).cast("bigint").alias("n"), d.alias("digest"))),
                                 F.transform("b", lambda d: F.struct(F.lit(-1).cast("bigint").alias("n"), d.alias("digest")))))
-    # Rows multiply below: an explicit number of partitions keeps adaptive execution from joining small ones beforehand.
-    partitions = 4 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = pairs.repartition(partitions, "id").select("id", "kind", width.alias("width"), signed.alias("s")).select("id", "kind", "width", "s.*")
+    rows = pairs.select("id", "kind", width.alias("width"), signed.alias("s")).select("id", "kind", "width", "s.*")
 
     def cells(n: Column, digest: Column) -> list[Column]:
         return [F.struct((_place(digest, row, F.col("width"), attempt) * 3 + row).alias("cell"), n.alias("n"), digest.alias("digest"),
@@ -94,32 +98,44 @@ def _peel(pairs: DataFrame, attempt: int, rounds: int = 4) -> DataFrame:
                          zero.alias("digest"), zero.alias("checked"))
         out = F.when(single, F.array(own, found, *cells(-F.col("n"), F.col("digest")))).otherwise(F.array(own))
         table = combine(table.select("id", "kind", "width", F.inline(out)))
-    count = lambda cell: F.coalesce(F.sum(F.when(F.col("cell") == cell, F.col("n"))), F.lit(0))
-    return table.groupBy("id", "kind").agg(count(-1).alias("only_a"), count(-2).alias("only_b"),
-                                           F.count(F.when(F.col("cell") >= 0, 1)).alias("left"))
+
+    def counts(name: str) -> list[Column]:
+        here, cell = F.col("kind") == name, F.col("cell")
+        return [F.sum(F.when(here & (cell == -1), F.col("n"))).alias(f"{name}_only_own"),
+                F.sum(F.when(here & (cell == -2), F.col("n"))).alias(f"{name}_only_other"),
+                F.count(F.when(here & (cell >= 0), 1)).alias(f"{name}_left")]
+
+    counted = table.groupBy("id").agg(*[c for name in changes for c in counts(name)])
+    # Both sides lie where the sets were sent.  The hash table gets one short row for each id, far fewer than there were cells.
+    # Equal sets leave no cells at all.
+    return sent.join(counted.hint("shuffle_hash"), "id", "left").na.fill(0, counted.columns[1:])
 
 
-def likeness(pairs: DataFrame) -> DataFrame:
-    """``(id, kind, likeness)`` for ``pairs(id, kind, a, b, change)`` of digest sets: shared digests as a part of all, 0 to 1.
+def likeness(sets: DataFrame, changes: dict[str, float]) -> DataFrame:
+    """``(id, <name>...)`` for ``sets(id, own, <name>...)`` of digests: what ``own`` shares with each other set, as a part of all in both, 0 to 1.
 
-    ``change`` is the part of both sets' digests that is expected to differ;
-    it sets only the size of the first table.  ``(id, kind)`` must be unique.  Two empty sets are alike (1).
+    ``changes`` names the other sets, each with the part of both sets' digests
+    that is expected to differ; it sets only the size of the first table.
+    ``id`` must be unique and never null.  Two empty sets are alike (1).
     """
-    open_pairs, done, attempt = pairs, [], 0
+    def alike(name: str) -> Column:
+        every = F.size("own") + F.col(f"{name}_only_other")
+        return F.when(every == 0, 1.0).otherwise((F.size("own") - F.col(f"{name}_only_own")) / every)
+
+    solved = F.lit(True)
+    for name in changes:
+        solved = solved & (F.col(f"{name}_left") == 0)
+    # Only sets to try again are kept.
+    kept = [F.when(~solved, F.col(c)).alias(c) for c in ("own", *changes)]
+    open_sets, done, attempt = sets, None, 0
     while True:
-        tried = cut_lineage(_peel(open_pairs, attempt))
-        done.append(tried.filter("left = 0"))
-        failed = tried.filter("left > 0").select("id", "kind")
-        if failed.isEmpty():
-            break
-        open_pairs, attempt = pairs.join(failed, ["id", "kind"], "left_semi"), attempt + 1
-    found = done[0]
-    for more in done[1:]:
-        found = found.union(more)
-    # A pair without any difference leaves no cells at all.
-    whole = pairs.select("id", "kind", F.size("a").alias("size")).join(found, ["id", "kind"], "left").na.fill(0, ["only_a", "only_b"])
-    every = F.col("size") + F.col("only_b")
-    return whole.select("id", "kind", F.when(every == 0, 1.0).otherwise((F.col("size") - F.col("only_a")) / every).alias("likeness"))
+        tried = cut_lineage(_peel(open_sets, changes, attempt)
+                            .select("id", solved.alias("solved"), *kept, *[alike(name).alias(f"{name}_alike") for name in changes]))
+        found = tried.filter("solved").select("id", *[F.col(f"{name}_alike").alias(name) for name in changes])
+        done = done.union(found) if done else found
+        open_sets, attempt = tried.filter("NOT solved").select("id", "own", *changes), attempt + 1
+        if open_sets.isEmpty():
+            return done
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -129,14 +145,15 @@ def with_next(docs: DataFrame) -> DataFrame:
     takes its next text from a join.  Equal ids follow one another by text.
     """
     group = F.coalesce(F.floor(F.col("id") / NEIGHBOURS), F.lit(-2 ** 62)).cast("bigint")
-    grouped = docs.withColumn("group", group)
+    # An explicit shuffle, so that the groups' first texts are read from it too.
+    grouped = docs.select("id", "text", group.alias("group")).repartition("group")
     # One row per group.
-    ends = grouped.groupBy("group").agg(F.min("id").alias("first_id"))
-    order = Window.orderBy("group")
-    start = F.first("first_id").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    following = cut_lineage(ends.select(F.col("group").alias("before"), F.lead("first_id").over(order).alias("following"), start.alias("start"))
-                            .select("before", F.coalesce("following", "start").alias("id")))
-    firsts = (following.join(docs, following["id"].eqNullSafe(docs["id"])).groupBy("before").agg(F.min("text").alias("first_text")))
+    order = Window.orderBy("before")
+    start = F.first("before").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    following = cut_lineage(docs.select(group.alias("before")).distinct()
+                            .select("before", F.coalesce(F.lead("before").over(order), start).alias("group")))
+    firsts = (grouped.groupBy("group").agg(F.min(F.struct("id", "text"))["text"].alias("first_text"))
+              .join(following, "group").select("before", "first_text"))
     inside = Window.partitionBy("group").orderBy("id", "text")
     led = grouped.withColumn("next_text", F.lead("text").over(inside))
     return (led.join(firsts, led["group"] == firsts["before"], "left")
@@ -161,11 +178,9 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     digests = cut_lineage(edited.select(
         F.monotonically_increasing_id().alias("row"), "id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         *[paragraph_digests(F.col(c)).alias(f"{c}_digests") for c in ("text", "edited", "next_text")]))
-    kinds = F.inline(F.array(*[F.struct(F.lit(c).alias("kind"), F.col("text_digests").alias("a"), F.col(f"{c}_digests").alias("b"),
-                                        F.lit(change).alias("change")) for c, change in (("edited", 0.25), ("next_text", 1.0))]))
-    near = likeness(digests.select(F.col("row").alias("id"), kinds))
-    near = near.groupBy(F.col("id").alias("row")).agg(F.max(F.when(F.col("kind") == "edited", F.col("likeness"))).alias("near_edited"),
-                                                      F.max(F.when(F.col("kind") == "next_text", F.col("likeness"))).alias("near_next"))
+    sets = digests.select(F.col("row").alias("id"), F.col("text_digests").alias("own"), F.col("edited_digests").alias("near_edited"),
+                          F.col("next_text_digests").alias("near_next"))
+    near = likeness(sets, {"near_edited": 0.25, "near_next": 1.0}).withColumnRenamed("id", "row")
     return digests.join(near, "row").select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256", fingerprint(F.col("text_digests")).alias("fingerprint"),
         fingerprint(F.col("edited_digests")).alias("edited_fingerprint"), "near_edited", "near_next")

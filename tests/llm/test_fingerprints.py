@@ -8,7 +8,9 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from kestrel.llm import fingerprints
 from kestrel.llm.fingerprints import compare_edits, document_fingerprints
 
 
@@ -71,3 +73,26 @@ def test_one_none_and_repeated(spark):
     check(compare_edits(spark.createDataFrame([(4, "only one")], schema)).collect(), [(4, "only one")])
     assert compare_edits(spark.createDataFrame([], schema)).collect() == []
     assert len(compare_edits(spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (None, "c")], schema)).collect()) == 4
+
+
+def exchanges(frame):
+    """``(shuffles, reused ones)`` of all the rows' own columns in the plan that ran."""
+    frame.collect()
+    final = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return len(re.findall(r"Exchange hashpartitioning\(.*REPARTITION", final)), final.count("ReusedExchange")
+
+
+def test_texts_and_digests_are_shuffled_once(spark):
+    docs = spark.range(2000).select("id", F.concat_ws(" ", F.lit("text"), "id").alias("text"))
+    sets = spark.range(50).select("id", *[F.array(F.col("id"), F.lit(n).cast("bigint")).alias(c) for n, c in enumerate(("own", "near", "far"))])
+    for frame in (fingerprints.with_next(docs), fingerprints._peel(sets, {"near": 0.5, "far": 1.0}, 0)):
+        # The second mention is that of the reused one.
+        assert exchanges(frame) == (2, 1)
+
+
+def test_sets_that_need_a_larger_table(spark):
+    # Far more digests differ than expected: the first tables are too small.
+    sets = spark.createDataFrame([(1, list(range(3000)), list(range(1500, 4500)), list(range(3000))), (2, [], [], [7]), (3, [5], [5], [])],
+                                 "id bigint not null, own array<bigint>, near array<bigint>, far array<bigint>")
+    rows = fingerprints.likeness(sets, {"near": 0.01, "far": 1.0}).collect()
+    assert sorted(map(tuple, rows)) == [(1, 1500 / 4500, 1.0), (2, 1.0, 0.0), (3, 1.0, 0.0)]
