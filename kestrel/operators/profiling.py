Drift of scored transactions (scoring_drift): shuffle placed values once

Symptom: comparing 120,000 rows of thirty features (27 MB on disk) wrote 217 MB of shuffle and read 274 MB.
Evidence: once in order, the values were shuffled three more times: to find what comes before each part (33 MB), again for the running sums, since the join matched keys null-safely (33 MB), and again for the totals (14 MB). Every row also carried its column's name.
Fix: keys that are never null are joined by plain equality, so the sums use the join's shuffle; totals are counted from the ordered rows, one row for each column; columns go by number until the end.
Effect: at 1 GB of input CPU 811 -> 674 s, shuffle 2.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2876 -> 2655 s, shuffle 13.97 -> 8.50 GB, spill 0.47 -> 0.65 GB, read 1.69 -> 1.69 GB, longest task 49 -> 53 s, peak JVM execution memory of a task 805 -> 906 MB; with hot keys, at 1 GB of input CPU 713 -> 711 s, shuffle 2.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import seeded_uniform
-from kestrel.operators.ranking import exact_quantiles, running_totals
+from kestrel.operators.ranking import _ordered, exact_quantiles, running_totals
 
 
 def _value(c: str, dtype: str) -> Column:
@@ -314,20 +314,22 @@ def distribution_drift(old: DataFrame, new: DataFrame, cols: Sequence[str]) -> D
     NULL and NaN values are left out; a side without values has a NULL median and no distance.
 
     Equal values are counted first, and the counts are summed up in order over range partitions.
+    Columns go by number until the end, so that rows stay short.
     """
     def values(df: DataFrame, side: str) -> DataFrame:
-        cells = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols]))
+        cells = F.inline(F.array(*[F.struct(F.lit(n).alias("number"), F.col(c).cast("double").alias("value")) for n, c in enumerate(cols)]))
         kept = df.select(cells).filter(F.col("value").isNotNull() & ~F.isnan("value"))
         return kept.select("*", *[F.lit(int(s == side)).cast("bigint").alias(s) for s in ("old", "new")])
 
-    counted = values(old, "old").unionByName(values(new, "new")).groupBy("feature", "value").agg(
+    counted = values(old, "old").unionByName(values(new, "new")).groupBy("number", "value").agg(
         F.sum("old").alias("old"), F.sum("new").alias("new"))
-    summed = running_totals(counted, [F.col("value")], ["old", "new"], partition_by=["feature"])
+    placed = _ordered(counted, [F.col("number"), F.col("value")])
+    summed = running_totals(placed, [F.col("value")], ["old", "new"], partition_by=["number"])
     # One row per column.
-    totals = summed.groupBy("feature").agg(F.sum("old").alias("n_old"), F.sum("new").alias("n_new"))
+    totals = F.broadcast(placed.groupBy("number").agg(F.sum("old").alias("n_old"), F.sum("new").alias("n_new")))
     share = lambda s: F.try_divide(F.col(f"cum_{s}").cast("double"), F.col(f"n_{s}").cast("double"))
     median = lambda s: F.min(F.when((F.col(f"n_{s}") > 0) & (2 * F.col(f"cum_{s}") >= F.col(f"n_{s}")), F.col("value"))).alias(f"{s}_median")
-    drift = summed.join(totals, "feature").groupBy("feature").agg(
+    drift = summed.join(totals, "number").groupBy("number").agg(
         median("old"), median("new"), F.max(F.abs(share("old") - share("new"))).alias("distance"))
-    names = old.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
-    return names.join(drift, "feature", "left")
+    names = old.sparkSession.createDataFrame([*enumerate(cols)], "number int, feature string")
+    return names.join(drift, "number", "left").drop("number")

@@ -116,10 +116,11 @@ def running_totals(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
     range-partitioned on (keys, order), so one very common key is spread
     over several tasks; each (partition, key) slice adds the totals of the
     same key in earlier partitions.  ``order`` must be a total order within
-    a key (for example it ends with a unique id).
+    a key (for example it ends with a unique id).  Rows that come from
+    ``_ordered``, by keys and order, are taken as they lie.
     """
     keys = [F.col(k) for k in partition_by]
-    tagged = _ordered(df, [*keys, *order])
+    tagged = df if _PART in df.columns else _ordered(df, [*keys, *order])
     parts = tagged.groupBy(_PART, *partition_by).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     before = Window.partitionBy(*partition_by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(_PART, *partition_by,
@@ -134,7 +135,9 @@ def running_totals(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
                            *[f"_o_{c}" for c in cols])
         cond = F.col(_PART) == F.col("_op")
         for k in partition_by:
-            cond = cond & F.col(k).eqNullSafe(F.col(f"_ok_{k}"))
+            # Plain equality, where no key is null, lets the sums below use the join's shuffle.
+            own, other = F.col(k), F.col(f"_ok_{k}")
+            cond = cond & (own.eqNullSafe(other) if tagged.schema[k].nullable else own == other)
         out = tagged.join(o, cond)
     return out.select(*df.columns, *[(F.sum(c).over(within) + F.col(f"_o_{c}")).alias(f"{prefix}{c}")
                                      for c in cols])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -172,6 +173,19 @@ def test_drift_equals_numpy(spark):
         assert got[c] == pytest.approx(_drift(kept(old, i), kept(new, i))) and back[c] == pytest.approx(got[c][2])
 
 
+def test_drift_shuffles_the_placed_values_once(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = distribution_drift(*[spark.range(99).selectExpr("id % 7 AS a", f"id * {n} AS b") for n in (1, 2)], "ab")
+        assert {r.feature: r.old_median for r in frame.collect()} == {"a": 3, "b": 49}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The shuffles whose rows still have a value.
+    assert len([x for x in re.findall(r"Exchange hashpartitioning.*\n.*", plan) if "value#" in x and "min(" not in x]) == 1
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_scoring_drift(spark, request, which):
     base = request.getfixturevalue(which)
